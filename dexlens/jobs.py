@@ -24,7 +24,12 @@ from dexlens.operators import tvl as V
 from dexlens.operators.leaderboard import KEY, TOP_COLUMNS
 from dexlens.plans import marts as M
 from dexlens.plans.chain import Chain
+from dexlens.plans import decoder, indexer, pool_tracker, refresh
+from dexlens.session import fresh_folder
+from dexlens.sources import queues
 from dexlens.sources.raw import RawTables
+from dexlens.sources.store import TableStore
+from dexlens import schemas
 
 AS_OF = 1710244800  # 2024-03-12 12:00 UTC
 START = 1709856000  # 2024-03-08 00:00 UTC
@@ -305,3 +310,119 @@ def late_swaps_per_build(spark, folder, first: int = GRID_FIRST, last: int = GRI
     chain = _chain(spark, folder)
     grid = R.build_grid(spark, first, last, step)
     return R.late_swaps_per_build(chain.swaps_with_pool, grid, first, last, step, chain.params)
+
+
+# -- jobs that store tables -------------------------------------------------------
+def _store(spark, name: str) -> TableStore:
+    return TableStore(spark, fresh_folder(spark, name))
+
+
+def _indexed(spark, folder, store: TableStore) -> RawTables:
+    raw = _raw(spark, folder)
+    indexer.index_batch(raw.feed_records, store, 0)
+    return raw
+
+
+def index_messages(spark, folder):
+    """Store the messages table (first arrival per id) with rejects and the decode
+    queue, and return the stored messages."""
+    store = _store(spark, "index_messages")
+    _indexed(spark, folder, store)
+    return indexer.messages_table(store)
+
+
+def insert_if_absent(spark, folder, cut: int = START):
+    """Index the records that arrived before ``cut``, then insert the later ones;
+    returns the rows the second insert added."""
+    store = _store(spark, "insert_if_absent")
+    feed = _raw(spark, folder).feed_records
+    at = F.timestamp_seconds(F.lit(cut))
+    indexer.index_batch(feed.where(F.col("arrived_at") < at), store, 0)
+    indexer.index_batch(feed.where(F.col("arrived_at") >= at), store, 1)
+    return store.of_batch("messages", schemas.MESSAGES, 1)
+
+
+def _decoded(spark, folder, store: TableStore) -> RawTables:
+    raw = _indexed(spark, folder, store)
+    requests = D.decode_requests(indexer.messages_table(store))
+    decoder.decode_batch(requests, raw.decode_results, raw.token_metadata, store, 0)
+    return raw
+
+
+def decode_events(spark, folder):
+    """Index the feed, decode every request into the stored tables; returns rows per table."""
+    store = _store(spark, "decode_events")
+    _decoded(spark, folder, store)
+    return decoder.summary(store, 0)
+
+
+def token_info_view(spark, folder):
+    """The stored token dimension read with its schema and exposed as view ``token_info``."""
+    store = _store(spark, "token_info_view")
+    _decoded(spark, folder, store)
+    store.read("tokens_info", schemas.TOKENS_INFO).createOrReplaceTempView("token_info")
+    return spark.table("token_info")
+
+
+def track_pool_state(spark, folder):
+    """Index, decode, then register pools from the stored syncs as a new dex_pair version."""
+    store = _store(spark, "track_pool_state")
+    raw = _decoded(spark, folder, store)
+    syncs = store.read("sync_event", schemas.SYNC_EVENT)
+    pool_syncs = P.sync_pools(syncs, indexer.messages_table(store))
+    return pool_tracker.track_batch(pool_syncs, P.pool_roots(raw.pool_root_results), store, 0)
+
+
+def decode_queue_roundtrip(spark, folder):
+    """Write the decode requests as JSON text records and read them back."""
+    path = fresh_folder(spark, "decode_queue")
+    requests = I.route_external_messages(_chain(spark, folder).normalized)
+    queues.write_text(queues.request_json(requests), path)
+    return queues.parse_requests(queues.read_text(spark, path))
+
+
+def message_feed_publish(spark, folder):
+    """Publish every scanned message as a keyless envelope record; returns the records read back."""
+    path = fresh_folder(spark, "message_feed")
+    queues.write_text(queues.envelope_json(message_feed_scan(spark, folder)), path)
+    return queues.read_text(spark, path).withColumnRenamed("value", "payload")
+
+
+def _seeded(spark, folder, name):
+    store = _store(spark, name)
+    raw = _raw(spark, folder)
+    refresh.seed_board(store, raw.board_snapshots)
+    return store, raw
+
+
+def top_tokens_snapshot(spark, folder, as_of: int = AS_OF):
+    """Append the leaderboard at ``as_of`` to a board seeded with the earlier snapshots."""
+    store, raw = _seeded(spark, folder, "top_tokens_snapshot")
+    refresh.append_top_tokens(store, M.window_chain(raw, as_of), as_of)
+    return refresh.board(store)
+
+
+def tvl_history_snapshot(spark, folder, as_of: int = AS_OF):
+    """Append the leaderboard, then TVL at ``as_of``; returns the TVL rows appended."""
+    store, raw = _seeded(spark, folder, "tvl_history_snapshot")
+    chain = Chain(raw, created_until=as_of, materialize=True)
+    refresh.append_top_tokens(store, chain, as_of)
+    return refresh.append_tvl(store, chain, as_of)
+
+
+def refresh_marts(spark, folder, as_of: int = AS_OF):
+    """One scheduled refresh at ``as_of``; returns rows appended per mart."""
+    store, raw = _seeded(spark, folder, "refresh_marts")
+    return refresh.refresh(store, Chain(raw, created_until=as_of, materialize=True), as_of)
+
+
+def top_tokens_backfill(spark, folder, first: int = GRID_FIRST, last: int = GRID_LAST, step: int = REFRESH_PERIOD):
+    """The leaderboard at every 20-minute build time of the span, stored one snapshot each."""
+    store = _store(spark, "top_tokens_backfill")
+    return refresh.backfill_top_tokens(store, _chain(spark, folder, materialize=True), first, last, step)
+
+
+def tvl_history_backfill(spark, folder, first: int = GRID_FIRST, last: int = GRID_LAST, step: int = REFRESH_PERIOD):
+    """TVL history at every 20-minute build time, each priced by the board as it stood."""
+    store, raw = _seeded(spark, folder, "tvl_history_backfill")
+    return refresh.backfill_tvl(store, Chain(raw, materialize=True), first, last, step)

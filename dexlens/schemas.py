@@ -55,6 +55,9 @@ BOARD = _schema(
 # Queue record between the message indexer and the event decoder.
 DECODE_REQUEST = _schema(("id", StringType()), ("msg_type_name", StringType()), ("created_at", LongType()))
 
+# Requests still waiting for a decoder answer.
+PENDING = _schema(("id", StringType()), ("created_at", LongType()))
+
 # Stored tables.
 MESSAGES = _schema(
     ("id", StringType()),

@@ -61,6 +61,12 @@ class TableStore:
         """Rows written by batches older than ``batch`` (partition-pruned)."""
         return self.read_partitioned(name, schema).where(F.col(BATCH) < batch).select(*schema.fieldNames())
 
+    def newest_before(self, name: str, schema: StructType, batch: int) -> DataFrame:
+        """Rows of the newest batch older than ``batch`` (a table that is replaced per batch)."""
+        df = self.read_partitioned(name, schema).where(F.col(BATCH) < batch)
+        newest = df.agg(F.max(BATCH).alias("_newest"))
+        return df.join(newest, F.col(BATCH) == F.col("_newest"), "left_semi").select(*schema.fieldNames())
+
     def of_batch(self, name: str, schema: StructType, batch: int) -> DataFrame:
         return self.read_partitioned(name, schema).where(F.col(BATCH) == batch).select(*schema.fieldNames())
 
