@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from dexlens.functions import json as J
 
 AMOUNT_DIGITS = r"^[0-9]{1,38}$"
 
@@ -21,11 +20,6 @@ def amount_from_text(text: Column) -> Column:
     return F.when(text.rlike(AMOUNT_DIGITS), text.try_cast("decimal(38,0)"))
 
 
-def amount_from_json(v: Column) -> Column:
-    """Amount held as a JSON string or JSON integer of 1 to 38 digits, else null."""
-    return amount_from_text(J.as_text(v))
-
-
 def exact_sum(c: Column) -> Column:
     """Exact decimal sum; null instead of an error when it exceeds 38 digits."""
     return F.try_sum(c)
@@ -44,3 +38,8 @@ def round_to_amount(x: Column) -> Column:
 
 def as_double(c: Column) -> Column:
     return c.cast("double")
+
+
+def amount_from_text_sql(text: str) -> str:
+    """SQL text of ``amount_from_text`` over an expression."""
+    return f"CASE WHEN ({text}) RLIKE '^[0-9]{{1,38}}$' THEN try_cast(({text}) AS decimal(38,0)) END"

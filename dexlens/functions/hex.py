@@ -24,3 +24,13 @@ def hex_to_bigint(text: Column) -> Column:
 def hex_is_valid(text: Column) -> Column:
     """True for null or valid text."""
     return text.isNull() | hex_to_bigint(text).isNotNull()
+
+
+def hex_to_bigint_sql(text: str) -> str:
+    """SQL text of ``hex_to_bigint`` over the column or expression ``text``."""
+    digits = f"regexp_extract({text}, '{HEX_DIGITS_SQL}', 1)"
+    return f"CASE WHEN {digits} != '' THEN try_cast(conv({digits}, 16, 10) AS bigint) END"
+
+
+# The same pattern as a SQL string literal body (backslash-free).
+HEX_DIGITS_SQL = HEX_DIGITS

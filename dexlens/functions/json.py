@@ -84,71 +84,71 @@ def without_keys(v: Column, keys: list[str]) -> Column:
     return F.to_json(F.map_filter(as_map, lambda k, _: ~F.array_contains(dropped, k)))
 
 
-def parse_once(df, text: Column, alias: str):
-    """Adds the VARIANT of a JSON text column, parsed exactly once per row.
+def parse_once(df, text: str, alias: str):
+    """Adds the VARIANT of the JSON text column ``text``, parsed exactly once per row.
 
     The parse is the input of a one-element ``explode``.  Catalyst inlines
     plain projections into later filters (once per reference, and below
     exchanges), which would re-parse every document many times; it does not
     inline a generator's output, so the parse stays where it is written.
     """
-    return df.select("*", F.explode(F.array(parse(text))).alias(alias))
+    return df.selectExpr("*", f"explode(array(try_parse_json({text}))) AS {alias}")
 
 
-def with_leaves(df, source: Column, paths: dict[str, str]):
+def with_leaves(df, source: str, paths: dict[str, str]):
     """Adds, per name, the sub-document ``_j_<name>`` and its JSON type ``_t_<name>``.
 
     Both come out of one generator row, so each lookup and ``schema_of_variant``
     runs once per row however many later expressions and filters test it.
     """
-    fields = [child(source, p).alias(f"_j_{n}") for n, p in paths.items()]
-    fields += [jtype(child(source, p)).alias(f"_t_{n}") for n, p in paths.items()]
-    return df.select("*", F.inline(F.array(F.struct(*fields))))
+    fields = []
+    for n, p in paths.items():
+        doc = f"try_variant_get({source}, '{p}', 'variant')"
+        fields += [f"'_j_{n}', {doc}", f"'_t_{n}', schema_of_variant({doc})"]
+    return df.selectExpr("*", f"inline(array(named_struct({', '.join(fields)})))")
 
 
-def leaf(name: str) -> Column:
-    return F.col(f"_j_{name}")
+# SQL text of tests and extractions over the leaves added by ``with_leaves``.
+def is_(name: str, *types: str) -> str:
+    listed = ", ".join(f"'{t}'" for t in types)
+    return f"coalesce(_t_{name} IN ({listed}), false)"
 
 
-def leaf_type(name: str) -> Column:
-    return F.col(f"_t_{name}")
+def absent_or_null(name: str) -> str:
+    return f"(_j_{name} IS NULL OR coalesce(_t_{name} = 'VOID', false))"
 
 
-def leaf_is(name: str, *types: str) -> Column:
-    return F.coalesce(leaf_type(name).isin(*types), F.lit(False))
+def wrong_type(name: str, *types: str) -> str:
+    """A present, non-null value of another JSON type."""
+    return f"(NOT {absent_or_null(name)} AND NOT {is_(name, *types)})"
 
 
-def leaf_absent_or_null(name: str) -> Column:
-    return leaf(name).isNull() | F.coalesce(leaf_type(name) == "VOID", F.lit(False))
+def string_of(name: str) -> str:
+    return f"CASE WHEN {is_(name, 'STRING')} THEN try_variant_get(_j_{name}, '$', 'string') END"
 
 
-def leaf_string(name: str) -> Column:
-    return F.when(leaf_is(name, "STRING"), F.try_variant_get(leaf(name), "$", "string"))
+def bigint_of(name: str) -> str:
+    return f"CASE WHEN {is_(name, 'BIGINT')} THEN try_variant_get(_j_{name}, '$', 'bigint') END"
 
 
-def leaf_bigint(name: str) -> Column:
-    return F.when(leaf_is(name, "BIGINT"), F.try_variant_get(leaf(name), "$", "bigint"))
+def boolean_of(name: str) -> str:
+    return f"CASE WHEN {is_(name, 'BOOLEAN')} THEN try_variant_get(_j_{name}, '$', 'boolean') END"
 
 
-def leaf_boolean(name: str) -> Column:
-    return F.when(leaf_is(name, "BOOLEAN"), F.try_variant_get(leaf(name), "$", "boolean"))
-
-
-def leaf_integral_text(name: str) -> Column:
+def integral_text_of(name: str) -> str:
     """Text of a JSON string, or digits of a JSON integer; else null."""
-    t = leaf_type(name)
-    ok = F.coalesce((t == "STRING") | (t == "BIGINT") | t.rlike(r"^DECIMAL\(\d+,0\)$"), F.lit(False))
-    return F.when(ok, F.try_variant_get(leaf(name), "$", "string"))
+    ok = f"coalesce(_t_{name} IN ('STRING', 'BIGINT') OR _t_{name} RLIKE '^DECIMAL[(][0-9]+,0[)]$', false)"
+    return f"CASE WHEN {ok} THEN try_variant_get(_j_{name}, '$', 'string') END"
 
 
-def leaf_array_size(name: str) -> Column:
-    return F.when(
-        F.coalesce(leaf_type(name).startswith("ARRAY<"), F.lit(False)),
-        F.array_size(F.try_variant_get(leaf(name), "$", "array<variant>")),
+def array_size_of(name: str) -> str:
+    return (
+        f"CASE WHEN coalesce(startswith(_t_{name}, 'ARRAY<'), false) "
+        f"THEN array_size(try_variant_get(_j_{name}, '$', 'array<variant>')) END"
     )
 
 
-def object_with_key(v: Column, key_doc: Column) -> Column:
-    """True when ``v`` is a JSON object; ``key_doc`` is one of its expected keys, whose
-    presence proves it cheaply, so the full type test runs only for rare rows."""
-    return key_doc.isNotNull() | is_object(v)
+def object_test(doc: str, key_doc: str) -> str:
+    """True when ``doc`` is a JSON object; ``key_doc`` is one of its expected keys,
+    whose presence proves it cheaply, so the full type test runs only for rare rows."""
+    return f"({doc} IS NOT NULL AND ({key_doc} IS NOT NULL OR coalesce(startswith(schema_of_variant({doc}), 'OBJECT<'), false)))"

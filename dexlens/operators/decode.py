@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dexlens.functions import json as J
-from dexlens.functions.amounts import amount_from_text
+from dexlens.functions.amounts import amount_from_text_sql
 from dexlens.operators.common import first_per_key
 
 OUTCOMES = ["pending", "no_content", "bad_body", "no_parsed_type", "unsupported_type", "bad_headers", "event"]
@@ -32,7 +32,7 @@ def first_answers(decode_results: DataFrame) -> DataFrame:
     return first_per_key(
         decode_results.select("id", "status", "body", "fetched_at"),
         ["id"],
-        [F.col("fetched_at"), F.col("status") != 200, F.col("body").isNull(), F.col("body")],
+        ["fetched_at", "status != 200", "body IS NULL", "body"],
     ).select("id", "status", "body")
 
 
@@ -46,33 +46,34 @@ def attach_decodes(requests: DataFrame, decode_results: DataFrame) -> DataFrame:
 
 def classify_decodes(attached: DataFrame) -> DataFrame:
     """Adds ``outcome`` (first match wins) and the parsed body ``_body``."""
-    parsed = J.parse_once(attached, F.col("body"), "_body")
-    typed = J.with_leaves(parsed, F.col("_body"), {"parsed_type": "$.parsed_type", "headers": "$.headers"})
-    b = F.col("_body")
+    parsed = J.parse_once(attached, "body", "_body")
+    typed = J.with_leaves(parsed, "_body", {"parsed_type": "$.parsed_type", "headers": "$.headers"})
     outcome = (
-        F.when(F.col("pending"), "pending")
-        .when(F.col("status") == 204, "no_content")
-        .when(b.isNull() | ~J.object_with_key(b, J.leaf("parsed_type")), "bad_body")
-        .when(J.leaf("parsed_type").isNull(), "no_parsed_type")
-        .when(~F.coalesce(J.leaf_string("parsed_type") == "Event", F.lit(False)), "unsupported_type")
-        .when(~F.coalesce(J.leaf_type("headers") == "OBJECT<>", F.lit(False)), "bad_headers")
-        .otherwise("event")
+        "CASE WHEN pending THEN 'pending' "
+        "WHEN status = 204 THEN 'no_content' "
+        f"WHEN NOT {J.object_test('_body', '_j_parsed_type')} THEN 'bad_body' "
+        "WHEN _j_parsed_type IS NULL THEN 'no_parsed_type' "
+        f"WHEN NOT coalesce({J.string_of('parsed_type')} = 'Event', false) THEN 'unsupported_type' "
+        "WHEN NOT coalesce(_t_headers = 'OBJECT<>', false) THEN 'bad_headers' "
+        "ELSE 'event' END"
     )
-    return typed.select(*attached.columns, "_body", outcome.alias("outcome"))
+    return typed.selectExpr(*attached.columns, "_body", f"{outcome} AS outcome")
 
 
 def decoded_events(classified: DataFrame, inserted_at=None) -> DataFrame:
     """Events of any name: function id, name and the rest of the body as JSON ``data``."""
-    stamp = F.current_timestamp() if inserted_at is None else inserted_at
-    usable = classified.where(F.col("outcome") == "event")
-    typed = J.with_leaves(usable, F.col("_body"), {"function_id": "$.function_id", "name": "$.name"})
-    return typed.select(
+    stamp = "current_timestamp()" if inserted_at is None else inserted_at
+    usable = classified.where("outcome = 'event'")
+    typed = J.with_leaves(usable, "_body", {"function_id": "$.function_id", "name": "$.name"})
+    dropped = ", ".join(f"'{k}'" for k in EVENT_KEYS)
+    data = f"to_json(map_filter(try_variant_get(_body, '$', 'map<string,variant>'), (k, v) -> NOT array_contains(array({dropped}), k)))"
+    return typed.selectExpr(
         "id",
-        J.leaf_bigint("function_id").alias("function_id"),
+        f"{J.bigint_of('function_id')} AS function_id",
         "created_at",
-        J.leaf_string("name").alias("name"),
-        J.without_keys(F.col("_body"), EVENT_KEYS).alias("data"),
-        stamp.alias("inserted_at"),
+        f"{J.string_of('name')} AS name",
+        f"{data} AS data",
+        f"{stamp} AS inserted_at",
         "_body",
         "body",
     )
@@ -90,34 +91,37 @@ EXCHANGE_LEAVES = {
     "beneficiary_fee": "$.tokens.fees[0].beneficiary_fee",
     "beneficiary": "$.tokens.fees[0].beneficiary",
 }
+SYNC_LEAVES = {
+    "reserves": "$.tokens.reserves",
+    "reserve0": "$.tokens.reserves[0]",
+    "reserve1": "$.tokens.reserves[1]",
+    "lp_supply": "$.tokens.lp_supply",
+}
 
 
 def _exchange_checked(events: DataFrame) -> DataFrame:
-    typed = J.with_leaves(events.where(F.col("name") == "Exchange"), F.col("_body"), EXCHANGE_LEAVES)
-    swaps = typed.select(
+    typed = J.with_leaves(events.where("name = 'Exchange'"), "_body", EXCHANGE_LEAVES)
+    swaps = typed.selectExpr(
         "id",
         "created_at",
         "body",
-        J.leaf_string("sender").alias("sender"),
-        J.leaf_string("recipient").alias("recipient"),
-        J.leaf_string("src_token").alias("src_token"),
-        amount_from_text(J.leaf_integral_text("src_amount")).alias("src_amount"),
-        J.leaf_string("dst_token").alias("dst_token"),
-        amount_from_text(J.leaf_integral_text("dst_amount")).alias("dst_amount"),
-        amount_from_text(J.leaf_integral_text("pool_fee")).alias("pool_fee"),
-        amount_from_text(J.leaf_integral_text("beneficiary_fee")).alias("beneficiary_fee"),
-        J.leaf_string("beneficiary").alias("beneficiary"),
-        F.coalesce(J.leaf_array_size("fees") == 1, F.lit(False)).alias("_one_fee"),
+        f"{J.string_of('sender')} AS sender",
+        f"{J.string_of('recipient')} AS recipient",
+        f"{J.string_of('src_token')} AS src_token",
+        f"{amount_from_text_sql(J.integral_text_of('src_amount'))} AS src_amount",
+        f"{J.string_of('dst_token')} AS dst_token",
+        f"{amount_from_text_sql(J.integral_text_of('dst_amount'))} AS dst_amount",
+        f"{amount_from_text_sql(J.integral_text_of('pool_fee'))} AS pool_fee",
+        f"{amount_from_text_sql(J.integral_text_of('beneficiary_fee'))} AS beneficiary_fee",
+        f"{J.string_of('beneficiary')} AS beneficiary",
+        f"coalesce({J.array_size_of('fees')} = 1, false) AS _one_fee",
         "inserted_at",
     )
-    amounts_ok = (
-        F.col("src_amount").isNotNull()
-        & F.col("dst_amount").isNotNull()
-        & F.col("pool_fee").isNotNull()
-        & F.col("beneficiary_fee").isNotNull()
+    reason = (
+        "CASE WHEN NOT _one_fee THEN 'fee_count' WHEN src_amount IS NULL OR dst_amount IS NULL "
+        "OR pool_fee IS NULL OR beneficiary_fee IS NULL THEN 'bad_amount' END"
     )
-    reason = F.when(~F.col("_one_fee"), "fee_count").when(~amounts_ok, "bad_amount")
-    return swaps.select("*", reason.alias("reason"))
+    return swaps.selectExpr("*", f"{reason} AS reason")
 
 
 EXCHANGE_COLUMNS = [
@@ -148,29 +152,23 @@ def exchange_rejects(events: DataFrame) -> DataFrame:
     )
 
 
-SYNC_LEAVES = {
-    "reserves": "$.tokens.reserves",
-    "reserve0": "$.tokens.reserves[0]",
-    "reserve1": "$.tokens.reserves[1]",
-    "lp_supply": "$.tokens.lp_supply",
-}
-
-
 def _sync_checked(events: DataFrame) -> DataFrame:
-    typed = J.with_leaves(events.where(F.col("name") == "Sync"), F.col("_body"), SYNC_LEAVES)
-    syncs = typed.select(
+    typed = J.with_leaves(events.where("name = 'Sync'"), "_body", SYNC_LEAVES)
+    syncs = typed.selectExpr(
         "id",
         "created_at",
         "body",
-        amount_from_text(J.leaf_integral_text("reserve0")).alias("reserve0"),
-        amount_from_text(J.leaf_integral_text("reserve1")).alias("reserve1"),
-        amount_from_text(J.leaf_integral_text("lp_supply")).alias("lp_supply"),
-        F.coalesce(J.leaf_array_size("reserves") >= 2, F.lit(False)).alias("_two_reserves"),
+        f"{amount_from_text_sql(J.integral_text_of('reserve0'))} AS reserve0",
+        f"{amount_from_text_sql(J.integral_text_of('reserve1'))} AS reserve1",
+        f"{amount_from_text_sql(J.integral_text_of('lp_supply'))} AS lp_supply",
+        f"coalesce({J.array_size_of('reserves')} >= 2, false) AS _two_reserves",
         "inserted_at",
     )
-    ok = F.col("reserve0").isNotNull() & F.col("reserve1").isNotNull() & F.col("lp_supply").isNotNull()
-    reason = F.when(~F.col("_two_reserves"), "short_reserves").when(~ok, "bad_amount")
-    return syncs.select("*", reason.alias("reason"))
+    reason = (
+        "CASE WHEN NOT _two_reserves THEN 'short_reserves' "
+        "WHEN reserve0 IS NULL OR reserve1 IS NULL OR lp_supply IS NULL THEN 'bad_amount' END"
+    )
+    return syncs.selectExpr("*", f"{reason} AS reason")
 
 
 def sync_events(events: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dexlens.functions import json as J
-from dexlens.functions.hex import hex_to_bigint
+from dexlens.functions.hex import hex_to_bigint_sql
 from dexlens.operators.common import first_per_key
 
 STRING_FIELDS = ["id", "src", "dst", "msg_type_name"]
@@ -74,44 +74,32 @@ def check_feed(feed: DataFrame) -> DataFrame:
     ``reason``: null for a valid record, else the first failing rule of
     bad_json, no_messages, no_id, bad_hex, bad_type.
     """
-    parsed = J.parse_once(feed.select("feed_offset", "arrived_at", "payload"), F.col("payload"), "_v")
-    parsed = J.with_leaves(parsed, F.col("_v"), {"m": "$.messages"}).withColumnRenamed("_j_m", "_m")
-    leaves = J.with_leaves(parsed, F.col("_m"), {k: f"$.{k}" for k in ENVELOPE_FIELDS})
-    is_obj = F.col("_v").isNotNull() & J.object_with_key(F.col("_v"), F.col("_m"))
-    has_messages = F.coalesce(J.leaf_type("m").startswith("OBJECT<"), F.lit(False))
-
-    def wrong(k, *types):
-        # a present, non-null value of another JSON type
-        return ~J.leaf_absent_or_null(k) & ~J.leaf_is(k, *types)
-
-    scanned = leaves.select(
+    parsed = J.parse_once(feed.select("feed_offset", "arrived_at", "payload"), "payload", "_v")
+    parsed = J.with_leaves(parsed, "_v", {"m": "$.messages"})
+    leaves = J.with_leaves(parsed, "_j_m", {k: f"$.{k}" for k in ENVELOPE_FIELDS})
+    scanned = leaves.selectExpr(
         "feed_offset",
         "arrived_at",
         "payload",
-        is_obj.alias("_is_obj"),
-        has_messages.alias("_has_messages"),
-        *[J.leaf_string(k).alias(k) for k in STRING_FIELDS + HEX_FIELDS],
-        J.leaf_bigint("created_at").alias("created_at"),
-        *[J.leaf_boolean(k).alias(k) for k in BOOL_FIELDS],
-        *[wrong(k, "STRING").alias(f"_wrong_{k}") for k in HEX_FIELDS],
-        wrong("created_at", "BIGINT").alias("_wrong_created_at"),
-        *[wrong(k, "BOOLEAN").alias(f"_wrong_{k}") for k in BOOL_FIELDS],
+        f"{J.object_test('_v', '_j_m')} AS _is_obj",
+        f"{J.is_('m', 'OBJECT<>')} OR coalesce(startswith(_t_m, 'OBJECT<'), false) AS _has_messages",
+        *[f"{J.string_of(k)} AS {k}" for k in STRING_FIELDS + HEX_FIELDS],
+        f"{J.bigint_of('created_at')} AS created_at",
+        *[f"{J.boolean_of(k)} AS {k}" for k in BOOL_FIELDS],
+        *[f"{J.wrong_type(k, 'STRING')} AS _wrong_{k}" for k in HEX_FIELDS],
+        f"{J.wrong_type('created_at', 'BIGINT')} AS _wrong_created_at",
+        *[f"{J.wrong_type(k, 'BOOLEAN')} AS _wrong_{k}" for k in BOOL_FIELDS],
     )
-    converted = scanned.select("*", *[hex_to_bigint(F.col(k)).alias(f"{k}_int") for k in HEX_FIELDS])
-    bad_hex = F.lit(False)
-    for k in HEX_FIELDS:
-        bad_hex = bad_hex | F.col(f"_wrong_{k}") | (F.col(k).isNotNull() & F.col(f"{k}_int").isNull())
-    bad_type = F.col("_wrong_created_at") | F.col("_wrong_bounce") | F.col("_wrong_bounced")
+    converted = scanned.selectExpr("*", *[f"{hex_to_bigint_sql(k)} AS {k}_int" for k in HEX_FIELDS])
+    bad_hex = " OR ".join(f"_wrong_{k} OR ({k} IS NOT NULL AND {k}_int IS NULL)" for k in HEX_FIELDS)
     reason = (
-        F.when(~F.col("_is_obj"), "bad_json")
-        .when(~F.col("_has_messages"), "no_messages")
-        .when(F.coalesce(F.col("id") == "", F.lit(True)), "no_id")
-        .when(bad_hex, "bad_hex")
-        .when(bad_type, "bad_type")
-    )
-    return converted.select(
-        "*", (F.col("_is_obj") & F.col("_has_messages")).alias("readable"), reason.alias("reason")
+        "CASE WHEN NOT _is_obj THEN 'bad_json' "
+        "WHEN NOT _has_messages THEN 'no_messages' "
+        "WHEN coalesce(id = '', true) THEN 'no_id' "
+        f"WHEN {bad_hex} THEN 'bad_hex' "
+        "WHEN _wrong_created_at OR _wrong_bounce OR _wrong_bounced THEN 'bad_type' END"
     )
+    return converted.selectExpr("*", "_is_obj AND _has_messages AS readable", f"{reason} AS reason")
 
 
 def message_feed_scan(feed: DataFrame) -> DataFrame:
@@ -161,7 +149,7 @@ def feed_rejects(feed: DataFrame) -> DataFrame:
 
 def first_arrivals(normalized: DataFrame) -> DataFrame:
     """One row per id: its earliest-arriving valid record (then smallest offset)."""
-    return first_per_key(normalized, ["id"], [F.col("arrived_at"), F.col("feed_offset")])
+    return first_per_key(normalized, ["id"], ["arrived_at", "feed_offset"])
 
 
 def index_messages(normalized: DataFrame, inserted_at=None) -> DataFrame:

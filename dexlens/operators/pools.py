@@ -19,33 +19,30 @@ PAIR_COLUMNS = ["id", "token0", "token1", "lp", "sync_id", "sync_created_at", "s
 
 def pool_roots(results: DataFrame) -> DataFrame:
     """One row per pool with a usable answer: its earliest (then smallest) usable one."""
-    parsed = J.parse_once(results.select("pool", "output", "fetched_at"), F.col("output"), "_v")
+    parsed = J.parse_once(results.select("pool", "output", "fetched_at"), "output", "_v")
     typed = J.with_leaves(
         parsed,
-        F.col("_v"),
+        "_v",
         {"left": "$.left", "right": "$.right", "lp": "$.lp", "roots": "$.roots", "r0": "$.roots[0]", "r1": "$.roots[1]"},
     )
-    s = "STRING"
-    pair_shape = ~J.leaf_absent_or_null("left") & J.leaf_is("left", s) & J.leaf_is("right", s) & J.leaf_is("lp", s)
-    roots_shape = (
-        J.leaf_absent_or_null("left")
-        & F.coalesce(J.leaf_type("roots").startswith("ARRAY<"), F.lit(False))
-        & J.leaf_is("r0", s)
-        & J.leaf_is("r1", s)
-        & J.leaf_is("lp", s)
+    pair = (
+        f"(NOT {J.absent_or_null('left')} AND {J.is_('left', 'STRING')} "
+        f"AND {J.is_('right', 'STRING')} AND {J.is_('lp', 'STRING')})"
     )
-    is_obj = F.col("_v").isNotNull() & J.is_object(F.col("_v"))
-    usable = typed.where(is_obj & (pair_shape | roots_shape)).select(
+    listed = (
+        f"({J.absent_or_null('left')} AND coalesce(startswith(_t_roots, 'ARRAY<'), false) "
+        f"AND {J.is_('r0', 'STRING')} AND {J.is_('r1', 'STRING')} AND {J.is_('lp', 'STRING')})"
+    )
+    is_obj = "coalesce(startswith(schema_of_variant(_v), 'OBJECT<'), false)"
+    usable = typed.where(f"{is_obj} AND ({pair} OR {listed})").selectExpr(
         "pool",
         "output",
         "fetched_at",
-        F.when(pair_shape, J.leaf_string("left")).otherwise(J.leaf_string("r0")).alias("token0"),
-        F.when(pair_shape, J.leaf_string("right")).otherwise(J.leaf_string("r1")).alias("token1"),
-        J.leaf_string("lp").alias("lp"),
-    )
-    return first_per_key(usable, ["pool"], [F.col("fetched_at"), F.col("output")]).select(
-        "pool", "token0", "token1", "lp"
+        f"CASE WHEN {pair} THEN {J.string_of('left')} ELSE {J.string_of('r0')} END AS token0",
+        f"CASE WHEN {pair} THEN {J.string_of('right')} ELSE {J.string_of('r1')} END AS token1",
+        f"{J.string_of('lp')} AS lp",
     )
+    return first_per_key(usable, ["pool"], ["fetched_at", "output"]).select("pool", "token0", "token1", "lp")
 
 
 def sync_pools(syncs: DataFrame, messages: DataFrame) -> DataFrame:

@@ -35,7 +35,7 @@ def swap_tokens(swaps: DataFrame) -> DataFrame:
 
 def first_metadata(metadata: DataFrame) -> DataFrame:
     """One answer per address: the earliest; ties broken by the answer's values."""
-    order = [F.col("fetched_at")] + [F.col(c) for c in METADATA_VALUE_COLUMNS]
+    order = ["fetched_at"] + METADATA_VALUE_COLUMNS
     return first_per_key(metadata.select("address", *METADATA_VALUE_COLUMNS, "fetched_at"), ["address"], order)
 
 
