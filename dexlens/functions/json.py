@@ -98,14 +98,25 @@ def parse_once(df, text: str, alias: str):
 def with_leaves(df, source: str, paths: dict[str, str]):
     """Adds, per name, the sub-document ``_j_<name>`` and its JSON type ``_t_<name>``.
 
-    Both come out of one generator row, so each lookup and ``schema_of_variant``
-    runs once per row however many later expressions and filters test it.
+    Plain projections: Spark keeps them as separate steps because later
+    expressions reference each one several times, so every lookup and
+    ``schema_of_variant`` runs once per row.  Filters on values derived from
+    them must sit above a ``barrier``.
     """
-    fields = []
-    for n, p in paths.items():
-        doc = f"try_variant_get({source}, '{p}', 'variant')"
-        fields += [f"'_j_{n}', {doc}", f"'_t_{n}', schema_of_variant({doc})"]
-    return df.selectExpr("*", f"inline(array(named_struct({', '.join(fields)})))")
+    docs = df.selectExpr("*", *[f"try_variant_get({source}, '{p}', 'variant') AS _j_{n}" for n, p in paths.items()])
+    return docs.selectExpr("*", *[f"schema_of_variant(_j_{n}) AS _t_{n}" for n in paths])
+
+
+def barrier(df):
+    """The same rows, passed through a one-row generator.
+
+    Catalyst pushes a filter below projections by inlining their
+    expressions, once per reference; a generator's output is not inlined,
+    so a filter on a derived column (a validity reason, an outcome) is
+    evaluated on the computed value instead of recomputing the JSON checks.
+    """
+    fields = ", ".join(f"'{c}', `{c}`" for c in df.columns)
+    return df.selectExpr(f"inline(array(named_struct({fields})))")
 
 
 # SQL text of tests and extractions over the leaves added by ``with_leaves``.

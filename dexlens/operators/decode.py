@@ -57,7 +57,7 @@ def classify_decodes(attached: DataFrame) -> DataFrame:
         "WHEN NOT coalesce(_t_headers = 'OBJECT<>', false) THEN 'bad_headers' "
         "ELSE 'event' END"
     )
-    return typed.selectExpr(*attached.columns, "_body", f"{outcome} AS outcome")
+    return J.barrier(typed.selectExpr(*attached.columns, "_body", f"{outcome} AS outcome"))
 
 
 def decoded_events(classified: DataFrame, inserted_at=None) -> DataFrame:
@@ -121,7 +121,7 @@ def _exchange_checked(events: DataFrame) -> DataFrame:
         "CASE WHEN NOT _one_fee THEN 'fee_count' WHEN src_amount IS NULL OR dst_amount IS NULL "
         "OR pool_fee IS NULL OR beneficiary_fee IS NULL THEN 'bad_amount' END"
     )
-    return swaps.selectExpr("*", f"{reason} AS reason")
+    return J.barrier(swaps.selectExpr("*", f"{reason} AS reason"))
 
 
 EXCHANGE_COLUMNS = [
@@ -168,7 +168,7 @@ def _sync_checked(events: DataFrame) -> DataFrame:
         "CASE WHEN NOT _two_reserves THEN 'short_reserves' "
         "WHEN reserve0 IS NULL OR reserve1 IS NULL OR lp_supply IS NULL THEN 'bad_amount' END"
     )
-    return syncs.selectExpr("*", f"{reason} AS reason")
+    return J.barrier(syncs.selectExpr("*", f"{reason} AS reason"))
 
 
 def sync_events(events: DataFrame) -> DataFrame:

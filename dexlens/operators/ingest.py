@@ -75,14 +75,17 @@ def check_feed(feed: DataFrame) -> DataFrame:
     bad_json, no_messages, no_id, bad_hex, bad_type.
     """
     parsed = J.parse_once(feed.select("feed_offset", "arrived_at", "payload"), "payload", "_v")
-    parsed = J.with_leaves(parsed, "_v", {"m": "$.messages"})
-    leaves = J.with_leaves(parsed, "_j_m", {k: f"$.{k}" for k in ENVELOPE_FIELDS})
+    parsed = parsed.selectExpr("*", "try_variant_get(_v, '$.messages', 'variant') AS _j_m")
+    parsed = parsed.selectExpr(
+        "*", "schema_of_variant(_j_m) AS _t_m", *[f"try_variant_get(_j_m, '$.{k}', 'variant') AS _j_{k}" for k in ENVELOPE_FIELDS]
+    )
+    leaves = parsed.selectExpr("*", *[f"schema_of_variant(_j_{k}) AS _t_{k}" for k in ENVELOPE_FIELDS])
     scanned = leaves.selectExpr(
         "feed_offset",
         "arrived_at",
         "payload",
         f"{J.object_test('_v', '_j_m')} AS _is_obj",
-        f"{J.is_('m', 'OBJECT<>')} OR coalesce(startswith(_t_m, 'OBJECT<'), false) AS _has_messages",
+        "coalesce(startswith(_t_m, 'OBJECT<'), false) AS _has_messages",
         *[f"{J.string_of(k)} AS {k}" for k in STRING_FIELDS + HEX_FIELDS],
         f"{J.bigint_of('created_at')} AS created_at",
         *[f"{J.boolean_of(k)} AS {k}" for k in BOOL_FIELDS],
@@ -99,7 +102,7 @@ def check_feed(feed: DataFrame) -> DataFrame:
         f"WHEN {bad_hex} THEN 'bad_hex' "
         "WHEN _wrong_created_at OR _wrong_bounce OR _wrong_bounced THEN 'bad_type' END"
     )
-    return converted.selectExpr("*", "_is_obj AND _has_messages AS readable", f"{reason} AS reason")
+    return J.barrier(converted.selectExpr("*", "_is_obj AND _has_messages AS readable", f"{reason} AS reason"))
 
 
 def message_feed_scan(feed: DataFrame) -> DataFrame:
