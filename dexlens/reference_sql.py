@@ -81,7 +81,7 @@ normalized AS (
 messages AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (PARTITION BY id ORDER BY arrived_at, feed_offset) AS rn FROM normalized
-  ) WHERE rn = 1
+  ) WHERE rn = 1 AND ({until} IS NULL OR created_at <= {until})
 ),
 requests AS (
   SELECT id, created_at FROM messages WHERE type = 'ExtOut'
@@ -301,7 +301,51 @@ top AS (
 )
 """
 
+# TVL CTEs at {as_of}: reserves of registered pools, native and priced sides.
+TVL_SQL = r"""
+reserves AS (
+  SELECT p.id, to_timestamp(s.created_at) AS update_time, s.reserve0, s.reserve1,
+         t0.decimals AS token0_decimals, t1.decimals AS token1_decimals,
+         t0.symbol AS token0_symbol, t1.symbol AS token1_symbol, p.token0, p.token1
+  FROM pairs p JOIN syncs s ON s.id = p.sync_id
+  JOIN tokens t0 ON t0.id = p.token0 JOIN tokens t1 ON t1.id = p.token1
+),
+native_rows AS (
+  SELECT id, token0 AS token, reserve0::DOUBLE / pow(10, token0_decimals) AS tvl_native FROM reserves WHERE token0 = '{native}'
+  UNION ALL SELECT id, token1, reserve0::DOUBLE / pow(10, token0_decimals) FROM reserves WHERE token0 = '{native}'
+  UNION ALL SELECT id, token0, reserve1::DOUBLE / pow(10, token1_decimals) FROM reserves WHERE token1 = '{native}'
+  UNION ALL SELECT id, token1, reserve1::DOUBLE / pow(10, token1_decimals) FROM reserves WHERE token1 = '{native}'
+),
+board AS (
+  SELECT address, build_time, price FROM board_snapshots
+  UNION ALL SELECT address, build_time, price FROM top
+),
+board_latest AS (
+  SELECT address, build_time, price FROM board b
+  WHERE build_time <= to_timestamp({as_of})
+    AND build_time = (SELECT max(build_time) FROM board c WHERE c.address = b.address AND c.build_time <= to_timestamp({as_of}))
+),
+priced_rows AS (
+  SELECT r.id, r.token0 AS token, round_even(r.reserve0::DOUBLE * l.price / pow(10, r.token0_decimals), 0) AS tvl_native
+  FROM reserves r LEFT JOIN board_latest l ON l.address = r.token0
+  WHERE r.token0 <> '{native}' AND r.token1 <> '{native}'
+  UNION ALL
+  SELECT r.id, r.token1, round_even(r.reserve1::DOUBLE * l.price / pow(10, r.token1_decimals), 0)
+  FROM reserves r LEFT JOIN board_latest l ON l.address = r.token1
+  WHERE r.token0 <> '{native}' AND r.token1 <> '{native}'
+),
+tvl AS (
+  SELECT id, token, max(tvl_native) AS tvl_native FROM priced_rows GROUP BY id, token
+  UNION ALL SELECT id, token, max(tvl_native) FROM native_rows GROUP BY id, token
+)
+"""
+
 QUERIES = {
+    "dex_reserves": "SELECT * FROM reserves",
+    "native_tvl": "SELECT * FROM native_rows",
+    "pool_token_tvl": "SELECT id, token, max(tvl_native) AS tvl_native FROM native_rows GROUP BY id, token",
+    "non_native_tvl": "SELECT * FROM priced_rows",
+    "tvl_current": "SELECT * FROM tvl",
     "normalize_messages": "SELECT * FROM normalized",
     "index_messages": "SELECT id, src, dst, created_at, created_lt, fwd_fee, ihr_fee, import_fee, bounce, bounced, value, type FROM messages",
     "route_external_messages": "SELECT id, type AS msg_type_name, created_at FROM normalized WHERE type = 'ExtOut'",
@@ -431,15 +475,20 @@ LEADERBOARD_QUERIES = {
     "top_tokens",
 }
 
+TVL_QUERIES = {"dex_reserves", "native_tvl", "pool_token_tvl", "non_native_tvl", "tvl_current"}
+
 DEFAULTS = {"native": NATIVE, "as_of": 1710244800, "start": 1709856000, "prices_as_of": 1709251200}
 
 
 def query_sql(name: str, **params) -> str:
     """A complete DuckDB statement for one job, over views named like the raw inputs."""
-    values = {**DEFAULTS, **params}
+    values = {**DEFAULTS, "until": "NULL", **params}
     ctes = CHAIN_TABLES_SQL.strip()
-    if name in LEADERBOARD_QUERIES:
+    if name in LEADERBOARD_QUERIES or name in TVL_QUERIES:
         ctes = ctes + ",\n" + LEADERBOARD_SQL.strip()
+    if name in TVL_QUERIES:
+        values["until"] = values["as_of"]
+        ctes = ctes + ",\n" + TVL_SQL.strip()
     text = "WITH " + ctes + "\n" + QUERIES[name]
     for key, value in values.items():
         text = text.replace("{" + key + "}", str(value))

@@ -11,11 +11,11 @@ from dexlens.reference_sql import QUERIES, query_sql
 WALL_CLOCK = {"inserted_at", "updated_at"}
 
 
-def _check(spark, folder, name):
-    df = getattr(jobs, name)(spark, folder)
+def _check(spark, folder, name, **params):
+    df = getattr(jobs, name)(spark, folder, **params)
     cols = [c for c in df.columns if c not in WALL_CLOCK]
     got = rows_of_spark(df, cols)
-    want = rows_of_duck(duck(folder), query_sql(name), cols)
+    want = rows_of_duck(duck(folder), query_sql(name, **params), cols)
     extra, missing = diff(got, want)
     assert not extra and not missing, (name, list(extra.items())[:3], list(missing.items())[:3])
     return len(got)
@@ -38,3 +38,11 @@ def test_matches_reference_on_odd_rows(spark, data_dir, name):
     if not os.path.isdir(odd):
         pytest.skip("no odd copy of the tables")
     _check(spark, odd, name)
+
+
+EARLIER = 1709683200
+
+
+@pytest.mark.parametrize("name", ["top_tokens", "last_trades", "indirect_trades", "listed_tokens", "dex_reserves", "non_native_tvl", "tvl_current"])
+def test_matches_reference_at_an_earlier_instant(spark, small, name):
+    _check(spark, small, name, as_of=EARLIER)
