@@ -10,7 +10,7 @@ epoch seconds; the defaults are example instants inside the sample span.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from dexlens.config import REFRESH_PERIOD, MartParams
@@ -67,11 +67,12 @@ def route_external_messages(spark, folder):
     return I.route_external_messages(_chain(spark, folder).normalized)
 
 
-def ingest_lag(spark, folder):
-    """Lag per valid delivery; the overall maximum and average are observed as
-    metrics named ``ingest_lag`` when the result is computed."""
+def ingest_lag(spark, folder, observation: Observation | None = None):
+    """Lag per valid delivery.  The overall maximum and average lag are observed
+    while the result is computed: into ``observation`` when one is given (read
+    them with ``observation.get``), else as metrics named ``ingest_lag``."""
     lags = I.ingest_lag(_chain(spark, folder).normalized)
-    return lags.observe("ingest_lag", *I.lag_summary(lags))
+    return lags.observe(observation or "ingest_lag", *I.lag_summary(lags))
 
 
 def ingest_lag_quantiles(spark, folder):
