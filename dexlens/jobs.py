@@ -427,3 +427,22 @@ def tvl_history_backfill(spark, folder, first: int = GRID_FIRST, last: int = GRI
     """TVL history at every 20-minute build time, each priced by the board as it stood."""
     store, raw = _seeded(spark, folder, "tvl_history_backfill")
     return refresh.backfill_tvl(store, Chain(raw, materialize=True), first, last, step)
+
+
+def refresh_from_tables(spark, folder, tables_root: str, as_of: int = AS_OF):
+    """The scheduled refresh as it runs in production: the leaderboard and TVL at
+    ``as_of`` from the fact tables stored under ``tables_root`` by the indexer and
+    decoder (read pruned to the window's days), appended to the marts there.
+    ``folder`` provides the earlier board snapshots and the token-roots lookup."""
+    from dexlens.plans.chain import StoredChain
+
+    store = TableStore(spark, tables_root)
+    raw = _raw(spark, folder)
+    if store.read_snapshots(refresh.BOARD, schemas.BOARD).limit(1).count() == 0:
+        refresh.seed_board(store, raw.board_snapshots)
+    window = StoredChain(store, raw, created_after=as_of - MartParams().lookback, created_until=as_of)
+    top = refresh.append_top_tokens(store, window, as_of).count()
+    tvl = refresh.append_tvl(store, StoredChain(store, raw, created_until=as_of), as_of).count()
+    return spark.createDataFrame(
+        [(refresh.BOARD, as_of, top), (refresh.TVL, as_of, tvl)], "mart string, epoch long, rows long"
+    ).select("mart", F.timestamp_seconds("epoch").alias("build_time"), "rows")

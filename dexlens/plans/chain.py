@@ -24,6 +24,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dexlens import schemas
 from dexlens.config import MartParams
 from dexlens.operators import decode as D
 from dexlens.operators import ingest as I
@@ -142,3 +143,44 @@ class Chain:
         """Swaps with the pool that emitted them and the winning record's arrival."""
         senders = self.first_arrivals.select("id", F.col("src").alias("pool"), "arrived_at")
         return self.swaps.join(senders, "id")
+
+
+class StoredChain(Chain):
+    """The chain tables read back from what the indexer and decoder stored.
+
+    This is how a scheduled refresh runs at scale: it reads the stored fact
+    tables, pruned to the days of its window, instead of re-parsing the raw
+    feed.  Lookups (token roots) still come from ``raw``.
+    """
+
+    def __init__(
+        self,
+        store,
+        raw: RawTables,
+        params: MartParams = MartParams(),
+        created_after: int | None = None,
+        created_until: int | None = None,
+    ):
+        super().__init__(raw, params, created_after, created_until)
+        self.store = store
+
+    def _stored(self, name, schema):
+        return self.store.read_window(name, schema, self.created_after, self.created_until)
+
+    @cached_property
+    def messages(self) -> DataFrame:
+        return self._stored("messages", schemas.MESSAGES)
+
+    @cached_property
+    def swaps(self) -> DataFrame:
+        return self._stored("exchange_event", schemas.EXCHANGE_EVENT)
+
+    @cached_property
+    def syncs(self) -> DataFrame:
+        return self._stored("sync_event", schemas.SYNC_EVENT)
+
+    @cached_property
+    def tokens(self) -> DataFrame:
+        stored = self.store.read("tokens_info", schemas.TOKENS_INFO)
+        traded = K.swap_tokens(self.swaps).select(F.col("token").alias("id")).distinct()
+        return stored.join(traded, "id", "left_semi")

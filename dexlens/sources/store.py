@@ -20,9 +20,13 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import DateType, LongType, StructField, StructType
 
 BATCH = "batch"
+DAY = "day"
+# Fact tables keyed by chain time are also partitioned by the UTC day of
+# ``created_at``, so jobs that read a time window prune to its days.
+DAY_PARTITIONED = {"messages", "decoded_events", "exchange_event", "sync_event"}
 VERSION = "version"
 SNAPSHOT = "snapshot_us"
 
@@ -37,7 +41,7 @@ class TableStore:
 
     # -- reading -----------------------------------------------------------
     def _scan(self, name: str, schema: StructType, part: str) -> DataFrame | None:
-        full = StructType(list(schema.fields) + [_long_field(part)])
+        full = StructType(list(schema.fields) + self._part_fields(name, part))
         try:
             return self.spark.read.schema(full).parquet(self.path(name))
         except AnalysisException:
@@ -54,9 +58,26 @@ class TableStore:
         """All rows with the partition column; empty if never written."""
         df = self._scan(name, schema, part)
         if df is None:
-            return self.spark.createDataFrame([], StructType(list(schema.fields) + [_long_field(part)]))
+            return self.spark.createDataFrame([], StructType(list(schema.fields) + self._part_fields(name, part)))
         return df
 
+    @staticmethod
+    def _part_fields(name: str, part: str) -> list:
+        fields = [_long_field(part)]
+        if part == BATCH and name in DAY_PARTITIONED:
+            fields.append(StructField(DAY, DateType(), True))
+        return fields
+
+    def read_window(self, name: str, schema: StructType, after: int | None, until: int | None) -> DataFrame:
+        """Rows with ``after < created_at <= until`` (either bound optional), reading only
+        the day partitions the window touches."""
+        df = self.read_partitioned(name, schema)
+        if after is not None:
+            df = df.where((F.col(DAY) >= F.to_date(F.timestamp_seconds(F.lit(after)))) & (F.col("created_at") > after))
+        if until is not None:
+            df = df.where((F.col(DAY) <= F.to_date(F.timestamp_seconds(F.lit(until)))) & (F.col("created_at") <= until))
+        return df.select(*schema.fieldNames())
+
     def before(self, name: str, schema: StructType, batch: int) -> DataFrame:
         """Rows written by batches older than ``batch`` (partition-pruned)."""
         return self.read_partitioned(name, schema).where(F.col(BATCH) < batch).select(*schema.fieldNames())
@@ -89,7 +110,18 @@ class TableStore:
         )
 
     def write_batch(self, df: DataFrame, name: str, batch: int) -> None:
-        self._write(df, name, BATCH, batch)
+        if name not in DAY_PARTITIONED:
+            self._write(df, name, BATCH, batch)
+            return
+        in_range = "created_at BETWEEN -62135596800 AND 253402300799"
+        (
+            df.withColumn(BATCH, F.lit(batch).cast("long"))
+            .withColumn(DAY, F.expr(f"CASE WHEN {in_range} THEN to_date(timestamp_seconds(created_at)) END"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(BATCH, DAY)
+            .parquet(self.path(name))
+        )
 
     def write_version(self, df: DataFrame, name: str, version: int) -> None:
         self._write(df, name, VERSION, version)

@@ -170,3 +170,25 @@ def test_message_round_trips(spark, tiny):
                                        "fwd_fee", "ihr_fee", "import_fee", "bounce", "bounced"} for p in published)
     cols = ["id", "msg_type_name", "created_at"]
     same(rows(jobs.decode_queue_roundtrip(spark, tiny), cols), rows(jobs.route_external_messages(spark, tiny), cols))
+
+
+def test_refresh_from_stored_tables_equals_refresh_from_raw(spark, tiny):
+    from dexlens.operators import decode as D
+    from dexlens.plans import decoder, indexer
+
+    root = fresh_folder(spark, "stored")
+    store = TableStore(spark, root)
+    raw = RawTables.load(spark, tiny)
+    indexer.index_batch(raw.feed_records, store, 0)
+    decoder.decode_batch(D.decode_requests(indexer.messages_table(store)), raw.decode_results, raw.token_metadata, store, 0)
+    stored = {r["mart"]: r["rows"] for r in jobs.refresh_from_tables(spark, tiny, root).collect()}
+    direct = {r["mart"]: r["rows"] for r in jobs.refresh_marts(spark, tiny).collect()}
+    assert stored == direct
+    cols = ["build_time", "pool", "token", "reserve"]
+    same(rows(refresh.tvl_history(store), cols), rows(jobs.tvl_history_snapshot(spark, tiny), cols))
+    # the window read prunes the stored swaps to the days it touches
+    from dexlens.plans.chain import StoredChain
+
+    window = StoredChain(store, raw, created_after=jobs.AS_OF - 86400, created_until=jobs.AS_OF)
+    plan = window.swaps._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(day" in plan
