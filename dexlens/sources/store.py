@@ -40,7 +40,15 @@ class TableStore:
         return f"{self.root}/{name}"
 
     # -- reading -----------------------------------------------------------
+    def exists(self, name: str) -> bool:
+        """Whether the table has been written (asked of the table's file system)."""
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self.path(name))
+        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+
     def _scan(self, name: str, schema: StructType, part: str) -> DataFrame | None:
+        if not self.exists(name):
+            return None
         full = StructType(list(schema.fields) + self._part_fields(name, part))
         try:
             return self.spark.read.schema(full).parquet(self.path(name))
