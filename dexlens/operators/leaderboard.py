@@ -205,3 +205,125 @@ def trader_volume(native: DataFrame, params: MartParams = MartParams()) -> DataF
 
 
 __all__ = ["Leaderboard", "swap_tokens"]
+
+
+class GridLeaderboard:
+    """The leaderboard at every instant ``first, first+step, .., last`` in one plan.
+
+    A swap created in the step ending at grid instant ``b`` (its *bucket*) is
+    in exactly the windows ``b, b+step, .., b+lookback-step``.  So direct
+    volumes are summed per bucket and token first, last-trade candidates are
+    cut to the newest ``last_n`` ranks per bucket, and traders to distinct
+    (bucket, token, sender) triples, before anything is spread over the
+    windows.  Only swaps with no native side are spread one by one, since
+    each indirect leg is rounded with its own window's price.
+    """
+
+    def __init__(self, swaps: DataFrame, tokens: DataFrame, first: int, last: int, step: int, params: MartParams = MartParams()):
+        if params.lookback % step:
+            raise ValueError("the lookback must be a whole number of steps")
+        self.tokens = tokens
+        self.params = params
+        self.first, self.last, self.step = first, last, step
+        self.span = params.lookback // step
+        bucket = f"{first} + CAST(ceil((created_at - {first}) / {step}) AS BIGINT) * {step}"
+        relevant = swaps.where((F.col("created_at") > first - params.lookback) & (F.col("created_at") <= last))
+        self.swaps = relevant.withColumn("_bucket", F.expr(bucket))
+
+    def spread(self, df: DataFrame) -> DataFrame:
+        """Each bucketed row once per window containing its bucket, as ``build_time``."""
+        lo = f"greatest(_bucket, {self.first})"
+        hi = f"least(_bucket + {(self.span - 1) * self.step}, {self.last})"
+        windows = F.expr(f"if({lo} <= {hi}, sequence({lo}, {hi}, {self.step}), array())")
+        return df.select("*", F.explode(windows).alias("_t")).withColumn("build_time", F.timestamp_seconds("_t")).drop("_t", "_bucket")
+
+    @cached_property
+    def trades(self) -> DataFrame:
+        """Swaps as trade rows, keyed by bucket (not yet spread)."""
+        return T._trade_row(self.swaps.withColumn("build_time", F.col("_bucket")), self.params).withColumnRenamed(
+            "build_time", "_bucket"
+        )
+
+    @cached_property
+    def direct(self) -> DataFrame:
+        legs = T.direct_trades(self.trades.withColumnRenamed("_bucket", "build_time"))
+        return legs.withColumnRenamed("build_time", "_bucket")
+
+    @cached_property
+    def direct_sums(self) -> DataFrame:
+        per_bucket = self.direct.groupBy("_bucket", "token").agg(exact_sum(F.col("amount_native")).alias("_s"))
+        return self.spread(per_bucket).groupBy(*KEY, "token").agg(exact_sum(F.col("_s")).alias("_s"))
+
+    @cached_property
+    def direct_volume(self) -> DataFrame:
+        return self.direct_sums.select(*KEY, "token", whole_units(F.col("_s"), self.params.native_decimals).alias("market_volume_native"))
+
+    @cached_property
+    def last_trades(self) -> DataFrame:
+        w = Window.partitionBy("_bucket", "token", "direction").orderBy(F.col("swap_time").desc())
+        candidates = self.direct.select(
+            "_bucket", "id", "token", "direction", "swap_time", "amount_token", "amount_native", F.rank().over(w).alias("_r")
+        ).where(F.col("_r") <= self.params.last_n).drop("_r")
+        return last_trades(self.spread(candidates), self.params)
+
+    @cached_property
+    def vwap(self) -> DataFrame:
+        return recent_vwap(self.last_trades)
+
+    @cached_property
+    def significant(self) -> DataFrame:
+        return significant_prices(self.vwap, self.direct_volume, self.params)
+
+    @cached_property
+    def indirect(self) -> DataFrame:
+        no_native = self.trades.where(~F.col("src_is_native") & ~F.col("dst_is_native"))
+        return T.indirect_trades(self.spread(no_native), self.significant)
+
+    @cached_property
+    def market_volume(self) -> DataFrame:
+        indirect = self.indirect.groupBy(*KEY, "token").agg(exact_sum(F.col("amount_native")).alias("_s"))
+        both = self.direct_sums.unionByName(indirect)
+        return both.groupBy(*KEY, "token").agg(
+            whole_units(exact_sum(F.col("_s")), self.params.native_decimals).alias("market_volume")
+        )
+
+    @cached_property
+    def ranked(self) -> DataFrame:
+        return volume_rank(self.market_volume)
+
+    @cached_property
+    def prices(self) -> DataFrame:
+        return token_prices(self.vwap, self.tokens, self.params)
+
+    @cached_property
+    def listed(self) -> DataFrame:
+        return listed_tokens(self.ranked, self.prices, self.params)
+
+    @cached_property
+    def active(self) -> DataFrame:
+        triples = (
+            self.trades.select(
+                "_bucket",
+                "swap_src_owner",
+                F.explode(F.array_distinct(F.array("swap_src_token", "swap_dst_token"))).alias("token"),
+            )
+            .where(F.col("swap_src_owner").isNotNull())
+            .distinct()
+        )
+        spread = self.spread(triples).join(self.listed.select(*KEY, "token"), KEY + ["token"], "left_semi")
+        counts = spread.groupBy(*KEY, "token").agg(F.count_distinct("swap_src_owner").cast("long").alias("active_traders_24"))
+        return self.listed.select(*KEY, "token").join(counts, KEY + ["token"], "left").select(
+            *KEY, "token", F.coalesce("active_traders_24", F.lit(0).cast("long")).alias("active_traders_24")
+        )
+
+    @cached_property
+    def top(self) -> DataFrame:
+        return self.listed.join(self.active, KEY + ["token"]).select(
+            "build_time",
+            F.col("token").alias("address"),
+            "symbol",
+            "price",
+            "market_volume",
+            "market_volume_rank",
+            "active_traders_24",
+        )

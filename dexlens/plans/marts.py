@@ -15,7 +15,7 @@ from dexlens.operators import pools as P
 from dexlens.operators import tokens as K
 from dexlens.operators import trades as T
 from dexlens.operators import tvl as V
-from dexlens.operators.leaderboard import TOP_COLUMNS, Leaderboard
+from dexlens.operators.leaderboard import TOP_COLUMNS, GridLeaderboard, Leaderboard
 from dexlens.plans.chain import Chain
 from dexlens.sources.raw import RawTables
 
@@ -54,8 +54,7 @@ def tvl_at(chain: Chain, board: DataFrame, as_of: int) -> DataFrame:
 # -- grids ------------------------------------------------------------------
 def top_tokens_grid(chain: Chain, first: int, last: int, step: int) -> DataFrame:
     """The leaderboard at every grid instant, in one plan keyed by build_time."""
-    trades = T.trades_grid(chain.swaps, first, last, step, chain.params)
-    return Leaderboard(trades, chain.tokens, chain.params).top.select(*TOP_COLUMNS)
+    return GridLeaderboard(chain.swaps, chain.tokens, first, last, step, chain.params).top.select(*TOP_COLUMNS)
 
 
 def reserves_grid(chain: Chain, first: int, last: int, step: int) -> DataFrame:
