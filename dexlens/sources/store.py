@@ -135,9 +135,14 @@ class TableStore:
         self._write(df, name, VERSION, version)
 
     def write_snapshot(self, df: DataFrame, name: str, build_time_col: str = "build_time") -> None:
-        """Replace the snapshots present in ``df`` (one partition per build time)."""
+        """Replace the snapshots present in ``df`` (one partition per build time).
+
+        Rows are clustered by snapshot first, so each snapshot is one file
+        rather than one small file per writing task.
+        """
         (
             df.withColumn(SNAPSHOT, F.unix_micros(F.col(build_time_col)))
+            .repartition(SNAPSHOT)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(SNAPSHOT)
