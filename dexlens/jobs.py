@@ -155,6 +155,12 @@ def pool_reserve_history(spark, folder):
     return P.pool_reserve_history(chain.pool_syncs, chain.pairs)
 
 
+def pool_price_history(spark, folder):
+    """Each registered pool's implied price (token1 per token0, whole units) at every sync."""
+    chain = _chain(spark, folder, materialize=True)
+    return P.pool_price_history(chain.pool_syncs, chain.pairs, chain.tokens)
+
+
 def pool_state_upsert(spark, folder, cut: int = START):
     """Pools registered from syncs before ``cut`` merged with the syncs from ``cut`` on."""
     chain = _chain(spark, folder)

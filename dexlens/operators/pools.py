@@ -149,3 +149,31 @@ def pool_reserve_history(pool_syncs: DataFrame, pairs: DataFrame) -> DataFrame:
         "reserve1",
         "lp_supply",
     )
+
+
+def pool_price_history(pool_syncs: DataFrame, pairs: DataFrame, tokens: DataFrame) -> DataFrame:
+    """Implied price of each registered pool at every sync: whole token1 per whole token0.
+
+    ``price = (reserve1 / 10^decimals1) / (reserve0 / 10^decimals0)``, as a double;
+    null when a reserve is zero or a token's decimals are unknown.  Pools whose
+    tokens have no metadata row are left out.
+    """
+    sides = pairs.select(F.col("id").alias("pool"), "token0", "token1")
+    d0 = tokens.select(F.col("id").alias("token0"), F.col("decimals").alias("decimals0"))
+    d1 = tokens.select(F.col("id").alias("token1"), F.col("decimals").alias("decimals1"))
+    whole0 = F.col("reserve0").cast("double") / F.pow(F.lit(10.0), F.col("decimals0"))
+    whole1 = F.col("reserve1").cast("double") / F.pow(F.lit(10.0), F.col("decimals1"))
+    return (
+        pool_syncs.join(sides, "pool")
+        .join(d0, "token0")
+        .join(d1, "token1")
+        .select(
+            "id",
+            "pool",
+            F.timestamp_seconds("created_at").alias("time"),
+            "created_lt",
+            "token0",
+            "token1",
+            F.try_divide(whole1, F.when(whole0 != 0, whole0)).alias("price"),
+        )
+    )

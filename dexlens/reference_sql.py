@@ -341,6 +341,11 @@ tvl AS (
 """
 
 QUERIES = {
+    "pool_price_history": (
+        "SELECT s.id, s.pool, to_timestamp(s.created_at) AS time, s.created_lt, p.token0, p.token1, "
+        "CASE WHEN s.reserve0 <> 0 THEN (s.reserve1::DOUBLE / pow(10, t1.decimals)) / (s.reserve0::DOUBLE / pow(10, t0.decimals)) END AS price "
+        "FROM pool_syncs s JOIN pairs p ON p.id = s.pool JOIN tokens t0 ON t0.id = p.token0 JOIN tokens t1 ON t1.id = p.token1"
+    ),
     "dex_reserves": "SELECT * FROM reserves",
     "native_tvl": "SELECT * FROM native_rows",
     "pool_token_tvl": "SELECT id, token, max(tvl_native) AS tvl_native FROM native_rows GROUP BY id, token",
