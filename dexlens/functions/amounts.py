@@ -36,9 +36,6 @@ def round_to_amount(x: Column) -> Column:
     return F.round(x).try_cast("decimal(38,0)")
 
 
-def as_double(c: Column) -> Column:
-    return c.cast("double")
-
 
 def amount_from_text_sql(text: str) -> str:
     """SQL text of ``amount_from_text`` over an expression."""

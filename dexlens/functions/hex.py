@@ -21,10 +21,6 @@ def hex_to_bigint(text: Column) -> Column:
     return F.when(digits != "", F.conv(digits, 16, 10).try_cast("bigint"))
 
 
-def hex_is_valid(text: Column) -> Column:
-    """True for null or valid text."""
-    return text.isNull() | hex_to_bigint(text).isNotNull()
-
 
 def hex_to_bigint_sql(text: str) -> str:
     """SQL text of ``hex_to_bigint`` over the column or expression ``text``."""

@@ -3,86 +3,12 @@
 ``from_json`` with a string field silently turns a JSON number into its text,
 so a field's JSON type cannot be checked that way.  These helpers parse a
 document once with ``try_parse_json`` and test the JSON type of each leaf with
-``schema_of_variant`` before extracting it.
+``schema_of_variant`` before extracting it.  Expressions are built as SQL
+text, so a wide projection is one call to the JVM rather than hundreds.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-
-def parse(text: Column) -> Column:
-    """VARIANT of a JSON text; SQL null when the text is null or malformed."""
-    return F.try_parse_json(text)
-
-
-def child(v: Column, path: str) -> Column:
-    """Sub-document at ``path`` (``$.a.b`` or ``$.a[0]``); SQL null when absent."""
-    return F.try_variant_get(v, path, "variant")
-
-
-def jtype(v: Column) -> Column:
-    """JSON type name of a VARIANT: STRING, BIGINT, DECIMAL(p,s), DOUBLE, BOOLEAN, VOID, OBJECT<...>, ARRAY<...>."""
-    return F.schema_of_variant(v)
-
-
-def is_object(v: Column) -> Column:
-    return F.coalesce(jtype(v).startswith("OBJECT<"), F.lit(False))
-
-
-def is_array(v: Column) -> Column:
-    return F.coalesce(jtype(v).startswith("ARRAY<"), F.lit(False))
-
-
-def is_string(v: Column) -> Column:
-    return F.coalesce(jtype(v) == "STRING", F.lit(False))
-
-
-def is_bigint(v: Column) -> Column:
-    return F.coalesce(jtype(v) == "BIGINT", F.lit(False))
-
-
-def is_boolean(v: Column) -> Column:
-    return F.coalesce(jtype(v) == "BOOLEAN", F.lit(False))
-
-
-def is_integral(v: Column) -> Column:
-    """A JSON number without a fraction: BIGINT, or DECIMAL(p,0) beyond the bigint range."""
-    t = jtype(v)
-    return F.coalesce((t == "BIGINT") | t.rlike(r"^DECIMAL\(\d+,0\)$"), F.lit(False))
-
-
-def is_null_or_absent(v: Column) -> Column:
-    """True when the key is missing or holds JSON null."""
-    return v.isNull() | F.coalesce(F.is_variant_null(v), F.lit(False))
-
-
-def as_string(v: Column) -> Column:
-    """The value when it is a JSON string, else null."""
-    return F.when(is_string(v), F.try_variant_get(v, "$", "string"))
-
-
-def as_bigint(v: Column) -> Column:
-    """The value when it is a JSON integer within the bigint range, else null."""
-    return F.when(is_bigint(v), F.try_variant_get(v, "$", "bigint"))
-
-
-def as_boolean(v: Column) -> Column:
-    return F.when(is_boolean(v), F.try_variant_get(v, "$", "boolean"))
-
-
-def as_text(v: Column) -> Column:
-    """Text of a JSON string or the digits of a JSON integer, else null."""
-    return F.when(is_string(v) | is_integral(v), F.try_variant_get(v, "$", "string"))
-
-
-def without_keys(v: Column, keys: list[str]) -> Column:
-    """JSON text of an object with ``keys`` removed; nested values and unknown keys are kept."""
-    dropped = F.array(*[F.lit(k) for k in keys])
-    as_map = F.try_variant_get(v, "$", "map<string,variant>")
-    return F.to_json(F.map_filter(as_map, lambda k, _: ~F.array_contains(dropped, k)))
-
 
 def parse_once(df, text: str, alias: str):
     """Adds the VARIANT of the JSON text column ``text``, parsed exactly once per row.

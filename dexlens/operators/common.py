@@ -25,16 +25,3 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str | Colu
             F.min_by(F.struct(*[F.col(c) for c in rest]), F.struct(*order)).alias("_row")
         )
     return picked.selectExpr(*[f"`{k}`" for k in keys], *[f"_row.`{c}` AS `{c}`" for c in rest])
-
-
-def null_last(c: Column) -> list[Column]:
-    """Ordering terms that put nulls after every value."""
-    return [c.isNull(), c]
-
-
-def epoch_to_timestamp(c: Column) -> Column:
-    return F.timestamp_seconds(c)
-
-
-def utc_day(epoch_seconds: Column) -> Column:
-    return F.to_date(F.timestamp_seconds(epoch_seconds))

@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from dexlens.config import MartParams
 from dexlens.functions.amounts import exact_sum, whole_units
 from dexlens.operators import trades as T
-from dexlens.operators.tokens import swap_tokens
 
 KEY = ["build_time"]
 TOP_COLUMNS = [
@@ -204,8 +203,6 @@ def trader_volume(native: DataFrame, params: MartParams = MartParams()) -> DataF
     )
 
 
-__all__ = ["Leaderboard", "swap_tokens"]
-
 
 class GridLeaderboard:
     """The leaderboard at every instant ``first, first+step, .., last`` in one plan.
@@ -240,7 +237,7 @@ class GridLeaderboard:
     @cached_property
     def trades(self) -> DataFrame:
         """Swaps as trade rows, keyed by bucket (not yet spread)."""
-        return T._trade_row(self.swaps.withColumn("build_time", F.col("_bucket")), self.params).withColumnRenamed(
+        return T.trade_rows(self.swaps.withColumn("build_time", F.col("_bucket")), self.params).withColumnRenamed(
             "build_time", "_bucket"
         )
 

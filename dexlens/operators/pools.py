@@ -53,12 +53,9 @@ def sync_pools(syncs: DataFrame, messages: DataFrame) -> DataFrame:
     )
 
 
-def sync_order(prefix: str = ""):
-    return F.struct(
-        F.col(f"{prefix}created_at").alias("created_at"),
-        F.col(f"{prefix}created_lt").alias("created_lt"),
-        F.col("id" if not prefix else f"{prefix}id").alias("id"),
-    )
+def sync_order():
+    """Ordering of a pool's syncs: (created_at, created_lt, id), nulls lowest."""
+    return F.struct("created_at", "created_lt", "id")
 
 
 def latest_sync(pool_syncs: DataFrame) -> DataFrame:

@@ -31,7 +31,8 @@ TRADE_COLUMNS = [
 LEG_COLUMNS = ["id", "platform", "swap_time", "swap_owner", "token", "amount_token", "amount_native", "direction"]
 
 
-def _trade_row(swaps: DataFrame, params: MartParams) -> DataFrame:
+def trade_rows(swaps: DataFrame, params: MartParams) -> DataFrame:
+    """Swaps (carrying ``build_time``) renamed for the leaderboard, with native-side flags."""
     native = F.lit(params.native)
     return swaps.select(
         "build_time",
@@ -53,7 +54,7 @@ def trades_window(swaps: DataFrame, as_of: int, params: MartParams = MartParams(
     """Swaps with ``as_of - lookback < created_at <= as_of``, renamed, with native flags."""
     inside = (F.col("created_at") > F.lit(as_of - params.lookback)) & (F.col("created_at") <= F.lit(as_of))
     windowed = swaps.where(inside).withColumn("build_time", F.timestamp_seconds(F.lit(as_of)))
-    return _trade_row(windowed, params)
+    return trade_rows(windowed, params)
 
 
 def trades_grid(swaps: DataFrame, first: int, last: int, step: int, params: MartParams = MartParams()) -> DataFrame:
@@ -68,7 +69,7 @@ def trades_grid(swaps: DataFrame, first: int, last: int, step: int, params: Mart
     spread = relevant.select(
         "*", F.explode(F.expr(f"if({t_lo} <= {t_hi}, sequence({t_lo}, {t_hi}, {step}), array())")).alias("_t")
     ).withColumn("build_time", F.timestamp_seconds("_t"))
-    return _trade_row(spread, params)
+    return trade_rows(spread, params)
 
 
 def direct_trades(trades: DataFrame) -> DataFrame:

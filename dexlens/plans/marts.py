@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dexlens.config import MartParams
-from dexlens.operators import pools as P
 from dexlens.operators import tokens as K
 from dexlens.operators import trades as T
 from dexlens.operators import tvl as V
@@ -76,5 +75,3 @@ def tvl_grid(chain: Chain, board: DataFrame, first: int, last: int, step: int) -
     prices = V.latest_prices_grid(board, first, last, step)
     return V.tvl_current(reserves_grid(chain, first, last, step), prices, chain.params)
 
-
-__all__ = ["P"]

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from dexlens import schemas
 from dexlens.operators import pools as P
-from dexlens.plans import indexer
 from dexlens.plans.chain import Chain
 from dexlens.session import fresh_folder
 from dexlens.sources.raw import RawTables, read_raw
@@ -70,5 +69,3 @@ def stream_pool_state(spark, folder, source: str | None = None, root: str | None
     pool_state_stream(spark, source, folder, store, f"{root}/checkpoints/pools", max_files)
     return store.latest_version("dex_pair", schemas.DEX_PAIR)
 
-
-__all__ = ["stream_pool_state", "indexer"]

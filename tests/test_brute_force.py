@@ -7,7 +7,6 @@ from compare import diff
 from dexlens import jobs
 from dexlens.plans import refresh
 from dexlens.plans.chain import Chain
-from dexlens.plans import marts as M
 from dexlens.session import fresh_folder
 from dexlens.sources.raw import RawTables
 from dexlens.sources.store import TableStore
