@@ -1,10 +1,9 @@
 """Windowed swaps and their native-valued legs.
 
 Every row carries ``build_time``: the snapshot the swap is counted in.  A
-single refresh has one build time; a backfill assigns each swap to every
-build time whose 24-hour window contains it (a sliding window of
-``lookback / step`` snapshots per swap), so all snapshots are computed by one
-plan with ``build_time`` leading every grouping and partitioning key.
+single refresh has one build time; the backfill (``GridLeaderboard``) spreads
+per-step aggregates over many, so all snapshots are computed by one plan with
+``build_time`` leading every grouping and partitioning key.
 """
 
 from __future__ import annotations
@@ -57,21 +56,6 @@ def trades_window(swaps: DataFrame, as_of: int, params: MartParams = MartParams(
     return trade_rows(windowed, params)
 
 
-def trades_grid(swaps: DataFrame, first: int, last: int, step: int, params: MartParams = MartParams()) -> DataFrame:
-    """Each swap once per build time ``t`` of the grid ``first, first+step, .., last`` with
-    ``t - lookback < created_at <= t``."""
-    lb = params.lookback
-    lo = f"greatest(created_at, {first})"
-    hi = f"least(created_at + {lb - 1}, {last})"
-    t_lo = f"{first} + (({lo} - {first} + {step - 1}) div {step}) * {step}"
-    t_hi = f"{first} + (({hi} - {first}) div {step}) * {step}"
-    relevant = swaps.where((F.col("created_at") > F.lit(first - lb)) & (F.col("created_at") <= F.lit(last)))
-    spread = relevant.select(
-        "*", F.explode(F.expr(f"if({t_lo} <= {t_hi}, sequence({t_lo}, {t_hi}, {step}), array())")).alias("_t")
-    ).withColumn("build_time", F.timestamp_seconds("_t"))
-    return trade_rows(spread, params)
-
-
 def direct_trades(trades: DataFrame) -> DataFrame:
     """Legs against the native coin: a sell of src when dst is native, a buy of dst when src is native."""
     sell = F.when(
