@@ -174,3 +174,17 @@ def test_older_sync_arriving_last_keeps_pointer(spark, tmp_path):
     folder = g.write(str(tmp_path))
     assert jobs.register_pools(spark, folder).first()["sync_id"] == "new"
     assert jobs.track_pool_state(spark, folder).first()["sync_id"] == "new"
+
+
+def test_pool_price_history_handles_zero_reserves(spark, tmp_path):
+    g = Inputs()
+    g.token(N, "NAT", 9)
+    g.token("0:t6", "T6", 6)
+    g.pool("0:p", N, "0:t6")
+    g.message("swap", T0, exchange_body("u", N, 10**9, "0:t6", 2 * 10**6))  # makes both tokens known
+    g.message("y1", T0 + 1, sync_body([4 * 10**9, 10 * 10**6]), src="0:p")
+    g.message("y2", T0 + 2, sync_body([0, 10 * 10**6]), src="0:p")
+    folder = g.write(str(tmp_path))
+    prices = {r["id"]: r["price"] for r in jobs.pool_price_history(spark, folder).collect()}
+    assert prices["y1"] == pytest.approx(2.5)  # 10 whole T6 per 4 whole native
+    assert prices["y2"] is None
