@@ -11,6 +11,7 @@ from dexlens.llm.decontaminate import find_contamination
 from dexlens.llm.kneser_ney import fit_bigrams, score_texts
 from dexlens.llm.language_id import fit_profiles, identify_language
 from dexlens.llm.max_score import top_inner_products, whole_numbers
+from dexlens.llm.repeats import build_repeat_table, mark_repeats
 from dexlens.llm.simhash import near_duplicates
 from dexlens.llm.token_counts import count_tokens
 from dexlens.llm.word_bpe import build_word_table, decode_texts, encode_texts
@@ -36,6 +37,18 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", (_fold(4) == 2).alias("held_out"), "lang_pred", "score")
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document is covered by 200-byte strings that occur elsewhere too, and a digest
+    of what is left."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    marked = mark_repeats(docs, build_repeat_table(docs, size=200))
+    return marked.select(
+        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        F.aggregate("repeats", F.lit(0).cast("long"), lambda n, span: n + span.length).alias("n_removed"),
+        F.size("repeats").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def document_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How ordinary every document reads to a bigram model that nine tenths of them train."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")

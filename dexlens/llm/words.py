@@ -39,8 +39,12 @@ def mix(h: np.ndarray) -> np.ndarray:
 
 
 _BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0xD1B54A32D192ED03))
-_powers: dict[str, np.ndarray] = {}
+def byte_values(data: np.ndarray) -> np.ndarray:
+    """The random 64-bit number that stands for each byte in a hash."""
+    return _BYTE_VALUES[data]
+
 
+_powers: dict[str, np.ndarray] = {}
 
 def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """The first ``n`` powers of the multiplier and of its inverse, modulo 2**64."""
@@ -69,7 +73,7 @@ def hash_ranges(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndar
         lo, hi = start[a], end[a:b].max()
         up, down = powers(int(hi - lo) + 1)
         sums = np.zeros(hi - lo + 1, dtype=np.uint64)
-        np.cumsum(_BYTE_VALUES[data[lo:hi]] * up[: hi - lo], out=sums[1:])
+        np.cumsum(byte_values(data[lo:hi]) * up[: hi - lo], out=sums[1:])
         out[a:b] = (sums[end[a:b] - lo] - sums[start[a:b] - lo]) * down[start[a:b] - lo]
     return mix(out + (end - start).astype(np.uint64))
 
