@@ -11,6 +11,7 @@ from dexlens.llm.decontaminate import find_contamination
 from dexlens.llm.kneser_ney import fit_bigrams, score_texts
 from dexlens.llm.language_id import fit_profiles, identify_language
 from dexlens.llm.max_score import top_inner_products, whole_numbers
+from dexlens.llm.page_text import deduce_templates, extract_text
 from dexlens.llm.repeats import build_repeat_table, mark_repeats
 from dexlens.llm.simhash import near_duplicates
 from dexlens.llm.token_counts import count_tokens
@@ -91,3 +92,10 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page, without its host's template."""
+    pages = _table(spark, folder, "pages").select("page_id", "url", "html")
+    texts = extract_text(pages, deduce_templates(pages))
+    return texts.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
