@@ -32,7 +32,7 @@ from dexlens.llm.words import all_of, byte_values, hash_ranges, mix, powers, sla
 
 _CHUNK = 1 << 20
 _CLASSES = 500_000
-_PART = 4096
+_PLACE = 21
 _INDEX_BYTES = 1_500_000
 _LONGEST = 192
 _TOP = np.uint64(0xFFFF << 48)
@@ -112,22 +112,26 @@ def match_lengths(strings: list[bytes]) -> np.ndarray:
     text[ends] = 0
     n = len(text)
     left = np.repeat(ends, length + 1) - np.arange(n)
-    # Seven symbols of nine bits make a suffix's first sort key; each further sort doubles its depth.
+    # A sort key holds two ranks of 21 bits and the suffix itself, so plain sorting gives the order.
+    # Four symbols of nine bits make the first ranks; each further sort doubles their depth.
+    place = np.arange(n)
     padded = np.concatenate([text, np.zeros(7, dtype=np.int64)])
-    key = np.zeros(n, dtype=np.int64)
-    for i in range(7):
+    key, depth = np.zeros(n, dtype=np.int64), 4
+    for i in range(4):
         key = key << 9 | padded[i : i + n]
-    head, depth = np.append(key, 0), 7
     while True:
-        suffixes = np.argsort(key, kind="stable")
-        ordered = key[suffixes]
+        key = np.sort(key << _PLACE | place)
+        suffixes, key = key & ((1 << _PLACE) - 1), key >> _PLACE
         rank = np.empty(n, dtype=np.int64)
-        rank[suffixes] = np.cumsum(np.concatenate([[0], ordered[1:] != ordered[:-1]]))
+        rank[suffixes] = np.cumsum(np.concatenate([[0], key[1:] != key[:-1]]))
         if depth > length.max(initial=0) or rank[suffixes[-1]] == n - 1:
             break
         after = np.zeros(n, dtype=np.int64)
         after[: max(n - depth, 0)] = rank[depth:] + 1
-        key, depth = rank << 32 | after, 2 * depth
+        key, depth = rank << _PLACE | after, 2 * depth
+    head = np.zeros(n + 1, dtype=np.int64)
+    for i in range(7):
+        head[:n] = head[:n] << 9 | padded[i : i + n]
     # Rows whose neighbours have the same preceding symbol lie inside a run; the rest are run ends.
     before = text[suffixes - 1]
     change = np.concatenate([[True], before[1:] != before[:-1], [True]])
@@ -153,6 +157,11 @@ def match_lengths(strings: list[bytes]) -> np.ndarray:
     return samples[at] - (np.arange(n) - at)
 
 
+def _per_part(size: int) -> int:
+    """How many strings around one k-gram make a part; two parts fit into one index."""
+    return max(_INDEX_BYTES // (2 * (size + _LONGEST)), 1)
+
+
 class RepeatTable:
     """What is known of every stretch that is not unique: ``kinds`` by counting, ``masks`` by the index."""
 
@@ -183,13 +192,14 @@ class RepeatTable:
 def build_repeat_table(df: DataFrame, text: str = "text", size: int = 200) -> RepeatTable:
     """Finds the repeated ``size``-byte strings of all texts of ``df`` (null: empty).
 
-    A k-gram with more than ``_PART`` different strings around it is dealt into parts that are indexed
+    A k-gram with more than ``_per_part`` different strings around it is dealt into parts that are indexed
     two by two, so an index never outgrows a task and no match is lost.
     """
     spark = df.sparkSession
     shards = min(int(spark.conf.get("spark.sql.shuffle.partitions")), 1 << 16)
     folder = mounted_folder(spark, "repeats")
     table = RepeatTable(folder, shards, size)
+    per_part = _per_part(size)
     texts = df.select(F.col(text).alias("text"))
 
     def packed(shard: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
@@ -248,7 +258,7 @@ def build_repeat_table(df: DataFrame, text: str = "text", size: int = 200) -> Re
             kind, classes = table.kinds.get(keys)
             new = np.flatnonzero((kind >= PARTIAL) & ~np.isin(keys, seen, assume_unique=True))
             seen = np.union1d(seen, keys[new]) if len(seen) < _CLASSES else keys[new]
-            parts = np.ceil(classes[new] / _PART).astype(np.int64)
+            parts = np.ceil(classes[new] / per_part).astype(np.int64)
             part = (keys[new] & np.uint64(0xFFFFFFFF)).astype(np.int64) % np.maximum(parts, 1)
             copy = np.repeat(np.arange(len(new)), parts)
             other = np.arange(len(copy)) - np.repeat(np.cumsum(parts) - parts, parts)

@@ -47,7 +47,7 @@ def test_marks_what_counting_windows_marks(spark):
 
 
 def test_a_crowded_gram_is_indexed_in_parts(spark, monkeypatch):
-    monkeypatch.setattr(repeats, "_PART", 4)
+    monkeypatch.setattr(repeats, "_per_part", lambda size: 4)
     rng = random.Random(9)
     passage = "".join(rng.choices("abcdefgh ", k=70))
     text = lambda: "".join(rng.choices("abcdefgh ", k=50))
