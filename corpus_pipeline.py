@@ -17,7 +17,7 @@ from dexlens.llm.language_id import UNDETERMINED, fit_profiles, identify_languag
 from dexlens.llm.repeats import build_repeat_table, mark_repeats
 from dexlens.llm.simhash import near_duplicates
 from dexlens.llm.storage import stored
-from dexlens.llm.word_bpe import build_word_table, decode_texts, encode_texts
+from dexlens.llm.word_bpe import build_word_table, encode_texts
 
 
 def _kept(docs: DataFrame, ids: DataFrame) -> DataFrame:
@@ -59,7 +59,7 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -
 def encode_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of every document, with the text that decodes from them."""
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return decode_texts(encode_texts(docs, build_word_table(docs, vocabulary)), vocabulary)
+    return encode_texts(docs, build_word_table(docs, vocabulary), decode_with=vocabulary)
 
 
 STAGES = [

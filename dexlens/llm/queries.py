@@ -15,7 +15,7 @@ from dexlens.llm.page_text import deduce_templates, extract_text
 from dexlens.llm.repeats import build_repeat_table, mark_repeats
 from dexlens.llm.simhash import near_duplicates
 from dexlens.llm.token_counts import count_tokens
-from dexlens.llm.word_bpe import build_word_table, decode_texts, encode_texts
+from dexlens.llm.word_bpe import build_word_table, encode_texts
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -63,7 +63,7 @@ def document_token_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them, to compare runs by."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     vocabulary = _vocabulary("word_bpe_49k.json")
-    decoded = decode_texts(encode_texts(docs, build_word_table(docs, vocabulary)), vocabulary)
+    decoded = encode_texts(docs, build_word_table(docs, vocabulary), decode_with=vocabulary)
     digests = F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     return decoded.select("doc_id", "n_tokens", *digests)
 

@@ -11,6 +11,7 @@ word of the corpus twice.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -29,6 +30,8 @@ _REMEMBERED = 1 << 20
 
 @lru_cache(maxsize=2)
 def _tokenizer(path: str):
+    # Tasks already use every core; the library's own threads would only add memory.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     import tokenizers
 
     tokenizer = tokenizers.Tokenizer.from_file(path)
@@ -78,8 +81,8 @@ def build_word_table(df: DataFrame, tokenizer: str, text: str = "text") -> HashA
         if len(order) > 1 and (np.diff(hashes[order]) == 0).any():
             raise ValueError("two words of the corpus share a 64-bit hash")
         ids: list[np.ndarray] = []
-        for a in range(0, len(order), 10_000):
-            batch = words.take(pa.array(order[a : a + 10_000])).to_pylist()
+        for a in range(0, len(order), 1000):
+            batch = words.take(pa.array(order[a : a + 1000])).to_pylist()
             encoded = _tokenizer(tokenizer).encode_batch(batch, add_special_tokens=False)
             ids += [np.array(e.ids, dtype=np.uint32) for e in encoded]
         write_array(folder, "ids", shard, np.concatenate(ids))
@@ -108,10 +111,13 @@ def lookup_ids(table: HashArrays, hashes: np.ndarray) -> tuple[np.ndarray, np.nd
     return flat[all_of(first[place], length[place])], length[place]
 
 
-def encode_texts(df: DataFrame, table: HashArrays, key: str = "doc_id", text: str = "text") -> DataFrame:
+def encode_texts(
+    df: DataFrame, table: HashArrays, key: str = "doc_id", text: str = "text", decode_with: str | None = None
+) -> DataFrame:
     """Per row: ``key``, ``n_tokens`` and ``ids``, the token ids as little-endian unsigned 32-bit integers.
 
-    A null text is empty and has no ids.  No begin, end or padding ids are added.
+    A null text is empty and has no ids.  No begin, end or padding ids are added.  With the tokenizer's
+    path in ``decode_with``, a last column ``decoded`` holds the text that the ids stand for.
     """
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,13 +127,14 @@ def encode_texts(df: DataFrame, table: HashArrays, key: str = "doc_id", text: st
             ends = np.concatenate([[0], np.cumsum(length)])[words.bounds]
             raw = ids.astype("<u4").tobytes()
             packed = [raw[4 * a : 4 * b] for a, b in zip(ends[:-1].tolist(), ends[1:].tolist())]
-            yield pa.RecordBatch.from_arrays(
-                [slab.column("key"), pa.array(np.diff(ends)), pa.array(packed, pa.binary())],
-                names=[key, "n_tokens", "ids"],
-            )
+            columns = {key: slab.column("key"), "n_tokens": pa.array(np.diff(ends)), "ids": pa.array(packed, pa.binary())}
+            if decode_with:
+                columns["decoded"] = pa.array(decode_ids(columns["ids"], decode_with), pa.string())
+            yield pa.RecordBatch.from_pydict(columns)
 
     rows = df.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    return rows.mapInArrow(encode, f"`{key}` {rows.schema['key'].dataType.simpleString()}, n_tokens long, ids binary")
+    schema = f"`{key}` {rows.schema['key'].dataType.simpleString()}, n_tokens long, ids binary"
+    return rows.mapInArrow(encode, schema + ", decoded string" * bool(decode_with))
 
 
 def decode_ids(ids: pa.Array, tokenizer: str) -> list[str]:

@@ -76,7 +76,9 @@ def test_word_table_encodes_and_decodes_like_the_tokenizer(frame, documents, emp
 
     path = vocabulary("word_bpe_49k.json")
     tokenizer = tokenizers.Tokenizer.from_file(path)
-    found = by_id(decode_texts(encode_texts(frame, build_word_table(frame, path)), path))
+    table = build_word_table(frame, path)
+    found = by_id(decode_texts(encode_texts(frame, table), path))
+    assert by_id(encode_texts(frame, table, decode_with=path)) == found
     for i, text, _ in documents:
         ids = tokenizer.encode(text or "", add_special_tokens=False).ids
         assert found[i] == (len(ids), np.array(ids, dtype="<u4").tobytes(), tokenizer.decode(ids, skip_special_tokens=False)), i
