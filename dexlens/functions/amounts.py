@@ -12,7 +12,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-AMOUNT_DIGITS = r"^[0-9]{1,38}$"
+# \z, unlike $, does not match before a final newline.
+AMOUNT_DIGITS = r"^[0-9]{1,38}\z"
 
 
 def amount_from_text(text: Column) -> Column:
@@ -25,6 +26,33 @@ def exact_sum(c: Column) -> Column:
     return F.try_sum(c)
 
 
+def amount_parts(amount: str, decimals: int = 9) -> list[Column]:
+    """Sums of an amount's whole units and of its remainders, as ``_whole`` and ``_rest``.
+
+    Each part has far fewer than 38 digits, so sums of amounts of any size stay exact; the parts may be
+    summed again with ``sum_parts``.
+    """
+    scale = 10**decimals
+    return [
+        F.expr(f"sum(cast(({amount} - {amount} % {scale}) / {scale} AS decimal({38 - decimals},0)))").alias("_whole"),
+        F.expr(f"sum(cast({amount} % {scale} AS decimal({decimals},0)))").alias("_rest"),
+    ]
+
+
+def sum_parts() -> list[Column]:
+    return [F.sum("_whole").alias("_whole"), F.sum("_rest").alias("_rest")]
+
+
+def units_of_parts(decimals: int = 9) -> Column:
+    """The parts' total in whole units, rounded once half away from zero."""
+    return (F.col("_whole") + F.round(F.col("_rest") / F.lit(10**decimals))).cast("decimal(38,0)")
+
+
+def double_sum(c: Column) -> Column:
+    """The sum as a double: of the exact sum, or of the terms where that exceeds 38 digits."""
+    return F.coalesce(F.try_sum(c).cast("double"), F.sum(c.cast("double")))
+
+
 def whole_units(raw_total: Column, decimals: int = 9) -> Column:
     """Raw total in whole units, rounded once half away from zero."""
     scale = 10**decimals
@@ -39,4 +67,4 @@ def round_to_amount(x: Column) -> Column:
 
 def amount_from_text_sql(text: str) -> str:
     """SQL text of ``amount_from_text`` over an expression."""
-    return f"CASE WHEN ({text}) RLIKE '^[0-9]{{1,38}}$' THEN try_cast(({text}) AS decimal(38,0)) END"
+    return f"CASE WHEN ({text}) RLIKE '^[0-9]{{1,38}}\\\\z' THEN try_cast(({text}) AS decimal(38,0)) END"

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-HEX_DIGITS = r"^(?:0[xX])?0*([0-9a-fA-F]{1,16})$"
+HEX_DIGITS = r"^(?:0[xX])?0*([0-9a-fA-F]{1,16})\z"
 
 
 def hex_to_bigint(text: Column) -> Column:
@@ -28,5 +28,5 @@ def hex_to_bigint_sql(text: str) -> str:
     return f"CASE WHEN {digits} != '' THEN try_cast(conv({digits}, 16, 10) AS bigint) END"
 
 
-# The same pattern as a SQL string literal body (backslash-free).
-HEX_DIGITS_SQL = HEX_DIGITS
+# The same pattern as the body of a SQL string literal.
+HEX_DIGITS_SQL = HEX_DIGITS.replace("\\", "\\\\")

@@ -17,20 +17,29 @@ def parse_once(df, text: str, alias: str):
     plain projections into later filters (once per reference, and below
     exchanges), which would re-parse every document many times; it does not
     inline a generator's output, so the parse stays where it is written.
+    Of a repeated key the last value counts, as for most JSON readers.
     """
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return df.selectExpr("*", f"explode(array(try_parse_json({text}))) AS {alias}")
 
 
-def with_leaves(df, source: str, paths: dict[str, str]):
+def with_leaves(df, source: str, paths: dict[str, str], text: str | None = None):
     """Adds, per name, the sub-document ``_j_<name>`` and its JSON type ``_t_<name>``.
 
     Plain projections: Spark keeps them as separate steps because later
     expressions reference each one several times, so every lookup and
     ``schema_of_variant`` runs once per row.  Filters on values derived from
-    them must sit above a ``barrier``.
+    them must sit above a ``barrier``.  With the JSON text column ``text``, a
+    number's digits as written are added as ``_x_<name>``: the parsed value
+    would show 1.0 as 1.
     """
     docs = df.selectExpr("*", *[f"try_variant_get({source}, '{p}', 'variant') AS _j_{n}" for n, p in paths.items()])
-    return docs.selectExpr("*", *[f"schema_of_variant(_j_{n}) AS _t_{n}" for n in paths])
+    typed = docs.selectExpr("*", *[f"schema_of_variant(_j_{n}) AS _t_{n}" for n in paths])
+    if not text:
+        return typed
+    number = "_t_{0} = 'BIGINT' OR startswith(_t_{0}, 'DECIMAL')"
+    written = [f"CASE WHEN {number.format(n)} THEN get_json_object({text}, '{p}') END AS _x_{n}" for n, p in paths.items()]
+    return typed.selectExpr("*", *written)
 
 
 def barrier(df):
@@ -73,9 +82,11 @@ def boolean_of(name: str) -> str:
 
 
 def integral_text_of(name: str) -> str:
-    """Text of a JSON string, or digits of a JSON integer; else null."""
-    ok = f"coalesce(_t_{name} IN ('STRING', 'BIGINT') OR _t_{name} RLIKE '^DECIMAL[(][0-9]+,0[)]$', false)"
-    return f"CASE WHEN {ok} THEN try_variant_get(_j_{name}, '$', 'string') END"
+    """Text of a JSON string, or of a number written as an integer; else null (leaves need their text)."""
+    return (
+        f"CASE WHEN {is_(name, 'STRING')} THEN try_variant_get(_j_{name}, '$', 'string') "
+        f"WHEN _x_{name} RLIKE '^-?[0-9]+$' THEN _x_{name} END"
+    )
 
 
 def array_size_of(name: str) -> str:

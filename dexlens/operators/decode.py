@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from dexlens.functions import json as J
 from dexlens.functions.amounts import amount_from_text_sql
+from dexlens.functions.times import chain_time
 from dexlens.operators.common import first_per_key
 
 OUTCOMES = ["pending", "no_content", "bad_body", "no_parsed_type", "unsupported_type", "bad_headers", "event"]
@@ -100,7 +101,7 @@ SYNC_LEAVES = {
 
 
 def _exchange_checked(events: DataFrame) -> DataFrame:
-    typed = J.with_leaves(events.where("name = 'Exchange'"), "_body", EXCHANGE_LEAVES)
+    typed = J.with_leaves(events.where("name = 'Exchange'"), "_body", EXCHANGE_LEAVES, "body")
     swaps = typed.selectExpr(
         "id",
         "created_at",
@@ -153,7 +154,7 @@ def exchange_rejects(events: DataFrame) -> DataFrame:
 
 
 def _sync_checked(events: DataFrame) -> DataFrame:
-    typed = J.with_leaves(events.where("name = 'Sync'"), "_body", SYNC_LEAVES)
+    typed = J.with_leaves(events.where("name = 'Sync'"), "_body", SYNC_LEAVES, "body")
     syncs = typed.selectExpr(
         "id",
         "created_at",
@@ -196,5 +197,5 @@ def events_table(events: DataFrame) -> DataFrame:
 
 def decode_outcome_summary(classified: DataFrame) -> DataFrame:
     """Requests per UTC chain day and outcome."""
-    day = F.to_date(F.timestamp_seconds(F.col("created_at")))
+    day = F.to_date(chain_time())
     return classified.groupBy(day.alias("day"), "outcome").agg(F.count(F.lit(1)).cast("long").alias("requests"))

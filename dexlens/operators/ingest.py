@@ -175,10 +175,9 @@ def ingest_lag(normalized: DataFrame) -> DataFrame:
 
 def lag_seconds(arrived_at: str = "arrived_at", created_at: str = "created_at"):
     """``arrived_at`` minus ``created_at`` in whole seconds, truncated toward zero
-    (``div`` is integral division); null when created_at is null or absurd."""
-    return F.expr(
-        f"try_subtract(unix_micros({arrived_at}), try_multiply({created_at}, 1000000)) div 1000000"
-    )
+    and null only when created_at is; decimals hold the microseconds of any bigint."""
+    micros = f"(cast(unix_micros({arrived_at}) AS decimal(38,0)) - cast({created_at} AS decimal(20,0)) * 1000000)"
+    return F.expr(f"try_cast(({micros} - {micros} % 1000000) / 1000000 AS bigint)")
 
 
 def lag_summary(lags: DataFrame) -> list:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dexlens.config import MartParams
-from dexlens.functions.amounts import exact_sum, whole_units
+from dexlens.functions.amounts import amount_parts, double_sum, sum_parts, units_of_parts
 from dexlens.operators import trades as T
 
 KEY = ["build_time"]
@@ -35,9 +35,8 @@ TOP_COLUMNS = [
 
 
 def direct_volume(direct: DataFrame, params: MartParams = MartParams()) -> DataFrame:
-    return direct.groupBy(*KEY, "token").agg(
-        whole_units(exact_sum(F.col("amount_native")), params.native_decimals).alias("market_volume_native")
-    )
+    sums = direct.groupBy(*KEY, "token").agg(*amount_parts("amount_native", params.native_decimals))
+    return sums.select(*KEY, "token", units_of_parts(params.native_decimals).alias("market_volume_native"))
 
 
 def last_trades(direct: DataFrame, params: MartParams = MartParams()) -> DataFrame:
@@ -56,11 +55,9 @@ def last_trades(direct: DataFrame, params: MartParams = MartParams()) -> DataFra
 def recent_vwap(last: DataFrame) -> DataFrame:
     """sum(native) / sum(token) over the last trades, exact sums divided as doubles."""
     sums = last.groupBy(*KEY, "token").agg(
-        exact_sum(F.col("amount_native")).alias("_n"), exact_sum(F.col("amount_token")).alias("_t")
-    )
-    return sums.where(F.col("_t") > 0).select(
-        *KEY, "token", (F.col("_n").cast("double") / F.col("_t").cast("double")).alias("price_raw")
+        double_sum(F.col("amount_native")).alias("_n"), double_sum(F.col("amount_token")).alias("_t")
     )
+    return sums.where(F.col("_t") > 0).select(*KEY, "token", (F.col("_n") / F.col("_t")).alias("price_raw"))
 
 
 def significant_prices(vwap: DataFrame, dvolume: DataFrame, params: MartParams = MartParams()) -> DataFrame:
@@ -69,9 +66,8 @@ def significant_prices(vwap: DataFrame, dvolume: DataFrame, params: MartParams =
 
 
 def market_volume(native: DataFrame, params: MartParams = MartParams()) -> DataFrame:
-    return native.groupBy(*KEY, "token").agg(
-        whole_units(exact_sum(F.col("amount_native")), params.native_decimals).alias("market_volume")
-    )
+    sums = native.groupBy(*KEY, "token").agg(*amount_parts("amount_native", params.native_decimals))
+    return sums.select(*KEY, "token", units_of_parts(params.native_decimals).alias("market_volume"))
 
 
 def volume_rank(volume: DataFrame) -> DataFrame:
@@ -198,8 +194,9 @@ def trader_volume(native: DataFrame, params: MartParams = MartParams()) -> DataF
         .groupBy(*KEY, "swap_owner")
         .agg(
             F.count(F.lit(1)).cast("long").alias("legs"),
-            whole_units(exact_sum(F.col("amount_native")), params.native_decimals).alias("market_volume"),
+            *amount_parts("amount_native", params.native_decimals),
         )
+        .select(*KEY, "swap_owner", "legs", units_of_parts(params.native_decimals).alias("market_volume"))
     )
 
 
@@ -248,12 +245,12 @@ class GridLeaderboard:
 
     @cached_property
     def direct_sums(self) -> DataFrame:
-        per_bucket = self.direct.groupBy("_bucket", "token").agg(exact_sum(F.col("amount_native")).alias("_s"))
-        return self.spread(per_bucket).groupBy(*KEY, "token").agg(exact_sum(F.col("_s")).alias("_s"))
+        per_bucket = self.direct.groupBy("_bucket", "token").agg(*amount_parts("amount_native", self.params.native_decimals))
+        return self.spread(per_bucket).groupBy(*KEY, "token").agg(*sum_parts())
 
     @cached_property
     def direct_volume(self) -> DataFrame:
-        return self.direct_sums.select(*KEY, "token", whole_units(F.col("_s"), self.params.native_decimals).alias("market_volume_native"))
+        return self.direct_sums.select(*KEY, "token", units_of_parts(self.params.native_decimals).alias("market_volume_native"))
 
     @cached_property
     def last_trades(self) -> DataFrame:
@@ -278,11 +275,10 @@ class GridLeaderboard:
 
     @cached_property
     def market_volume(self) -> DataFrame:
-        indirect = self.indirect.groupBy(*KEY, "token").agg(exact_sum(F.col("amount_native")).alias("_s"))
+        indirect = self.indirect.groupBy(*KEY, "token").agg(*amount_parts("amount_native", self.params.native_decimals))
         both = self.direct_sums.unionByName(indirect)
-        return both.groupBy(*KEY, "token").agg(
-            whole_units(exact_sum(F.col("_s")), self.params.native_decimals).alias("market_volume")
-        )
+        total = both.groupBy(*KEY, "token").agg(*sum_parts())
+        return total.select(*KEY, "token", units_of_parts(self.params.native_decimals).alias("market_volume"))
 
     @cached_property
     def ranked(self) -> DataFrame:

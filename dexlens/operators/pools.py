@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dexlens.functions import json as J
+from dexlens.functions.times import chain_time
 from dexlens.operators.common import first_per_key
 
 PAIR_COLUMNS = ["id", "token0", "token1", "lp", "sync_id", "sync_created_at", "sync_created_lt", "inserted_at"]
@@ -138,7 +139,7 @@ def pool_reserve_history(pool_syncs: DataFrame, pairs: DataFrame) -> DataFrame:
     return pool_syncs.join(tokens, "pool").select(
         "id",
         "pool",
-        F.timestamp_seconds("created_at").alias("time"),
+        chain_time().alias("time"),
         "created_lt",
         "token0",
         "token1",
@@ -167,7 +168,7 @@ def pool_price_history(pool_syncs: DataFrame, pairs: DataFrame, tokens: DataFram
         .select(
             "id",
             "pool",
-            F.timestamp_seconds("created_at").alias("time"),
+            chain_time().alias("time"),
             "created_lt",
             "token0",
             "token1",

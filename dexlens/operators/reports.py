@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dexlens.config import MartParams
-from dexlens.functions.amounts import exact_sum, whole_units
+from dexlens.functions.amounts import amount_parts, exact_sum, units_of_parts
+from dexlens.functions.times import chain_time
 
 
 def dex_swaps(swaps: DataFrame, tokens: DataFrame) -> DataFrame:
@@ -15,7 +16,7 @@ def dex_swaps(swaps: DataFrame, tokens: DataFrame) -> DataFrame:
     dst = tokens.select(F.col("id").alias("dst_token"), F.col("symbol").alias("dst_token_symbol"), F.col("decimals").alias("dst_decimals"))
     return swaps.join(src, "src_token").join(dst, "dst_token").select(
         "id",
-        F.timestamp_seconds("created_at").alias("time"),
+        chain_time().alias("time"),
         "sender",
         "src_token",
         "src_token_symbol",
@@ -36,14 +37,14 @@ def pool_swap_activity(swaps_with_pool: DataFrame, params: MartParams = MartPara
     )
     return (
         swaps_with_pool.where(F.col("created_at").isNotNull())
-        .groupBy("pool", F.to_date(F.timestamp_seconds("created_at")).alias("day"))
+        .withColumn("_native", F.coalesce(native_amount, F.lit(0).cast("decimal(38,0)")))
+        .groupBy("pool", F.to_date(chain_time()).alias("day"))
         .agg(
             F.count(F.lit(1)).cast("long").alias("swaps"),
             F.count_distinct("sender").cast("long").alias("traders"),
-            whole_units(F.coalesce(exact_sum(native_amount), F.lit(0).cast("decimal(38,0)")), params.native_decimals).alias(
-                "native_volume"
-            ),
+            *amount_parts("_native", params.native_decimals),
         )
+        .select("pool", "day", "swaps", "traders", units_of_parts(params.native_decimals).alias("native_volume"))
     )
 
 
@@ -59,14 +60,15 @@ def token_daily_volume(swaps: DataFrame, params: MartParams = MartParams()) -> D
         F.struct(F.col("dst_token").alias("token"), F.col("src_amount").alias("native_amount"), F.lit("buy").alias("direction")),
     )
     legs = swaps.where(F.col("created_at").isNotNull()).select(
-        F.to_date(F.timestamp_seconds("created_at")).alias("day"),
+        F.to_date(chain_time()).alias("day"),
         F.explode(F.filter(F.array(sell, buy), lambda x: x.isNotNull())).alias("_l"),
     ).select("day", "_l.*")
-    return legs.groupBy("token", "day").agg(
+    sums = legs.groupBy("token", "day").agg(
         F.count(F.when(F.col("direction") == "buy", 1)).cast("long").alias("buys"),
         F.count(F.when(F.col("direction") == "sell", 1)).cast("long").alias("sells"),
-        whole_units(exact_sum(F.col("native_amount")), params.native_decimals).alias("volume"),
+        *amount_parts("native_amount", params.native_decimals),
     )
+    return sums.select("token", "day", "buys", "sells", units_of_parts(params.native_decimals).alias("volume"))
 
 
 def beneficiary_fee_totals(swaps: DataFrame) -> DataFrame:

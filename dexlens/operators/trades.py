@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from dexlens.config import MartParams
 from dexlens.functions.amounts import round_to_amount
+from dexlens.functions.times import chain_time
 
 TRADE_COLUMNS = [
     "id",
@@ -37,7 +38,7 @@ def trade_rows(swaps: DataFrame, params: MartParams) -> DataFrame:
         "build_time",
         "id",
         F.lit(params.platform).alias("platform"),
-        F.timestamp_seconds("created_at").alias("swap_time"),
+        chain_time().alias("swap_time"),
         F.col("sender").alias("swap_src_owner"),
         F.col("src_token").alias("swap_src_token"),
         F.col("src_amount").alias("swap_src_amount"),

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dexlens.config import MartParams
+from dexlens.functions.times import chain_time
 
 AT = "at"
 RESERVE_COLUMNS = [
@@ -55,7 +56,7 @@ def dex_reserves(pairs: DataFrame, pool_syncs: DataFrame, tokens: DataFrame) ->
         .join(syncs, "sync_id")
         .join(side(0), tkey + ["token0"])
         .join(side(1), tkey + ["token1"])
-        .select(*keyed, "id", F.timestamp_seconds("created_at").alias("update_time"), *RESERVE_COLUMNS[2:])
+        .select(*keyed, "id", chain_time().alias("update_time"), *RESERVE_COLUMNS[2:])
     )
 
 

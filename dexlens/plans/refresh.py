@@ -39,14 +39,14 @@ def tvl_history(store: TableStore) -> DataFrame:
 def append_top_tokens(store: TableStore, chain: Chain, as_of: int) -> DataFrame:
     """Write the leaderboard at ``as_of`` as that build time's snapshot; returns it."""
     top = M.top_tokens(chain, as_of)
-    store.write_snapshot(top, BOARD)
+    store.replace_snapshot(top, BOARD, as_of)
     return board(store).where(F.col("build_time") == F.timestamp_seconds(F.lit(as_of)))
 
 
 def append_tvl(store: TableStore, chain: Chain, as_of: int) -> DataFrame:
     """Write TVL at ``as_of`` priced by the stored board; returns the appended rows."""
     rows = V.tvl_history_rows(M.tvl_at(chain, board(store), as_of))
-    store.write_snapshot(rows, TVL)
+    store.replace_snapshot(rows, TVL, as_of)
     return tvl_history(store).where(F.col("build_time") == F.timestamp_seconds(F.lit(as_of)))
 
 

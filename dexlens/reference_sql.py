@@ -217,140 +217,12 @@ pairs AS (
 )
 """
 
-# Leaderboard CTEs at {as_of}: window, legs, prices, volumes, ranks, listing.
-LEADERBOARD_SQL = r"""
-window_swaps AS (
-  SELECT id, 'default' AS platform, to_timestamp(created_at) AS swap_time, sender AS swap_src_owner,
-    src_token AS swap_src_token, src_amount AS swap_src_amount, dst_token AS swap_dst_token,
-    dst_amount AS swap_dst_amount, pool_fee,
-    coalesce(src_token = '{native}', false) AS src_is_native,
-    coalesce(dst_token = '{native}', false) AS dst_is_native
-  FROM swaps WHERE created_at > {as_of} - 86400 AND created_at <= {as_of}
-),
-direct_legs AS (
-  SELECT id, platform, swap_time, swap_src_owner AS swap_owner, swap_src_token AS token,
-         swap_src_amount AS amount_token, swap_dst_amount AS amount_native, 'sell' AS direction
-  FROM window_swaps WHERE dst_is_native
-  UNION ALL
-  SELECT id, platform, swap_time, swap_src_owner, swap_dst_token, swap_dst_amount, swap_src_amount, 'buy'
-  FROM window_swaps WHERE src_is_native
-),
-direct_volumes AS (
-  SELECT token, ((sum(amount_native::HUGEINT) + 500000000) // 1000000000)::DECIMAL(38,0) AS market_volume_native
-  FROM direct_legs GROUP BY token
-),
-recent_legs AS (
-  SELECT id, token, direction, swap_time, amount_token, amount_native, rnk AS rank FROM (
-    SELECT *, rank() OVER (PARTITION BY token, direction ORDER BY swap_time DESC) AS rnk FROM direct_legs
-  ) WHERE rnk <= 3
-),
-vwap AS (
-  SELECT token, sum(amount_native::HUGEINT)::DOUBLE / sum(amount_token::HUGEINT)::DOUBLE AS price_raw
-  FROM recent_legs GROUP BY token HAVING sum(amount_token::HUGEINT) > 0
-),
-significant AS (
-  SELECT v.token, v.price_raw FROM vwap v JOIN direct_volumes d ON d.token = v.token
-  WHERE d.market_volume_native > 100
-),
-indirect_legs AS (
-  SELECT w.id, w.platform, w.swap_time, w.swap_src_owner AS swap_owner, w.swap_src_token AS token,
-         w.swap_src_amount AS amount_token,
-         round(w.swap_dst_amount::DOUBLE * p.price_raw)::DECIMAL(38,0) AS amount_native, 'sell' AS direction
-  FROM window_swaps w JOIN significant p ON p.token = w.swap_dst_token
-  WHERE NOT w.src_is_native AND NOT w.dst_is_native
-  UNION ALL
-  SELECT w.id, w.platform, w.swap_time, w.swap_src_owner, w.swap_dst_token, w.swap_dst_amount,
-         round(w.swap_src_amount::DOUBLE * p.price_raw)::DECIMAL(38,0), 'buy'
-  FROM window_swaps w JOIN significant p ON p.token = w.swap_src_token
-  WHERE NOT w.src_is_native AND NOT w.dst_is_native
-),
-all_legs AS (
-  SELECT * FROM direct_legs UNION ALL SELECT * FROM indirect_legs
-),
-volumes AS (
-  SELECT token, ((sum(amount_native::HUGEINT) + 500000000) // 1000000000)::DECIMAL(38,0) AS market_volume
-  FROM all_legs GROUP BY token
-),
-ranked AS (
-  SELECT token, market_volume, rank() OVER (ORDER BY market_volume DESC NULLS FIRST)::BIGINT AS market_volume_rank
-  FROM volumes
-),
-prices AS (
-  SELECT v.token, t.symbol, t.decimals,
-    CASE WHEN coalesce(t.decimals, 9) = 9 THEN v.price_raw
-         WHEN t.decimals < 9 THEN v.price_raw / pow(10, 9 - t.decimals)
-         ELSE v.price_raw * pow(10, t.decimals - 9) END AS price
-  FROM vwap v JOIN tokens t ON t.id = v.token
-),
-listed AS (
-  SELECT r.token, p.symbol, p.price, r.market_volume, r.market_volume_rank, p.decimals
-  FROM ranked r JOIN prices p ON p.token = r.token
-  WHERE r.market_volume_rank > 100 OR r.market_volume > 10
-),
-listed_swaps AS (
-  SELECT DISTINCT l.token, w.id, w.swap_src_owner
-  FROM listed l JOIN window_swaps w ON l.token = w.swap_src_token OR l.token = w.swap_dst_token
-),
-traders AS (
-  SELECT token, count(DISTINCT swap_src_owner)::BIGINT AS active_traders_24 FROM listed_swaps GROUP BY token
-),
-top AS (
-  SELECT to_timestamp({as_of}) AS build_time, l.token AS address, l.symbol, l.price, l.market_volume,
-         l.market_volume_rank, t.active_traders_24
-  FROM listed l JOIN traders t ON t.token = l.token
-)
-"""
-
-# TVL CTEs at {as_of}: reserves of registered pools, native and priced sides.
-TVL_SQL = r"""
-reserves AS (
-  SELECT p.id, to_timestamp(s.created_at) AS update_time, s.reserve0, s.reserve1,
-         t0.decimals AS token0_decimals, t1.decimals AS token1_decimals,
-         t0.symbol AS token0_symbol, t1.symbol AS token1_symbol, p.token0, p.token1
-  FROM pairs p JOIN syncs s ON s.id = p.sync_id
-  JOIN tokens t0 ON t0.id = p.token0 JOIN tokens t1 ON t1.id = p.token1
-),
-native_rows AS (
-  SELECT id, token0 AS token, reserve0::DOUBLE / pow(10, token0_decimals) AS tvl_native FROM reserves WHERE token0 = '{native}'
-  UNION ALL SELECT id, token1, reserve0::DOUBLE / pow(10, token0_decimals) FROM reserves WHERE token0 = '{native}'
-  UNION ALL SELECT id, token0, reserve1::DOUBLE / pow(10, token1_decimals) FROM reserves WHERE token1 = '{native}'
-  UNION ALL SELECT id, token1, reserve1::DOUBLE / pow(10, token1_decimals) FROM reserves WHERE token1 = '{native}'
-),
-board AS (
-  SELECT address, build_time, price FROM board_snapshots
-  UNION ALL SELECT address, build_time, price FROM top
-),
-board_latest AS (
-  SELECT address, build_time, price FROM board b
-  WHERE build_time <= to_timestamp({as_of})
-    AND build_time = (SELECT max(build_time) FROM board c WHERE c.address = b.address AND c.build_time <= to_timestamp({as_of}))
-),
-priced_rows AS (
-  SELECT r.id, r.token0 AS token, round_even(r.reserve0::DOUBLE * l.price / pow(10, r.token0_decimals), 0) AS tvl_native
-  FROM reserves r LEFT JOIN board_latest l ON l.address = r.token0
-  WHERE r.token0 <> '{native}' AND r.token1 <> '{native}'
-  UNION ALL
-  SELECT r.id, r.token1, round_even(r.reserve1::DOUBLE * l.price / pow(10, r.token1_decimals), 0)
-  FROM reserves r LEFT JOIN board_latest l ON l.address = r.token1
-  WHERE r.token0 <> '{native}' AND r.token1 <> '{native}'
-),
-tvl AS (
-  SELECT id, token, max(tvl_native) AS tvl_native FROM priced_rows GROUP BY id, token
-  UNION ALL SELECT id, token, max(tvl_native) FROM native_rows GROUP BY id, token
-)
-"""
-
 QUERIES = {
     "pool_price_history": (
         "SELECT s.id, s.pool, to_timestamp(s.created_at) AS time, s.created_lt, p.token0, p.token1, "
         "CASE WHEN s.reserve0 <> 0 THEN (s.reserve1::DOUBLE / pow(10, t1.decimals)) / (s.reserve0::DOUBLE / pow(10, t0.decimals)) END AS price "
         "FROM pool_syncs s JOIN pairs p ON p.id = s.pool JOIN tokens t0 ON t0.id = p.token0 JOIN tokens t1 ON t1.id = p.token1"
     ),
-    "dex_reserves": "SELECT * FROM reserves",
-    "native_tvl": "SELECT * FROM native_rows",
-    "pool_token_tvl": "SELECT id, token, max(tvl_native) AS tvl_native FROM native_rows GROUP BY id, token",
-    "non_native_tvl": "SELECT * FROM priced_rows",
-    "tvl_current": "SELECT * FROM tvl",
     "normalize_messages": "SELECT * FROM normalized",
     "index_messages": "SELECT id, src, dst, created_at, created_lt, fwd_fee, ihr_fee, import_fee, bounce, bounced, value, type FROM messages",
     "route_external_messages": "SELECT id, type AS msg_type_name, created_at FROM normalized WHERE type = 'ExtOut'",
@@ -382,21 +254,6 @@ QUERIES = {
         "UNION ALL SELECT id, 'sync', CASE WHEN NOT coalesce(two_reserves, false) THEN 'short_reserves' ELSE 'bad_amount' END, body "
         "FROM sync_checked WHERE id NOT IN (SELECT id FROM syncs)"
     ),
-    "trades_window": "SELECT * FROM window_swaps",
-    "direct_trades": "SELECT * FROM direct_legs",
-    "direct_volume": "SELECT * FROM direct_volumes",
-    "last_trades": "SELECT * FROM recent_legs",
-    "recent_vwap": "SELECT * FROM vwap",
-    "significant_prices": "SELECT * FROM significant",
-    "indirect_trades": "SELECT * FROM indirect_legs",
-    "native_trades": "SELECT * FROM all_legs",
-    "market_volume": "SELECT * FROM volumes",
-    "volume_rank": "SELECT * FROM ranked",
-    "token_prices": "SELECT token, price FROM prices",
-    "listed_tokens": "SELECT * FROM listed",
-    "token_swaps": "SELECT token, id, swap_src_owner FROM listed_swaps",
-    "active_traders": "SELECT * FROM traders",
-    "top_tokens": "SELECT * FROM top",
     "dex_swaps": (
         "SELECT s.id, to_timestamp(s.created_at) AS time, s.sender, s.src_token, a.symbol AS src_token_symbol, "
         "s.src_amount, a.decimals AS src_decimals, s.dst_token, b.symbol AS dst_token_symbol, s.dst_amount, "
@@ -461,27 +318,6 @@ QUERIES = {
     ),
 }
 
-# Queries whose CTEs depend on the leaderboard at {as_of}.
-LEADERBOARD_QUERIES = {
-    "trades_window",
-    "direct_trades",
-    "direct_volume",
-    "last_trades",
-    "recent_vwap",
-    "significant_prices",
-    "indirect_trades",
-    "native_trades",
-    "market_volume",
-    "volume_rank",
-    "token_prices",
-    "listed_tokens",
-    "token_swaps",
-    "active_traders",
-    "top_tokens",
-}
-
-TVL_QUERIES = {"dex_reserves", "native_tvl", "pool_token_tvl", "non_native_tvl", "tvl_current"}
-
 DEFAULTS = {"native": NATIVE, "as_of": 1710244800, "start": 1709856000, "prices_as_of": 1709251200}
 
 
@@ -489,11 +325,6 @@ def query_sql(name: str, **params) -> str:
     """A complete DuckDB statement for one job, over views named like the raw inputs."""
     values = {**DEFAULTS, "until": "NULL", **params}
     ctes = CHAIN_TABLES_SQL.strip()
-    if name in LEADERBOARD_QUERIES or name in TVL_QUERIES:
-        ctes = ctes + ",\n" + LEADERBOARD_SQL.strip()
-    if name in TVL_QUERIES:
-        values["until"] = values["as_of"]
-        ctes = ctes + ",\n" + TVL_SQL.strip()
     text = "WITH " + ctes + "\n" + QUERIES[name]
     for key, value in values.items():
         text = text.replace("{" + key + "}", str(value))

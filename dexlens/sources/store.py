@@ -92,9 +92,17 @@ class TableStore:
 
     def newest_before(self, name: str, schema: StructType, batch: int) -> DataFrame:
         """Rows of the newest batch older than ``batch`` (a table that is replaced per batch)."""
-        df = self.read_partitioned(name, schema).where(F.col(BATCH) < batch)
-        newest = df.agg(F.max(BATCH).alias("_newest"))
-        return df.join(newest, F.col(BATCH) == F.col("_newest"), "left_semi").select(*schema.fieldNames())
+        newest = max((b for b in self.written(name, BATCH) if b < batch), default=None)
+        return self.read_partitioned(name, schema).where(F.col(BATCH) == F.lit(newest)).select(*schema.fieldNames())
+
+    def written(self, name: str, part: str) -> list[int]:
+        """The partitions that were written, those without rows included."""
+        if not self.exists(name):
+            return []
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path(name))
+        files = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).listStatus(path)
+        names = [f.getPath().getName() for f in files]
+        return [int(n.partition("=")[2]) for n in names if n.startswith(f"{part}=")]
 
     def of_batch(self, name: str, schema: StructType, batch: int) -> DataFrame:
         return self.read_partitioned(name, schema).where(F.col(BATCH) == batch).select(*schema.fieldNames())
@@ -109,13 +117,8 @@ class TableStore:
 
     # -- writing -----------------------------------------------------------
     def _write(self, df: DataFrame, name: str, part: str, value: int) -> None:
-        (
-            df.withColumn(part, F.lit(value).cast("long"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(part)
-            .parquet(self.path(name))
-        )
+        """Replaces one partition, also by no rows: an overwrite driven by the rows would keep the old ones."""
+        df.write.mode("overwrite").parquet(f"{self.path(name)}/{part}={value}")
 
     def write_batch(self, df: DataFrame, name: str, batch: int) -> None:
         if name not in DAY_PARTITIONED:
@@ -149,6 +152,10 @@ class TableStore:
             .parquet(self.path(name))
         )
 
+    def replace_snapshot(self, df: DataFrame, name: str, as_of: int) -> None:
+        """Makes ``df`` the only rows of the snapshot built at ``as_of`` (epoch seconds), even if it is empty."""
+        self._write(df.coalesce(1), name, SNAPSHOT, as_of * 1_000_000)
+
     def read_snapshots(self, name: str, schema: StructType) -> DataFrame:
         return self.read(name, schema, SNAPSHOT)
 

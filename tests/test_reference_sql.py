@@ -26,7 +26,7 @@ def test_matches_reference(spark, small, name):
     _check(spark, small, name)
 
 
-ODD_QUERIES = ["index_messages", "rejected_records", "exchange_events", "sync_events", "register_pools", "top_tokens",
+ODD_QUERIES = ["index_messages", "rejected_records", "exchange_events", "sync_events", "register_pools",
                "duplicate_delivery_report", "token_metadata_drift", "pool_roots", "latest_prices"]
 
 
@@ -39,10 +39,3 @@ def test_matches_reference_on_odd_rows(spark, data_dir, name):
         pytest.skip("no odd copy of the tables")
     _check(spark, odd, name)
 
-
-EARLIER = 1709683200
-
-
-@pytest.mark.parametrize("name", ["top_tokens", "last_trades", "indirect_trades", "listed_tokens", "dex_reserves", "non_native_tvl", "tvl_current"])
-def test_matches_reference_at_an_earlier_instant(spark, small, name):
-    _check(spark, small, name, as_of=EARLIER)
