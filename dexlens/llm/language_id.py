@@ -21,8 +21,8 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 from dexlens.llm.words import mix, slabs
 
 UNDETERMINED = "und"
-_SLAB = 1 << 20
-_BLOCK = 8192
+_SLAB = 1 << 19
+_BLOCK = 4096
 _MERGE = 64
 
 

@@ -30,10 +30,11 @@ from dexlens.llm.hash_arrays import HashArrays, shard_of, write_array
 from dexlens.llm.storage import mounted_folder
 from dexlens.llm.words import all_of, byte_values, hash_ranges, mix, powers, slabs, text_bytes
 
-_CHUNK = 1 << 20
-_CLASSES = 500_000
+_SLAB = 1 << 19
+_CHUNK = 1 << 19
+_CLASSES = 250_000
 _PLACE = 21
-_INDEX_BYTES = 1_500_000
+_INDEX_BYTES = 1_000_000
 _LONGEST = 192
 _TOP = np.uint64(0xFFFF << 48)
 TWIN, PARTIAL = 1, 2
@@ -215,7 +216,7 @@ def build_repeat_table(df: DataFrame, text: str = "text", size: int = 200) -> Re
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[np.ndarray, ...]] = []
-        for slab in slabs(batches, "text"):
+        for slab in slabs(batches, "text", _SLAB):
             data, offsets = text_bytes(slab.column("text"))
             start, n, gram, string = stretches(data, offsets, size)
             held.append((gram, string, recurring(data, size, start, n, gram)))
@@ -251,7 +252,7 @@ def build_repeat_table(df: DataFrame, text: str = "text", size: int = 200) -> Re
 
     def gather(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(0, dtype=np.uint64)
-        for slab in slabs(batches, "text"):
+        for slab in slabs(batches, "text", _SLAB):
             data, offsets = text_bytes(slab.column("text"))
             start, n, gram, string = stretches(data, offsets, size)
             keys, first = np.unique(class_hashes(gram, string), return_index=True)
@@ -326,7 +327,7 @@ def mark_repeats(df: DataFrame, table: RepeatTable, text: str = "text", spans: s
     schema = StructType([*df.schema.fields, StructField(spans, ArrayType(span)), StructField(kept, BinaryType())])
 
     def mark(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for slab in slabs(batches, text):
+        for slab in slabs(batches, text, _SLAB):
             data, offsets = text_bytes(slab.column(text))
             total = np.concatenate([np.zeros(table.size, dtype=np.int64), np.cumsum(table.repeated_starts(data, offsets))])
             gone = total[table.size :] > total[: -table.size] if len(data) else np.zeros(0, dtype=bool)

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-SLAB_BYTES = 2 << 20
+SLAB_BYTES = 1 << 20
 _CHUNK = 1 << 20
 _MULTIPLIER = 0x9E3779B97F4A7C15 | 1
 
