@@ -53,12 +53,6 @@ def double_sum(c: Column) -> Column:
     return F.coalesce(F.try_sum(c).cast("double"), F.sum(c.cast("double")))
 
 
-def whole_units(raw_total: Column, decimals: int = 9) -> Column:
-    """Raw total in whole units, rounded once half away from zero."""
-    scale = 10**decimals
-    return (F.round(raw_total, -decimals) / F.lit(scale)).try_cast("decimal(38,0)")
-
-
 def round_to_amount(x: Column) -> Column:
     """A double rounded half away from zero to ``decimal(38,0)``; null beyond 38 digits."""
     return F.round(x).try_cast("decimal(38,0)")
