@@ -23,7 +23,7 @@ from dexlens.operators import trades as T
 from dexlens.operators import tvl as V
 from dexlens.operators.leaderboard import KEY, TOP_COLUMNS
 from dexlens.plans import marts as M
-from dexlens.plans.chain import Chain
+from dexlens.plans.chain import Chain, CurrentChain, StoredChain
 from dexlens.plans import decoder, indexer, pool_tracker, refresh
 from dexlens.session import fresh_folder
 from dexlens.sources import queues
@@ -439,16 +439,17 @@ def refresh_from_tables(spark, folder, tables_root: str, as_of: int = AS_OF):
     """The scheduled refresh as it runs in production: the leaderboard and TVL at
     ``as_of`` from the fact tables stored under ``tables_root`` by the indexer and
     decoder (read pruned to the window's days), appended to the marts there.
-    ``folder`` provides the earlier board snapshots and the token-roots lookup."""
-    from dexlens.plans.chain import StoredChain
-
+    TVL reads the tracked pools and the syncs they point at, or for an ``as_of`` in
+    the past all syncs up to it.  ``folder`` provides the earlier board snapshots and
+    the token-roots lookup."""
     store = TableStore(spark, tables_root)
     raw = _raw(spark, folder)
     if store.read_snapshots(refresh.BOARD, schemas.BOARD).limit(1).count() == 0:
         refresh.seed_board(store, raw.board_snapshots)
     window = StoredChain(store, raw, created_after=as_of - MartParams().lookback, created_until=as_of)
     top = refresh.append_top_tokens(store, window, as_of).count()
-    tvl = refresh.append_tvl(store, StoredChain(store, raw, created_until=as_of), as_of).count()
+    state = CurrentChain if CurrentChain.holds_at(store, as_of) else StoredChain
+    tvl = refresh.append_tvl(store, state(store, raw, created_until=as_of), as_of).count()
     return spark.createDataFrame(
         [(refresh.BOARD, as_of, top), (refresh.TVL, as_of, tvl)], "mart string, epoch long, rows long"
     ).select("mart", F.timestamp_seconds("epoch").alias("build_time"), "rows")

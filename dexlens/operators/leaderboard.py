@@ -71,9 +71,27 @@ def market_volume(native: DataFrame, params: MartParams = MartParams()) -> DataF
 
 
 def volume_rank(volume: DataFrame) -> DataFrame:
-    """1 + the number of tokens with a strictly greater volume in the snapshot; nulls first."""
-    w = Window.partitionBy(*KEY).orderBy(F.col("market_volume").desc_nulls_first())
-    return volume.select("*", F.rank().over(w).cast("long").alias("market_volume_rank"))
+    """1 + the number of tokens with a strictly greater volume in the snapshot; nulls first.
+
+    Tokens are counted per distinct volume.  The counts are added up among volumes with as many digits
+    and the same first three, and then over those few groups, so no task ranks a whole snapshot.
+    """
+    digits = F.col("market_volume").cast("string")
+    group = F.coalesce(F.length(digits) * 1000 + F.substring(digits, 1, 3).cast("int"), F.lit(1 << 30))
+    counts = volume.groupBy(*KEY, "market_volume").agg(F.count(F.lit(1)).alias("_n")).withColumn("_group", group)
+    earlier = (Window.unboundedPreceding, -1)
+    above = Window.partitionBy(*KEY).orderBy(F.col("_group").desc()).rowsBetween(*earlier)
+    groups = counts.groupBy(*KEY, "_group").agg(F.sum("_n").alias("_n"))
+    groups = groups.select(*KEY, "_group", F.coalesce(F.sum("_n").over(above), F.lit(0)).alias("_above"))
+    inside = Window.partitionBy(*KEY, "_group").orderBy(F.col("market_volume").desc_nulls_first()).rowsBetween(*earlier)
+    ranks = counts.withColumn("_before", F.coalesce(F.sum("_n").over(inside), F.lit(0))).join(groups, KEY + ["_group"])
+    ranks = ranks.select(
+        F.col("build_time").alias("_build_time"),
+        F.col("market_volume").alias("_volume"),
+        (F.col("_above") + F.col("_before") + 1).cast("long").alias("market_volume_rank"),
+    )
+    same = (F.col("build_time") == F.col("_build_time")) & F.col("market_volume").eqNullSafe(F.col("_volume"))
+    return volume.join(ranks, same).select(*volume.columns, "market_volume_rank")
 
 
 def token_prices(vwap: DataFrame, tokens: DataFrame, params: MartParams = MartParams()) -> DataFrame:
@@ -207,10 +225,10 @@ class GridLeaderboard:
     A swap created in the step ending at grid instant ``b`` (its *bucket*) is
     in exactly the windows ``b, b+step, .., b+lookback-step``.  So direct
     volumes are summed per bucket and token first, last-trade candidates are
-    cut to the newest ``last_n`` ranks per bucket, and traders to distinct
-    (bucket, token, sender) triples, before anything is spread over the
-    windows.  Only swaps with no native side are spread one by one, since
-    each indirect leg is rounded with its own window's price.
+    cut to the newest ``last_n`` ranks per bucket, before anything is spread
+    over the windows.  A swap with no native side is valued once for each run
+    of windows in which its counter-token's price stays the same, and traders
+    are counted as they enter and leave the window.
     """
 
     def __init__(self, swaps: DataFrame, tokens: DataFrame, first: int, last: int, step: int, params: MartParams = MartParams()):
@@ -269,14 +287,35 @@ class GridLeaderboard:
         return significant_prices(self.vwap, self.direct_volume, self.params)
 
     @cached_property
-    def indirect(self) -> DataFrame:
-        no_native = self.trades.where(~F.col("src_is_native") & ~F.col("dst_is_native"))
-        return T.indirect_trades(self.spread(no_native), self.significant)
+    def price_runs(self) -> DataFrame:
+        """Per bucket and counter-token, each significant price with the run of windows it holds for
+        (``_from`` to ``_to``) among those that contain the bucket."""
+        in_time = Window.partitionBy("token").orderBy("_t")
+        prices = self.significant.select("token", "price_raw", F.unix_seconds("build_time").alias("_t"))
+        goes_on = (F.lag("_t").over(in_time) == F.col("_t") - self.step) & (F.lag("price_raw").over(in_time) == F.col("price_raw"))
+        numbered = prices.withColumn("_new", F.when(goes_on, 0).otherwise(1)).withColumn("_run", F.sum("_new").over(in_time))
+        runs = numbered.groupBy("token", "price_raw", "_run").agg(F.min("_t").alias("_from"), F.max("_t").alias("_to"))
+        reach = (self.span - 1) * self.step
+        per_bucket = runs.withColumn("_bucket", F.explode(F.expr(f"sequence(_from - {reach}, _to, {self.step})")))
+        return per_bucket.select(
+            "_bucket",
+            F.col("token").alias("counter"),
+            "price_raw",
+            F.greatest("_from", "_bucket").alias("_from"),
+            F.least(F.col("_to"), F.col("_bucket") + reach).alias("_to"),
+        )
+
+    @cached_property
+    def indirect_sums(self) -> DataFrame:
+        legs = T.counter_legs(self.trades.withColumnRenamed("_bucket", "build_time")).withColumnRenamed("build_time", "_bucket")
+        valued = legs.join(self.price_runs, ["_bucket", "counter"]).withColumn("amount_native", T.counter_value())
+        per_run = valued.groupBy("token", "_from", "_to").agg(*amount_parts("amount_native", self.params.native_decimals))
+        spread = per_run.withColumn("build_time", F.explode(F.expr(f"sequence(_from, _to, {self.step})")))
+        return spread.withColumn("build_time", F.timestamp_seconds("build_time")).groupBy(*KEY, "token").agg(*sum_parts())
 
     @cached_property
     def market_volume(self) -> DataFrame:
-        indirect = self.indirect.groupBy(*KEY, "token").agg(*amount_parts("amount_native", self.params.native_decimals))
-        both = self.direct_sums.unionByName(indirect)
+        both = self.direct_sums.unionByName(self.indirect_sums)
         total = both.groupBy(*KEY, "token").agg(*sum_parts())
         return total.select(*KEY, "token", units_of_parts(self.params.native_decimals).alias("market_volume"))
 
@@ -294,7 +333,10 @@ class GridLeaderboard:
 
     @cached_property
     def active(self) -> DataFrame:
-        triples = (
+        """Distinct senders per token.  A sender counts from a swap's bucket until the window has left its
+        last one behind; such arrivals and departures are summed per instant, then added up over time."""
+        end = self.last + self.step
+        sightings = (
             self.trades.select(
                 "_bucket",
                 "swap_src_owner",
@@ -303,8 +345,20 @@ class GridLeaderboard:
             .where(F.col("swap_src_owner").isNotNull())
             .distinct()
         )
-        spread = self.spread(triples).join(self.listed.select(*KEY, "token"), KEY + ["token"], "left_semi")
-        counts = spread.groupBy(*KEY, "token").agg(F.count_distinct("swap_src_owner").cast("long").alias("active_traders_24"))
+        of_sender = Window.partitionBy("token", "swap_src_owner").orderBy("_bucket")
+        until = F.least(F.col("_bucket") + self.span * self.step, F.lead("_bucket").over(of_sender), F.lit(end))
+        stays = sightings.select("token", F.greatest("_bucket", F.lit(self.first)).alias("_from"), until.alias("_until"))
+        changes = stays.where("_from < _until").select(
+            "token", F.expr("inline(array(struct(_from AS _t, 1L AS _n), struct(_until AS _t, -1L AS _n)))")
+        )
+        of_token = Window.partitionBy("token").orderBy("_t")
+        totals = changes.groupBy("token", "_t").agg(F.sum("_n").alias("_n")).select(
+            "token", "_t", F.sum("_n").over(of_token).alias("active_traders_24"), F.lead("_t", 1, end).over(of_token).alias("_next")
+        )
+        windows = F.explode(F.expr(f"sequence(_t, _next - {self.step}, {self.step})"))
+        counts = totals.where("_t < _next").withColumn("build_time", windows).select(
+            F.timestamp_seconds("build_time").alias("build_time"), "token", "active_traders_24"
+        )
         return self.listed.select(*KEY, "token").join(counts, KEY + ["token"], "left").select(
             *KEY, "token", F.coalesce("active_traders_24", F.lit(0).cast("long")).alias("active_traders_24")
         )

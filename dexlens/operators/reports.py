@@ -107,18 +107,23 @@ def build_grid(spark, first: int, last: int, step: int) -> DataFrame:
 def late_swaps_per_build(swaps_with_arrival: DataFrame, grid: DataFrame, first: int, last: int, step: int, params: MartParams = MartParams()) -> DataFrame:
     """Per build instant t: swaps of its window and how many had not arrived by t.
 
-    Each swap is counted in the ``lookback / step`` windows that contain it; the
-    grid is left-joined so instants with no swaps report zeros.
+    Swaps are counted by the first and last window that contain them and the first
+    instant by which they had arrived, and those counts are spread over the windows.
+    The grid is left-joined so instants with no swaps report zeros.
     """
     lb = params.lookback
-    lo = f"{first} + ((greatest(created_at, {first}) - {first} + {step - 1}) div {step}) * {step}"
+    on_grid = f"{first} + ((greatest({{}}, {first}) - {first} + {step - 1}) div {step}) * {step}"
+    seen = on_grid.format("coalesce((unix_micros(arrived_at) + 999999) div 1000000, 0)")
     hi = f"{first} + ((least(created_at + {lb - 1}, {last}) - {first}) div {step}) * {step}"
-    spread = swaps_with_arrival.where(
-        (F.col("created_at") > F.lit(first - lb)) & (F.col("created_at") <= F.lit(last))
-    ).select("arrived_at", F.explode(F.expr(f"if({lo} <= {hi}, sequence({lo}, {hi}, {step}), array())")).alias("_t"))
-    counts = spread.groupBy("_t").agg(
-        F.count(F.lit(1)).alias("window_swaps"),
-        F.count(F.when(F.col("arrived_at") > F.timestamp_seconds("_t"), 1)).alias("late_swaps"),
+    alike = (
+        swaps_with_arrival.where((F.col("created_at") > F.lit(first - lb)) & (F.col("created_at") <= F.lit(last)))
+        .selectExpr(f"{on_grid.format('created_at')} AS _from", f"{hi} AS _to", f"{seen} AS _seen")
+        .where("_from <= _to")
+        .groupBy("_from", "_to", F.expr(f"least(_seen, _to + {step})").alias("_seen"))
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    counts = alike.withColumn("_t", F.explode(F.expr(f"sequence(_from, _to, {step})"))).groupBy("_t").agg(
+        F.sum("_n").alias("window_swaps"), F.sum(F.when(F.col("_t") < F.col("_seen"), F.col("_n"))).alias("late_swaps")
     )
     return grid.join(counts, "_t", "left").select(
         F.timestamp_seconds("_t").alias("build_time"),

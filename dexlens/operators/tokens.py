@@ -27,9 +27,9 @@ METADATA_VALUE_COLUMNS = [
 
 
 def swap_tokens(swaps: DataFrame) -> DataFrame:
-    """(id, token) for each distinct non-null token of each swap."""
+    """(id, created_at, token) for each distinct non-null token of each swap."""
     return swaps.select(
-        "id", F.explode(F.array_distinct(F.array("src_token", "dst_token"))).alias("token")
+        "id", "created_at", F.explode(F.array_distinct(F.array("src_token", "dst_token"))).alias("token")
     ).where(F.col("token").isNotNull())
 
 
@@ -48,9 +48,13 @@ def unknown_tokens(swaps: DataFrame, metadata: DataFrame) -> DataFrame:
 
 def enrich_tokens(swaps: DataFrame, metadata: DataFrame, updated_at=None) -> DataFrame:
     """tokens_info rows: every traded token the lookup knows, from its first answer."""
+    return describe_tokens(swap_tokens(swaps).select("token").distinct(), metadata, updated_at)
+
+
+def describe_tokens(tokens: DataFrame, metadata: DataFrame, updated_at=None) -> DataFrame:
+    """tokens_info rows of the given tokens (column ``token``), as far as the lookup knows them."""
     stamp = F.current_timestamp() if updated_at is None else updated_at
-    traded = swap_tokens(swaps).select(F.col("token").alias("address")).distinct()
-    first = first_metadata(metadata).join(traded, "address", "left_semi")
+    first = first_metadata(metadata).join(tokens.select(F.col("token").alias("address")), "address", "left_semi")
     return first.select(
         F.col("address").alias("id"),
         "standard",

@@ -8,7 +8,7 @@ per-step aggregates over many, so all snapshots are computed by one plan with
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dexlens.config import MartParams
@@ -88,12 +88,8 @@ def direct_trades(trades: DataFrame) -> DataFrame:
     return legs.select("build_time", "id", "platform", "swap_time", "swap_owner", "_leg.*")
 
 
-def indirect_trades(trades: DataFrame, significant: DataFrame) -> DataFrame:
-    """Legs of swaps with no native side, valued through the counter-token's significant price.
-
-    Both candidate legs are generated first, so one equi-join on
-    ``(build_time, counter token)`` prices them.
-    """
+def counter_legs(trades: DataFrame) -> DataFrame:
+    """Both legs of each swap with no native side, with the token and amount on the other side."""
     sell = F.struct(
         F.col("swap_src_token").alias("token"),
         F.col("swap_src_amount").alias("amount_token"),
@@ -108,7 +104,7 @@ def indirect_trades(trades: DataFrame, significant: DataFrame) -> DataFrame:
         F.col("swap_src_amount").alias("counter_amount"),
         F.lit("buy").alias("direction"),
     )
-    candidates = trades.where(~F.col("src_is_native") & ~F.col("dst_is_native")).select(
+    return trades.where(~F.col("src_is_native") & ~F.col("dst_is_native")).select(
         "build_time",
         "id",
         "platform",
@@ -116,8 +112,21 @@ def indirect_trades(trades: DataFrame, significant: DataFrame) -> DataFrame:
         F.col("swap_src_owner").alias("swap_owner"),
         F.explode(F.array(sell, buy)).alias("_leg"),
     ).select("build_time", "id", "platform", "swap_time", "swap_owner", "_leg.*")
+
+
+def counter_value() -> Column:
+    """A leg's native value: its counter amount at the counter-token's price."""
+    return round_to_amount(F.col("counter_amount").cast("double") * F.col("price_raw"))
+
+
+def indirect_trades(trades: DataFrame, significant: DataFrame) -> DataFrame:
+    """Legs of swaps with no native side, valued through the counter-token's significant price.
+
+    Both candidate legs are generated first, so one equi-join on
+    ``(build_time, counter token)`` prices them.
+    """
     prices = significant.select("build_time", F.col("token").alias("counter"), "price_raw")
-    return candidates.join(prices, ["build_time", "counter"]).select(
+    return counter_legs(trades).join(prices, ["build_time", "counter"]).select(
         "build_time",
         "id",
         "platform",
@@ -125,7 +134,7 @@ def indirect_trades(trades: DataFrame, significant: DataFrame) -> DataFrame:
         "swap_owner",
         "token",
         "amount_token",
-        round_to_amount(F.col("counter_amount").cast("double") * F.col("price_raw")).alias("amount_native"),
+        counter_value().alias("amount_native"),
         "direction",
     )
 

@@ -10,11 +10,10 @@ swaps several times plans one scan and one set of exchanges for them.
 instant (null ``created_at`` excluded), the state a past refresh would see;
 ``created_after`` drops older messages for jobs that only read a window.
 
-With ``materialize`` the fact tables (messages, events, swaps, syncs) are
-checkpointed to the session's shared checkpoint folder when first used, as
-the indexer and decoder jobs would store them: jobs that read them in many
-branches then scan stored rows instead of re-parsing the feed per branch.
-
+With ``materialize`` the senders, swaps and syncs are checkpointed to the
+session's shared checkpoint folder when first used: jobs that read them in
+many branches then scan those narrow rows instead of re-parsing the feed per
+branch.  Payloads and answer bodies are never stored again.
 """
 
 from __future__ import annotations
@@ -72,7 +71,7 @@ class Chain:
             first = first.where(F.col("created_at") > F.lit(self.created_after))
         if self.created_until is not None:
             first = first.where(F.col("created_at") <= F.lit(self.created_until))
-        return self._keep(first)
+        return first
 
     @cached_property
     def messages(self) -> DataFrame:
@@ -82,10 +81,16 @@ class Chain:
     def feed_rejects(self) -> DataFrame:
         return I.feed_rejects_from_checked(self.checked_feed)
 
+    @cached_property
+    def senders(self) -> DataFrame:
+        """Who sent each external message, and when: all that swaps and syncs need of it."""
+        external = self.first_arrivals.where(F.col("type") == "ExtOut")
+        return self._keep(external.select("id", "src", "created_at", "created_lt", "arrived_at"))
+
     # -- decoder -------------------------------------------------------------
     @cached_property
     def requests(self) -> DataFrame:
-        return D.decode_requests(self.messages)
+        return self.senders.select("id", "created_at")
 
     @cached_property
     def attached(self) -> DataFrame:
@@ -98,7 +103,7 @@ class Chain:
     @cached_property
     def events(self) -> DataFrame:
         """Usable events, with the parsed body still attached."""
-        return self._keep(D.decoded_events(self.classified))
+        return D.decoded_events(self.classified)
 
     @cached_property
     def swaps(self) -> DataFrame:
@@ -124,7 +129,7 @@ class Chain:
 
     @cached_property
     def pool_syncs(self) -> DataFrame:
-        return P.sync_pools(self.syncs, self.messages)
+        return P.sync_pools(self.syncs, self.senders)
 
     @cached_property
     def roots(self) -> DataFrame:
@@ -141,7 +146,7 @@ class Chain:
     @cached_property
     def swaps_with_pool(self) -> DataFrame:
         """Swaps with the pool that emitted them and the winning record's arrival."""
-        senders = self.first_arrivals.select("id", F.col("src").alias("pool"), "arrived_at")
+        senders = self.senders.select("id", F.col("src").alias("pool"), "arrived_at")
         return self.swaps.join(senders, "id")
 
 
@@ -168,8 +173,8 @@ class StoredChain(Chain):
         return self.store.read_window(name, schema, self.created_after, self.created_until)
 
     @cached_property
-    def messages(self) -> DataFrame:
-        return self._stored("messages", schemas.MESSAGES)
+    def senders(self) -> DataFrame:
+        return self._stored("messages", schemas.MESSAGES).select("id", "src", "created_at", "created_lt")
 
     @cached_property
     def swaps(self) -> DataFrame:
@@ -184,3 +189,31 @@ class StoredChain(Chain):
         stored = self.store.read("tokens_info", schemas.TOKENS_INFO)
         traded = K.swap_tokens(self.swaps).select(F.col("token").alias("id")).distinct()
         return stored.join(traded, "id", "left_semi")
+
+
+class CurrentChain(StoredChain):
+    """The stored tables as they stand now, with the pool table that the pool tracker keeps.
+
+    Reads only the syncs that the pools point at, and neither messages nor past swaps.
+    """
+
+    @staticmethod
+    def holds_at(store, as_of: int) -> bool:
+        """Whether the stored state is that of ``as_of``: pools are tracked and nothing stored is later."""
+        later = [
+            store.read_window(name, schema, as_of, None).limit(1).count()
+            for name, schema in (("sync_event", schemas.SYNC_EVENT), ("exchange_event", schemas.EXCHANGE_EVENT))
+        ]
+        return store.exists("dex_pair") and not any(later)
+
+    @cached_property
+    def pairs(self) -> DataFrame:
+        return self.store.latest_version("dex_pair", schemas.DEX_PAIR)
+
+    @cached_property
+    def pool_syncs(self) -> DataFrame:
+        return self.syncs.join(self.pairs.select(F.col("sync_id").alias("id")), "id", "left_semi")
+
+    @cached_property
+    def tokens(self) -> DataFrame:
+        return self.store.read("tokens_info", schemas.TOKENS_INFO)

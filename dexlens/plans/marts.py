@@ -64,8 +64,7 @@ def reserves_grid(chain: Chain, first: int, last: int, step: int) -> DataFrame:
     """
     latest = V.latest_sync_grid(chain.pool_syncs, first, last, step)
     pairs = latest.join(chain.roots, "pool").select(V.AT, F.col("pool").alias("id"), "token0", "token1", "sync_id")
-    traded = K.swap_tokens(chain.swaps).join(chain.swaps.select("id", "created_at"), "id")
-    known = V.known_since_grid(traded, "token", "created_at", first, last, step)
+    known = V.known_since_grid(K.swap_tokens(chain.swaps), "token", "created_at", first, last, step)
     meta = K.first_metadata(chain.raw.token_metadata).select(F.col("address").alias("token"), "symbol", "decimals")
     tokens = known.join(meta, "token").select(V.AT, F.col("token").alias("id"), "symbol", "decimals")
     return V.dex_reserves(pairs, chain.pool_syncs, tokens)

@@ -58,6 +58,9 @@ DECODE_REQUEST = _schema(("id", StringType()), ("msg_type_name", StringType()),
 # Requests still waiting for a decoder answer.
 PENDING = _schema(("id", StringType()), ("created_at", LongType()))
 
+# Tokens seen in swaps, each listed once.
+TRADED_TOKENS = _schema(("token", StringType()))
+
 # Stored tables.
 MESSAGES = _schema(
     ("id", StringType()),
