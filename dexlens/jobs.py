@@ -384,15 +384,15 @@ def decode_queue_roundtrip(spark, folder):
     """Write the decode requests as JSON text records and read them back."""
     path = fresh_folder(spark, "decode_queue")
     requests = I.route_external_messages(_chain(spark, folder).normalized)
-    queues.write_text(queues.request_json(requests), path)
-    return queues.parse_requests(queues.read_text(spark, path))
+    queues.write_records(queues.request_json(requests), path)
+    return queues.parse_requests(queues.read_records(spark, path))
 
 
 def message_feed_publish(spark, folder):
     """Publish every scanned message as a keyless envelope record; returns the records read back."""
     path = fresh_folder(spark, "message_feed")
-    queues.write_text(queues.envelope_json(message_feed_scan(spark, folder)), path)
-    return queues.read_text(spark, path).withColumnRenamed("value", "payload")
+    queues.write_records(queues.envelope_json(message_feed_scan(spark, folder)), path)
+    return queues.read_records(spark, path).withColumnRenamed("value", "payload")
 
 
 def _seeded(spark, folder, name):

@@ -1,10 +1,13 @@
 """Streaming jobs equal the batch jobs, across restarts, replays and arrival order."""
 
+import datetime as dt
+import json
 import time
 
 import pyarrow.parquet as pq
 import pytest
 
+from builders import envelope
 from compare import diff
 from dexlens import jobs, schemas
 from dexlens.plans import indexer
@@ -13,6 +16,7 @@ from dexlens.streaming import decoder as SD
 from dexlens.streaming import feed as SF
 from dexlens.streaming import indexer as SI
 from dexlens.streaming import pools as SP
+from dexlens.streaming.common import FeedSource
 from dexlens.sources.raw import RawTables
 
 MESSAGE_COLS = [c for c in schemas.MESSAGES.fieldNames() if c != "inserted_at"]
@@ -49,7 +53,7 @@ def test_index_stream_restart_and_replay(spark, tiny, feed_table, tmp_path):
     first = stage(table.slice(0, half), str(src / "x"), 3)
     root = str(tmp_path / "run")
     store = TableStore(spark, f"{root}/tables")
-    SI.index_stream(spark, (str(src / "x"), None), store, f"{root}/cp", max_files=1)
+    SI.index_stream(spark, FeedSource(str(src / "x")), store, f"{root}/cp", max_files=1)
     assert len(first) == 3
     # stop, more records land, restart from the checkpoint
     second = [f"{src}/x/part-1{i:02d}.parquet" for i in range(2)]
@@ -57,7 +61,7 @@ def test_index_stream_restart_and_replay(spark, tiny, feed_table, tmp_path):
     pq.write_table(rest.slice(0, rest.num_rows // 2), second[0])
     time.sleep(0.01)
     pq.write_table(rest.slice(rest.num_rows // 2), second[1])
-    SI.index_stream(spark, (str(src / "x"), None), store, f"{root}/cp", max_files=1)
+    SI.index_stream(spark, FeedSource(str(src / "x")), store, f"{root}/cp", max_files=1)
     streamed = rows(indexer.messages_table(store), MESSAGE_COLS)
     batch = rows(jobs.index_messages(spark, tiny), MESSAGE_COLS)
     extra, missing = diff(streamed, batch)
@@ -90,6 +94,12 @@ def test_pool_stream_ignores_arrival_order(spark, tiny, tmp_path):
     src.mkdir()
     # newest arrivals first: older syncs arrive after newer ones
     stage(pq.read_table(_to_parquet(syncs, str(tmp_path / "all"))), str(src), 4, order=[("feed_offset", "descending")])
+    held_back = src / "part-003.parquet"
+    newer = tmp_path / "later"
+    newer.mkdir()
+    held_back.rename(newer / held_back.name)
+    SP.stream_pool_state(spark, tiny, source=str(src), root=str(tmp_path / "r"), max_files=1)
+    (newer / held_back.name).rename(held_back)  # a restart takes up the state where the first run left it
     out = SP.stream_pool_state(spark, tiny, source=str(src), root=str(tmp_path / "r"), max_files=1)
     cols = ["id", "token0", "token1", "lp", "sync_id", "sync_created_at", "sync_created_lt"]
     extra, missing = diff(rows(out, cols), rows(jobs.register_pools(spark, tiny), cols))
@@ -106,8 +116,8 @@ def test_lag_stream_restart(spark, tiny, feed_table, tmp_path):
     src.mkdir()
     stage(feed_table, str(src), 3)
     root = str(tmp_path / "r")
-    SF.lag_stream(spark, (str(src), None), f"{root}/lags", f"{root}/cp", max_files=1)
-    SF.lag_stream(spark, (str(src), None), f"{root}/lags", f"{root}/cp", max_files=1)  # restart: nothing new
+    SF.lag_stream(spark, FeedSource(str(src)), f"{root}/lags", f"{root}/cp", max_files=1)
+    SF.lag_stream(spark, FeedSource(str(src)), f"{root}/lags", f"{root}/cp", max_files=1)  # restart: nothing new
     cols = ["feed_offset", "id", "created_at", "lag_seconds"]
     extra, missing = diff(rows(spark.read.parquet(f"{root}/lags"), cols), rows(jobs.ingest_lag(spark, tiny), cols))
     assert not extra and not missing
@@ -121,10 +131,27 @@ def test_relay_keeps_first_start(spark, tiny, feed_table, tmp_path):
     pq.write_table(table.slice(0, half), f"{src}/a.parquet")
     root = str(tmp_path / "r")
     start = 1709856000
-    SF.relay_stream(spark, (str(src), None), f"{root}/out", f"{root}/cp", start)
+    SF.relay_stream(spark, FeedSource(str(src)), f"{root}/out", f"{root}/cp", start)
     time.sleep(0.01)
     pq.write_table(table.slice(half), f"{src}/b.parquet")
-    SF.relay_stream(spark, (str(src), None), f"{root}/out", f"{root}/cp", start + 10**9)  # a later start is ignored
-    got = sorted(r["feed_offset"] for r in spark.read.parquet(f"{root}/out").collect())
-    want = sorted(r["feed_offset"] for r in jobs.messages_since(spark, tiny, start).collect())
+    SF.relay_stream(spark, FeedSource(str(src)), f"{root}/out", f"{root}/cp", start + 10**9)  # a later start is ignored
+    got = {r["feed_offset"]: (json.loads(r["payload"])["messages"], r["lag_seconds"]) for r in spark.read.parquet(f"{root}/out").collect()}
+    arrived = dict(zip(feed_table["feed_offset"].to_pylist(), feed_table["arrived_at"].to_pylist()))
+    want = {}
+    for r in jobs.messages_since(spark, tiny, start).collect():
+        message = {k: v for k, v in r.asDict().items() if k not in ("feed_offset", "arrived_at")}
+        at = arrived[r["feed_offset"]]
+        want[r["feed_offset"]] = (message, int(at.replace(tzinfo=at.tzinfo or dt.timezone.utc).timestamp()) - r["created_at"])
     assert got == want
+
+
+def test_text_lines_as_source_and_sink(spark, tmp_path):
+    # made-up messages, one of them sent twice
+    lines = [envelope("m1", 1700000000), envelope("m2", 1700000003), envelope("m1", 1700000000), "{broken"]
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.txt").write_text("\n".join(lines))
+    source = FeedSource(str(tmp_path / "in"), format="text", options={"wholetext": "false"})
+    stored = SI.stream_index_messages(spark, str(tmp_path), source=source, root=str(tmp_path / "r"))
+    assert sorted((r["id"], r["created_at"]) for r in stored.collect()) == [("m1", 1700000000), ("m2", 1700000003)]
+    SF.relay_stream(spark, source, str(tmp_path / "out"), str(tmp_path / "cp"), 1700000000, format="text")
+    assert [json.loads(r["value"])["messages"]["id"] for r in spark.read.text(str(tmp_path / "out")).collect()] == ["m2"]
