@@ -12,7 +12,8 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str | Colu
     """For each key, the one row that is smallest by ``order`` (SQL expressions or Columns).
 
     Runs as an aggregate (``min_by`` over a struct), so it combines map-side
-    before the shuffle and a hot key never lands whole in one task.
+    before the shuffle and a hot key never lands whole in one task.  The price
+    is a sort by key before the shuffle as well as after it.
     """
     keys = list(keys)
     rest = [c for c in df.columns if c not in keys]
