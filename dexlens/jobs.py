@@ -16,11 +16,13 @@ from pyspark.sql import functions as F
 from dexlens.config import REFRESH_PERIOD, MartParams
 from dexlens.operators import decode as D
 from dexlens.operators import ingest as I
+from dexlens.operators import markets as Q
 from dexlens.operators import pools as P
 from dexlens.operators import reports as R
 from dexlens.operators import tokens as K
 from dexlens.operators import trades as T
 from dexlens.operators import tvl as V
+from dexlens.operators import wallets as W
 from dexlens.operators.leaderboard import KEY, TOP_COLUMNS
 from dexlens.plans import marts as M
 from dexlens.plans.chain import Chain, CurrentChain, StoredChain
@@ -319,22 +321,62 @@ def late_swaps_per_build(spark, folder, first: int = GRID_FIRST, last: int = GRI
     return R.late_swaps_per_build(chain.swaps_with_pool, grid, first, last, step, chain.params)
 
 
+def trader_pool_flows(spark, folder):
+    return W.trader_pool_flows(_chain(spark, folder).swaps_with_pool)
+
+
+def trader_profit(spark, folder, as_of: int = AS_OF):
+    chain = _chain(spark, folder, created_until=as_of, materialize=True)
+    board = _priced_board(chain, as_of).where(F.col("build_time") <= F.timestamp_seconds(F.lit(as_of)))
+    return W.trader_profit(chain.swaps, chain.tokens, board, chain.params)
+
+
+def token_candles(spark, folder):
+    chain = _chain(spark, folder, materialize=True)
+    return Q.token_candles(chain.swaps_with_pool, chain.tokens, chain.params)
+
+
+def swap_fill_rates(spark, folder):
+    chain = _chain(spark, folder, materialize=True)
+    return Q.swap_fill_rates(chain.swaps_with_pool, chain.pool_syncs, chain.pairs)
+
+
+def pool_fee_yield(spark, folder):
+    chain = _chain(spark, folder, materialize=True)
+    return Q.pool_fee_yield(chain.swaps_with_pool, chain.pool_syncs, chain.pairs)
+
+
+def token_route_prices(spark, folder):
+    chain = _chain(spark, folder, materialize=True)
+    return Q.token_route_prices(chain.pairs, chain.pool_syncs, chain.params)
+
+
 # -- jobs that store tables -------------------------------------------------------
 def _store(spark, name: str) -> TableStore:
     return TableStore(spark, fresh_folder(spark, name))
 
 
-def _indexed(spark, folder, store: TableStore) -> RawTables:
-    raw = _raw(spark, folder)
+def _index(raw: RawTables, store: TableStore) -> RawTables:
     indexer.index_batch(raw.feed_records, store, 0)
     return raw
 
 
+def _decode(raw: RawTables, store: TableStore) -> RawTables:
+    requests = D.decode_requests(indexer.messages_table(store))
+    decoder.decode_batch(requests, raw.decode_results, raw.token_metadata, store, 0)
+    return raw
+
+
+def _track(raw: RawTables, store: TableStore) -> DataFrame:
+    pool_syncs = P.sync_pools(store.read("sync_event", schemas.SYNC_EVENT), indexer.messages_table(store))
+    return pool_tracker.track_batch(pool_syncs, P.pool_roots(raw.pool_root_results), store, 0)
+
+
 def index_messages(spark, folder):
     """Store the messages table (first arrival per id) with rejects and the decode
     queue, and return the stored messages."""
     store = _store(spark, "index_messages")
-    _indexed(spark, folder, store)
+    _index(_raw(spark, folder), store)
     return indexer.messages_table(store)
 
 
@@ -349,24 +391,17 @@ def insert_if_absent(spark, folder, cut: int = START):
     return store.of_batch("messages", schemas.MESSAGES, 1)
 
 
-def _decoded(spark, folder, store: TableStore) -> RawTables:
-    raw = _indexed(spark, folder, store)
-    requests = D.decode_requests(indexer.messages_table(store))
-    decoder.decode_batch(requests, raw.decode_results, raw.token_metadata, store, 0)
-    return raw
-
-
 def decode_events(spark, folder):
     """Index the feed, decode every request into the stored tables; returns rows per table."""
     store = _store(spark, "decode_events")
-    _decoded(spark, folder, store)
+    _decode(_index(_raw(spark, folder), store), store)
     return decoder.summary(store, 0)
 
 
 def token_info_view(spark, folder):
     """The stored token dimension read with its schema and exposed as view ``token_info``."""
     store = _store(spark, "token_info_view")
-    _decoded(spark, folder, store)
+    _decode(_index(_raw(spark, folder), store), store)
     store.read("tokens_info", schemas.TOKENS_INFO).createOrReplaceTempView("token_info")
     return spark.table("token_info")
 
@@ -374,10 +409,7 @@ def token_info_view(spark, folder):
 def track_pool_state(spark, folder):
     """Index, decode, then register pools from the stored syncs as a new dex_pair version."""
     store = _store(spark, "track_pool_state")
-    raw = _decoded(spark, folder, store)
-    syncs = store.read("sync_event", schemas.SYNC_EVENT)
-    pool_syncs = P.sync_pools(syncs, indexer.messages_table(store))
-    return pool_tracker.track_batch(pool_syncs, P.pool_roots(raw.pool_root_results), store, 0)
+    return _track(_decode(_index(_raw(spark, folder), store), store), store)
 
 
 def decode_queue_roundtrip(spark, folder):
@@ -446,10 +478,24 @@ def refresh_from_tables(spark, folder, tables_root: str, as_of: int = AS_OF):
     raw = _raw(spark, folder)
     if store.read_snapshots(refresh.BOARD, schemas.BOARD).limit(1).count() == 0:
         refresh.seed_board(store, raw.board_snapshots)
-    window = StoredChain(store, raw, created_after=as_of - MartParams().lookback, created_until=as_of)
-    top = refresh.append_top_tokens(store, window, as_of).count()
-    state = CurrentChain if CurrentChain.holds_at(store, as_of) else StoredChain
-    tvl = refresh.append_tvl(store, state(store, raw, created_until=as_of), as_of).count()
+    top, tvl = (rows.count() for rows in _refresh_stored(store, raw, as_of))
     return spark.createDataFrame(
         [(refresh.BOARD, as_of, top), (refresh.TVL, as_of, tvl)], "mart string, epoch long, rows long"
     ).select("mart", F.timestamp_seconds("epoch").alias("build_time"), "rows")
+
+
+def _refresh_stored(store: TableStore, raw: RawTables, as_of: int) -> tuple[DataFrame, DataFrame]:
+    """Appends the leaderboard and then TVL at ``as_of`` from the stored tables; returns the rows of each."""
+    window = StoredChain(store, raw, created_after=as_of - MartParams().lookback, created_until=as_of)
+    top = refresh.append_top_tokens(store, window, as_of)
+    state = CurrentChain if CurrentChain.holds_at(store, as_of) else StoredChain
+    return top, refresh.append_tvl(store, state(store, raw, created_until=as_of), as_of)
+
+
+def tvl_refresh_stored(spark, folder, as_of: int = AS_OF):
+    """The TVL rows a live refresh appends at ``as_of``, from tables that hold what had arrived by then."""
+    store = _store(spark, "tvl_refresh_stored")
+    raw = _raw(spark, folder).arrived_by(as_of)
+    refresh.seed_board(store, raw.board_snapshots)
+    _track(_decode(_index(raw, store), store), store)
+    return _refresh_stored(store, raw, as_of)[1]

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dexlens.config import MartParams
@@ -94,16 +94,20 @@ def volume_rank(volume: DataFrame) -> DataFrame:
     return volume.join(ranks, same).select(*volume.columns, "market_volume_rank")
 
 
+def whole_token_price(price_raw: Column, decimals: Column, native_decimals: int) -> Column:
+    """A raw price rescaled to native coins per whole token; null decimals count as the native coin's."""
+    d, nd = F.coalesce(decimals, F.lit(native_decimals)), native_decimals
+    return (
+        F.when(d == nd, price_raw)
+        .when(d < nd, price_raw / F.pow(F.lit(10.0), F.lit(nd) - d))
+        .otherwise(price_raw * F.pow(F.lit(10.0), d - F.lit(nd)))
+    )
+
+
 def token_prices(vwap: DataFrame, tokens: DataFrame, params: MartParams = MartParams()) -> DataFrame:
-    """Native per whole token: price_raw rescaled by the token's decimals (null counts as native's)."""
-    nd = params.native_decimals
+    """Native coins per whole token of every token with metadata."""
     joined = vwap.join(tokens.select(F.col("id").alias("token"), "symbol", "decimals"), "token")
-    d = F.coalesce(F.col("decimals"), F.lit(nd))
-    price = (
-        F.when(d == nd, F.col("price_raw"))
-        .when(d < nd, F.col("price_raw") / F.pow(F.lit(10.0), F.lit(nd) - d))
-        .otherwise(F.col("price_raw") * F.pow(F.lit(10.0), d - F.lit(nd)))
-    )
+    price = whole_token_price(F.col("price_raw"), F.col("decimals"), params.native_decimals)
     return joined.select(*KEY, "token", price.alias("price"), "symbol", "decimals")
 
 

@@ -145,8 +145,8 @@ class Chain:
 
     @cached_property
     def swaps_with_pool(self) -> DataFrame:
-        """Swaps with the pool that emitted them and the winning record's arrival."""
-        senders = self.senders.select("id", F.col("src").alias("pool"), "arrived_at")
+        """Swaps with the pool that emitted them, its logical time and the winning record's arrival."""
+        senders = self.senders.select("id", F.col("src").alias("pool"), "created_lt", "arrived_at")
         return self.swaps.join(senders, "id")
 
 
@@ -199,12 +199,9 @@ class CurrentChain(StoredChain):
 
     @staticmethod
     def holds_at(store, as_of: int) -> bool:
-        """Whether the stored state is that of ``as_of``: pools are tracked and nothing stored is later."""
-        later = [
-            store.read_window(name, schema, as_of, None).limit(1).count()
-            for name, schema in (("sync_event", schemas.SYNC_EVENT), ("exchange_event", schemas.EXCHANGE_EVENT))
-        ]
-        return store.exists("dex_pair") and not any(later)
+        """Whether the stored state is that of ``as_of``: pools are tracked and all stored syncs and swaps are older."""
+        facts = {"sync_event": schemas.SYNC_EVENT, "exchange_event": schemas.EXCHANGE_EVENT}
+        return store.exists("dex_pair") and not any(store.has_rows_outside(*fact, as_of) for fact in facts.items())
 
     @cached_property
     def pairs(self) -> DataFrame:

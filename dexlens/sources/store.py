@@ -69,6 +69,13 @@ class TableStore:
             return self.spark.createDataFrame([], StructType(list(schema.fields) + self._part_fields(name, part)))
         return df
 
+    def read_stream(self, name: str, schema: StructType, max_files: int | None = None) -> DataFrame:
+        """The rows as they are stored, those of a rewritten partition again."""
+        reader = self.spark.readStream.schema(StructType(list(schema.fields) + self._part_fields(name, BATCH)))
+        if max_files is not None:
+            reader = reader.option("maxFilesPerTrigger", max_files)
+        return reader.option("ignoreMissingFiles", "true").parquet(self.path(name)).select(*schema.fieldNames())
+
     @staticmethod
     def _part_fields(name: str, part: str) -> list:
         fields = [_long_field(part)]
@@ -86,6 +93,12 @@ class TableStore:
             df = df.where((F.col(DAY) <= F.to_date(F.timestamp_seconds(F.lit(until)))) & (F.col("created_at") <= until))
         return df.select(*schema.fieldNames())
 
+    def has_rows_outside(self, name: str, schema: StructType, until: int) -> bool:
+        """Whether any stored row was created after ``until`` or has no creation time."""
+        day = F.col(DAY).isNull() | (F.col(DAY) >= F.to_date(F.timestamp_seconds(F.lit(until))))
+        late = F.col("created_at").isNull() | (F.col("created_at") > until)
+        return not self.read_partitioned(name, schema).where(day & late).isEmpty()
+
     def before(self, name: str, schema: StructType, batch: int) -> DataFrame:
         """Rows written by batches older than ``batch`` (partition-pruned)."""
         return self.read_partitioned(name, schema).where(F.col(BATCH) < batch).select(*schema.fieldNames())

@@ -11,6 +11,7 @@ from dexlens.streaming.decoder import stream_decode_events
 from dexlens.streaming.feed import relay_message_feed, stream_ingest_lag
 from dexlens.streaming.indexer import stream_index_messages
 from dexlens.streaming.pools import stream_pool_state
+from dexlens.streaming.services import run_services
 
 __all__ = [
     "stream_index_messages",
@@ -18,4 +19,5 @@ __all__ = [
     "stream_pool_state",
     "stream_ingest_lag",
     "relay_message_feed",
+    "run_services",
 ]
