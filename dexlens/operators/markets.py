@@ -35,16 +35,11 @@ def token_candles(swaps_with_pool: DataFrame, tokens: DataFrame, params: MartPar
                  WHEN src_token = '{params.native}' THEN struct(dst_token AS token, dst_amount AS amount, src_amount AS native)
             END AS _l""",
     )
-    known = tokens.select(F.col("id").alias("token"), "decimals")
-    priced = (
+    hours = (
         legs.select("id", "created_at", "created_lt", "_l.*")
         .where((F.col("token") != F.lit(params.native)) & (F.col("amount") != 0))
-        .join(known, "token")
-        .withColumn("_raw", F.col("native").cast("double") / F.col("amount").cast("double"))
-        .withColumn("price", whole_token_price(F.col("_raw"), F.col("decimals"), params.native_decimals))
-    )
-    return (
-        priced.groupBy("token", F.expr(_period(HOUR)).alias("_hour"))
+        .withColumn("price", F.col("native").cast("double") / F.col("amount").cast("double"))
+        .groupBy("token", F.expr(_period(HOUR)).alias("_hour"))
         .agg(
             F.min(F.struct(*ORDER, "price"))["price"].alias("open"),
             F.max("price").alias("high"),
@@ -53,16 +48,16 @@ def token_candles(swaps_with_pool: DataFrame, tokens: DataFrame, params: MartPar
             F.count(F.lit(1)).alias("trades"),
             *amount_parts("native", params.native_decimals),
         )
-        .select(
-            "token",
-            F.timestamp_seconds(F.col("_hour") * HOUR).alias("hour"),
-            "open",
-            "high",
-            "low",
-            "close",
-            "trades",
-            units_of_parts(params.native_decimals).alias("volume"),
-        )
+    )
+    # Rescaling keeps the order of prices, so only the finished hours meet the token table.
+    known = tokens.select(F.col("id").alias("token"), "decimals")
+    scaled = [whole_token_price(F.col(c), F.col("decimals"), params.native_decimals).alias(c) for c in ("open", "high", "low", "close")]
+    return hours.join(known, "token").select(
+        "token",
+        F.timestamp_seconds(F.col("_hour") * HOUR).alias("hour"),
+        *scaled,
+        "trades",
+        units_of_parts(params.native_decimals).alias("volume"),
     )
 
 

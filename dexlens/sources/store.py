@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StructField, StructType
 
+from dexlens.session import make_folder
+
 BATCH = "batch"
 DAY = "day"
 # Fact tables keyed by chain time are also partitioned by the UTC day of
@@ -74,7 +76,7 @@ class TableStore:
         reader = self.spark.readStream.schema(StructType(list(schema.fields) + self._part_fields(name, BATCH)))
         if max_files is not None:
             reader = reader.option("maxFilesPerTrigger", max_files)
-        return reader.option("ignoreMissingFiles", "true").parquet(self.path(name)).select(*schema.fieldNames())
+        return reader.option("ignoreMissingFiles", "true").parquet(make_folder(self.spark, self.path(name))).select(*schema.fieldNames())
 
     @staticmethod
     def _part_fields(name: str, part: str) -> list:

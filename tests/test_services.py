@@ -13,6 +13,10 @@ from dexlens.plans.chain import Chain
 from dexlens.session import fresh_folder
 from dexlens.sources.raw import RawTables
 from dexlens.sources.store import TableStore
+from dexlens.streaming.common import FeedSource
+from dexlens.streaming.decoder import decode_stream
+from dexlens.streaming.indexer import index_stream
+from dexlens.streaming.services import Topic, message_trace, pool_stream
 
 TRACE = ["id", "type", "requests", "outcome", "stored_in", "pool"]
 
@@ -66,6 +70,25 @@ def test_services_go_on_after_a_stop(spark, tiny, tmp_path):
     same(after, expected_trace(spark, tiny))
 
 
+def test_services_wait_for_their_first_records(spark, tiny, tmp_path):
+    feed, root = tmp_path / "feed", str(tmp_path / "run")
+    feed.mkdir()
+    store, topic = TableStore(spark, f"{root}/tables"), Topic(f"{root}/requests")
+    queries = [
+        index_stream(spark, FeedSource(str(feed)), store, f"{root}/indexer", once=False, send=topic.send),
+        decode_stream(spark, tiny, store, f"{root}/decoder", once=False, requests=topic.request_stream(spark)),
+        pool_stream(spark, tiny, store, f"{root}/pools", once=False),
+    ]
+    try:
+        pq.write_table(pq.read_table(f"{tiny}/feed_records.parquet"), f"{feed}/a.parquet")
+        for query in queries:
+            query.processAllAvailable()
+    finally:
+        for query in queries:
+            query.stop()
+    same(rows(message_trace(store, topic), TRACE), expected_trace(spark, tiny))
+
+
 @pytest.mark.parametrize("as_of", [1710244800, 1709683200])
 def test_live_refresh_is_a_refresh_over_what_had_arrived(spark, folder, as_of):
     if not os.path.isdir(folder):
