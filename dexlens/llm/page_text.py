@@ -54,8 +54,8 @@ _TOKEN = re.compile(
     r"|<[/!?a-z][^>]*+>",
     re.I | re.S,
 )
-_LABEL = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
-_HIDDEN = re.compile(r"""\bhidden\b(?!\s*=\s*["']?until)|display\s*:\s*none""", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s"'>/=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s>"']++)))?+""")
+_DISPLAY = re.compile(r"(?:^|;)\s*display\s*:\s*([a-z-]+)")
 _ENDS_PARAGRAPH = frozenset("p div ul ol dl table section article aside header footer nav form h1 h2 h3 h4 h5 h6 pre blockquote main".split())
 
 
@@ -68,6 +68,24 @@ class _Open:
     inside: bool
 
 
+def _attributes(rest: str) -> dict[str, str]:
+    """The attributes in a start tag, names and values in lower case; the first of a name counts."""
+    found: dict[str, str] = {}
+    for name, *values in _ATTRIBUTE.findall(rest):
+        found.setdefault(name.lower(), "".join(values).lower())
+    return found
+
+
+def _hidden(attributes: dict[str, str]) -> bool:
+    """Whether an element is not shown.  What is hidden only until a search finds it counts as shown."""
+    display = _DISPLAY.findall(attributes.get("style", ""))
+    return (
+        attributes.get("hidden", "until-found") != "until-found"
+        or attributes.get("aria-hidden") == "true"
+        or bool(display) and display[-1] == "none"
+    )
+
+
 def blocks(page: str) -> Iterator[tuple[str, str, bool, bool]]:
     """The page's text in order as (path, text, whether in the article, whether to be read).
 
@@ -102,12 +120,12 @@ def blocks(page: str) -> Iterator[tuple[str, str, bool, bool]]:
             if stack[i].tag not in _INLINE:
                 break
         top = stack[-1]
-        rest = token["rest"]
-        labels = " ".join(a or b or c for a, b, c in _LABEL.findall(rest)).lower() if "=" in rest else ""
+        attributes = _attributes(token["rest"]) if token["rest"] else {}
+        labels = " ".join(attributes[a] for a in ("class", "id", "role") if attributes.get(a))
         path = f"{top.path}/{tag}.{re.sub(r'[0-9]+', '0', labels)}" if labels else f"{top.path}/{tag}"
         named = bool(labels) and tag not in ("html", "body", "main") and not _NAMES.isdisjoint(re.split(r"[^a-z]+", labels))
         article = tag in ("article", "main") and not named
-        skipped = tag in _UNREAD or tag in _ASIDE or tag == "header" and not top.inside or bool(rest) and _HIDDEN.search(rest) is not None
+        skipped = tag in _UNREAD or tag in _ASIDE or tag == "header" and not top.inside or _hidden(attributes)
         # A wrapper called after its sidebar still holds the article.
         kept_out = top.skipped and not (article and top.by_name)
         stack.append(_Open(tag, path, skipped or named or kept_out, (named or top.by_name) and not skipped, top.inside or article))

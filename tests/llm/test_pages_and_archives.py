@@ -25,6 +25,9 @@ from dexlens.llm.page_text import deduce_templates, extract_text, main_text
         ("<header>h</header><aside>s</aside><p>a<!-- <p>c --><script>'<p>'</script> b<style>x", "a b"),
         ("<article><header><h1>T</h1></header><p hidden>x</p>a<p title='>'>b</article>", "T a b"),
         ("<p>a</p></article></div>b<3 <p", "a b<3 <p"),
+        ("<body class='overflow-hidden' style='overflow:hidden'><article aria-hidden=false>a</article>", "a"),
+        ("<p data-note='display:none' title='hidden'>a<p hidden=until-found>b<p style='color:red; display: block'>c", "a b c"),
+        ("<p HIDDEN>x<p hidden=''>x<p aria-hidden='true'>x<p style='color:red;display : none'>x<p>a", "a"),
     ],
 )
 def test_main_text(page, text):
