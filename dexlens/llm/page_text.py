@@ -39,14 +39,20 @@ INLINE = (
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr q rp rt ruby s samp small "
     "span strike strong sub sup time tt u var wbr"
 )
-#: Words in a class, id or role that say an element is not part of the article.
+#: Elements that are never judged by what they are called.
+TEXT = "html body main article h1 h2 h3 h4 h5 h6"
+#: Whole class names, ids and roles that say an element is not part of the article.
 NAMES = (
     "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies "
     "copyright disqus footer login masthead menu modal nav navbar navigation newsletter notice overlay pager pagination popup "
-    "promo promoted related replies respond search share sharing sidebar signup skip social sponsor sponsored subscribe toolbar"
+    "promo promoted related replies respond search share sharing sidebar signup skip social sponsor sponsored subscribe toolbar "
+    "ad-banner ad-container ad-slot ad-unit ad-wrapper adsbygoogle comment-body comment-form comment-list comment-respond "
+    "comments-area cookie-banner cookie-consent cookie-notice main-menu main-navigation nav-links nav-menu newsletter-signup "
+    "page-footer post-navigation related-articles related-posts share-buttons sharedaddy sidebar-widget site-footer "
+    "site-navigation skip-link social-links social-share widget-area"
 )
 
-_UNREAD, _ASIDE, _VOID, _INLINE, _NAMES = (frozenset(x.split()) for x in (UNREAD, ASIDE, VOID, INLINE, NAMES))
+_UNREAD, _ASIDE, _VOID, _INLINE, _TEXT, _NAMES = (frozenset(x.split()) for x in (UNREAD, ASIDE, VOID, INLINE, TEXT, NAMES))
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(?P<raw>script|style|noscript|template|textarea|title|iframe)\b[^>]*+>.*?(?:</(?P=raw)\s*+>|\Z)"
@@ -123,11 +129,12 @@ def blocks(page: str) -> Iterator[tuple[str, str, bool, bool]]:
         attributes = _attributes(token["rest"]) if token["rest"] else {}
         labels = " ".join(attributes[a] for a in ("class", "id", "role") if attributes.get(a))
         path = f"{top.path}/{tag}.{re.sub(r'[0-9]+', '0', labels)}" if labels else f"{top.path}/{tag}"
-        named = bool(labels) and tag not in ("html", "body", "main") and not _NAMES.isdisjoint(re.split(r"[^a-z]+", labels))
-        article = tag in ("article", "main") and not named
+        called = bool(labels) and not _NAMES.isdisjoint(labels.split())
+        named = called and tag not in _TEXT
+        article = tag in ("article", "main")
         skipped = tag in _UNREAD or tag in _ASIDE or tag == "header" and not top.inside or _hidden(attributes)
-        # A wrapper called after its sidebar still holds the article.
-        kept_out = top.skipped and not (article and top.by_name)
+        # A wrapper called after its sidebar still holds the article; an article among comments is a comment.
+        kept_out = top.skipped and not (article and top.by_name and not called)
         stack.append(_Open(tag, path, skipped or named or kept_out, (named or top.by_name) and not skipped, top.inside or article))
         yield path, "", stack[-1].inside, not stack[-1].skipped
     if at < len(page):

@@ -27,6 +27,9 @@ from dexlens.llm.page_text import deduce_templates, extract_text, main_text
         ("<p>a</p></article></div>b<3 <p", "a b<3 <p"),
         ("<body class='overflow-hidden' style='overflow:hidden'><article aria-hidden=false>a</article>", "a"),
         ("<p data-note='display:none' title='hidden'>a<p hidden=until-found>b<p style='color:red; display: block'>c", "a b c"),
+        ("<article class='post category-social'><h2 id=related-work>a</h2><section id=search-results>b</section></article><p>x", "a b"),
+        ("<article><div class='entry-content no-sidebar'>a</div><h3 class=related>b</h3><div class='box related'>x</div></article>", "a b"),
+        ("<article>a</article><div id=comments><article class=comment-body>x</article></div>", "a"),
         ("<p HIDDEN>x<p hidden=''>x<p aria-hidden='true'>x<p style='color:red;display : none'>x<p>a", "a"),
     ],
 )
