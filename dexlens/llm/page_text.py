@@ -2,10 +2,15 @@
 
 Every element of a page is a token, named by its path of tags and classes.  Tokens that occur equally
 often on each page of a host form an equivalence class; a class of several tokens on several pages was
-written by the host's template, not by an author.  Classes nest by path, and the text slots between
-their elements that hold the same words on every page are part of the template.  What remains are the
-slots that authors fill.  Of those, elements that say what they are (menus, forms, adverts, reader
-comments and so on) are left out, and an ``article`` or ``main`` element wins over text beside it.
+written by the host's template, not by an author.  A class is valid if its pages tell different
+stories, as copies of one page agree in everything, and an element counts only where all elements around
+it are in valid classes too.  The order of a class's elements does not matter: an element's own tags bound
+its slot.  Slots that hold the same words on every page are part of the template, inside articles too.
+
+What remains are the slots that authors fill.  Of those, elements that say what they are (menus, forms,
+adverts, reader comments and so on) are left out; a class name or id says so only where the element recurs
+on the host.  If a single ``article`` or ``main`` element has as much text as any slot beside it, it is the
+article; otherwise all slots stay.
 
 A page's occurrence vector entries are summed up as one exclusive-or of hashes per token, so classes
 are found by grouping small rows and a host with a third of all pages is no single task's load.
@@ -17,7 +22,6 @@ import html as entities
 import re
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
 from urllib.parse import urlsplit
 
 import numpy as np
@@ -61,6 +65,8 @@ _TOKEN = re.compile(
     re.I | re.S,
 )
 _ATTRIBUTE = re.compile(r"""([^\s"'>/=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s>"']++)))?+""")
+#: What is known of an element path on a host: found with different stories, in a valid class, always the same text.
+RECURS, TEMPLATE, FIXED = 1, 2, 4
 _DISPLAY = re.compile(r"(?:^|;)\s*display\s*:\s*([a-z-]+)")
 _ENDS_PARAGRAPH = frozenset("p div ul ol dl table section article aside header footer nav form h1 h2 h3 h4 h5 h6 pre blockquote main".split())
 
@@ -71,7 +77,9 @@ class _Open:
     path: str
     skipped: bool
     by_name: bool
-    inside: bool
+    inside: int
+    written: bool
+    fixed: bool
 
 
 def _attributes(rest: str) -> dict[str, str]:
@@ -92,23 +100,27 @@ def _hidden(attributes: dict[str, str]) -> bool:
     )
 
 
-def blocks(page: str) -> Iterator[tuple[str, str, bool, bool]]:
-    """The page's text in order as (path, text, whether in the article, whether to be read).
+def blocks(page: str, known: Callable[[str], int] = lambda path: 0) -> Iterator[tuple[str, str, int, bool, bool]]:
+    """The page's text in order as (path, text, number of the marked element around it or 0, whether to
+    be read, whether the template's).
 
-    An element start gives an entry without text.  A block ends in white space.
+    ``known`` tells what the host's template says of a path.  An element start gives an entry without
+    text.  A block ends in white space.
     """
-    stack = [_Open("", "", False, False, False)]
+    host = known("")
+    stack = [_Open("", "", False, False, 0, bool(host & TEMPLATE), host & (TEMPLATE | FIXED) == TEMPLATE | FIXED)]
+    marks = 0
     at = 0
     for token in _TOKEN.finditer(page):
         top = stack[-1]
         if token.start() > at:
-            yield top.path, page[at : token.start()], top.inside, not top.skipped
+            yield top.path, page[at : token.start()], top.inside, not top.skipped, top.fixed
         at = token.end()
         tag = (token["tag"] or "").lower()
         if not tag:
             continue
         if tag not in _INLINE:
-            yield top.path, " ", top.inside, not top.skipped
+            yield top.path, " ", top.inside, not top.skipped, top.fixed
         if token["end"]:
             for i in range(len(stack) - 1, 0, -1):
                 if stack[i].tag == tag:
@@ -130,15 +142,21 @@ def blocks(page: str) -> Iterator[tuple[str, str, bool, bool]]:
         labels = " ".join(attributes[a] for a in ("class", "id", "role") if attributes.get(a))
         path = f"{top.path}/{tag}.{re.sub(r'[0-9]+', '0', labels)}" if labels else f"{top.path}/{tag}"
         called = bool(labels) and not _NAMES.isdisjoint(labels.split())
-        named = called and tag not in _TEXT
+        here = known(path)
+        named = called and tag not in _TEXT and (here & RECURS > 0 or not host & TEMPLATE)
         article = tag in ("article", "main")
         skipped = tag in _UNREAD or tag in _ASIDE or tag == "header" and not top.inside or _hidden(attributes)
         # A wrapper called after its sidebar still holds the article; an article among comments is a comment.
         kept_out = top.skipped and not (article and top.by_name and not called)
-        stack.append(_Open(tag, path, skipped or named or kept_out, (named or top.by_name) and not skipped, top.inside or article))
-        yield path, "", stack[-1].inside, not stack[-1].skipped
+        marks += article and not top.inside
+        inside = top.inside or (marks if article else 0)
+        written = top.written and here & TEMPLATE > 0
+        by_name = (named or top.by_name) and not skipped
+        stack.append(_Open(tag, path, skipped or named or kept_out, by_name, inside, written, written and here & FIXED > 0))
+        yield path, "", inside, not stack[-1].skipped, stack[-1].fixed
     if at < len(page):
-        yield stack[-1].path, page[at:], stack[-1].inside, not stack[-1].skipped
+        top = stack[-1]
+        yield top.path, page[at:], top.inside, not top.skipped, top.fixed
 
 
 def host_of(url: str | None) -> str:
@@ -153,39 +171,55 @@ def _slot(host: str, path: str) -> int:
     return xxhash.xxh64_intdigest(f"{host}\0{path}")
 
 
+def _story(words: dict[str, str], read: set[str]) -> int:
+    """A hash of the page's long texts, which copies of a page share whatever stands around them."""
+    longest = max((len(words[path]) for path in read), default=0)
+    return xxhash.xxh64_intdigest("\0".join(words[path] for path in words if path in read and 2 * len(words[path]) >= longest))
+
+
 def deduce_templates(df: DataFrame, url: str = "url", html: str = "html", pages: int = 3) -> HashArrays:
-    """The slots that hold the same text on all of at least ``pages`` pages of a host, inside elements of
-    a class that at least two tokens share.  Pages without a host have no template."""
+    """What is known of the element paths of each host: ``RECURS`` on pages of two stories or more,
+    ``TEMPLATE`` in a class that at least two tokens share on pages of at least ``pages`` stories, and
+    ``FIXED`` with the same text on all of them.  Pages without a host have no template."""
     spark = df.sparkSession
     shards = min(int(spark.conf.get("spark.sql.shuffle.partitions")), 1 << 16)
     folder = mounted_folder(spark, "templates")
+    enough = max(pages, 2)
     signed = lambda values: pa.array(np.array(values, dtype=np.uint64).view(np.int64))
 
-    def flushed(seen: dict[tuple[str, str], list[int]]) -> pa.RecordBatch:
+    def flushed(seen: dict[tuple[str, str], tuple[int, int, int, set[int]]]) -> pa.RecordBatch:
         slots = [_slot(*k) for k in seen]
         hosts = [xxhash.xxh64_intdigest(host) for host, _ in seen]
-        vector, low, high, n = zip(*seen.values())
-        columns = [signed(hosts), signed(slots), signed(vector), signed(low), signed(high), pa.array(n, pa.int64())]
-        return pa.RecordBatch.from_arrays(columns, names=["host", "slot", "vector", "low", "high", "pages"])
+        vector, low, high, stories = zip(*seen.values())
+        told = pa.ListArray.from_arrays(np.cumsum([0, *map(len, stories)]).astype(np.int32), signed([x for own in stories for x in own]))
+        columns = [signed(hosts), signed(slots), signed(vector), signed(low), signed(high), told]
+        return pa.RecordBatch.from_arrays(columns, names=["host", "slot", "vector", "low", "high", "stories"])
 
     def tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: dict[tuple[str, str], list[int]] = {}
+        seen: dict[tuple[str, str], tuple[int, int, int, set[int]]] = {}
         for slab in slabs(batches, "html"):
             for key, link, page in zip(*(slab.column(c).to_pylist() for c in ("page", "url", "html"))):
                 if not page or not (host := host_of(link)):
                     continue
-                count: dict[str, int] = {}
+                count = {"": 1}
                 texts: dict[str, list[str]] = {}
-                for path, text, _, _ in blocks(page):
+                read: set[str] = set()
+                for path, text, _, wanted, _ in blocks(page):
                     if text:
                         texts.setdefault(path, []).append(text)
+                        if wanted:
+                            read.add(path)
                     else:
                         count[path] = count.get(path, 0) + 1
+                words = {path: " ".join("".join(parts).split()) for path, parts in texts.items()}
+                story = _story(words, read)
                 for path, n in count.items():
                     entry = xxhash.xxh64_intdigest(f"{key} {n}")
-                    words = xxhash.xxh64_intdigest(" ".join("".join(texts.get(path, ())).split()))
-                    vector, low, high, pages = seen.get((host, path), (0, words, words, 0))
-                    seen[host, path] = [vector ^ entry, min(low, words), max(high, words), pages + 1]
+                    text = xxhash.xxh64_intdigest(words.get(path, ""))
+                    vector, low, high, stories = seen.get((host, path)) or (0, text, text, set())
+                    if len(stories) < enough:
+                        stories.add(story)
+                    seen[host, path] = vector ^ entry, min(low, text), max(high, text), stories
             if len(seen) > 100_000:
                 yield flushed(seen)
                 seen = {}
@@ -194,42 +228,65 @@ def deduce_templates(df: DataFrame, url: str = "url", html: str = "html", pages:
 
     def store(group: pa.Table) -> pa.Table:
         shard = group["shard"][0].as_py()
-        write_array(folder, "slot", shard, np.sort(group["slot"].to_numpy().view(np.uint64)))
+        slots = group["slot"].to_numpy().view(np.uint64)
+        order = np.argsort(slots)
+        write_array(folder, "slot", shard, slots[order])
+        write_array(folder, "known", shard, group["known"].to_numpy()[order])
         return pa.table({"n": pa.array([group.num_rows], pa.int64())})
 
     def placed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             shard = shard_of(batch.column("slot").to_numpy().view(np.uint64), shards)
-            yield pa.RecordBatch.from_arrays([pa.array(shard), batch.column("slot")], names=["shard", "slot"])
+            yield pa.RecordBatch.from_arrays([pa.array(shard), *batch.columns], names=["shard", "slot", "known"])
 
     rows = df.select(F.monotonically_increasing_id().alias("page"), F.col(url).alias("url"), F.col(html).alias("html"))
-    seen = rows.mapInArrow(tokens, "host long, slot long, vector long, low long, high long, pages long")
+    seen = rows.mapInArrow(tokens, "host long, slot long, vector long, low long, high long, stories array<long>")
     seen = seen.groupBy("host", "slot").agg(
-        F.bit_xor("vector").alias("vector"), F.min("low").alias("low"), F.max("high").alias("high"), F.sum("pages").alias("pages")
-    )
-    classes = seen.where(F.col("pages") >= pages).groupBy("host", "vector").agg(
-        F.count("*").alias("tokens"), F.collect_list(F.when(F.col("low") == F.col("high"), F.col("slot"))).alias("same")
+        F.bit_xor("vector").alias("vector"), (F.min("low") == F.max("high")).alias("same"),
+        F.size(F.array_distinct(F.flatten(F.collect_list("stories")))).alias("stories"),
     )
-    slots = classes.where("tokens > 1").select(F.explode("same").alias("slot"))
-    slots.mapInArrow(placed, "shard int, slot long").groupBy("shard").applyInArrow(store, "n long").agg(F.sum("n")).collect()
-    return HashArrays(folder, shards, "slot", ())
+    classes = seen.where("stories > 1").groupBy("host", "vector").agg(F.collect_list(F.struct("slot", "same", "stories")).alias("tokens"))
+    valid = (F.size("tokens") > 1) & (F.col("token.stories") >= pages)
+    known = F.lit(RECURS) + F.when(valid, TEMPLATE + F.when(F.col("token.same"), FIXED).otherwise(0)).otherwise(0)
+    slots = classes.select("tokens", F.explode("tokens").alias("token")).select("token.slot", known.alias("known"))
+    slots.mapInArrow(placed, "shard int, slot long, known int").groupBy("shard").applyInArrow(store, "n long").agg(F.sum("n")).collect()
+    return HashArrays(folder, shards, "slot", ("known",))
+
+
+class _HostTemplate(dict[str, int]):
+    """What is known of each path of a host, looked up once."""
+
+    def __init__(self, templates: HashArrays, host: str):
+        self.templates, self.host = templates, host
+
+    def __missing__(self, path: str) -> int:
+        slot = np.array([_slot(self.host, path)], dtype=np.uint64)
+        self[path] = known = int(self.templates.get(slot)[0][0])
+        return known
 
 
 def _joined(parts: Iterable[str]) -> str:
     return " ".join(entities.unescape("".join(parts)).split())
 
 
-def main_text(page: str | None, fixed: Callable[[set[str]], set[str]] = lambda paths: set()) -> str:
-    """The text of the page's article, or else all text but that of asides and of the template.
+def main_text(page: str | None, known: Callable[[str], int] = lambda path: 0) -> str:
+    """The text of the slots that authors fill, or of the page's one marked article among them.
 
-    ``fixed`` tells which of some paths hold the same text on every page of the host.  It is not asked
-    about an article: a host may serve one article at several addresses.
+    ``known`` tells what the host's template says of a path.  Several marked elements may be cards that
+    lead to other pages, so they do not put the text beside them aside, nor does one with less text than
+    a slot beside it.
     """
-    shown = [(path, text, inside) for path, text, inside, wanted in blocks(page or "") if text and wanted]
-    if article := _joined(text for _, text, inside in shown if inside):
-        return article
-    template = fixed({path for path, text, _ in shown if text.strip()})
-    return _joined(text if path not in template else " " for path, text, _ in shown)
+    shown = [(path, " " if fixed else text, inside) for path, text, inside, wanted, fixed in blocks(page or "", known) if text and wanted]
+    marked: dict[int, int] = {}
+    beside: dict[str, int] = {}
+    for path, text, inside in shown:
+        if n := len(text.strip()):
+            if inside:
+                marked[inside] = marked.get(inside, 0) + n
+            else:
+                beside[path] = beside.get(path, 0) + n
+    only = len(marked) == 1 and max(marked.values()) >= max(beside.values(), default=0)
+    return _joined(text for _, text, inside in shown if inside or not only)
 
 
 def extract_text(
@@ -244,15 +301,11 @@ def extract_text(
     rows = df.select(*rest, html) if url in rest else df.select(*rest, html, F.lit(None).cast("string").alias(url))
     schema = StructType([*df.select(*rest).schema.fields, StructField(name, StringType())])
 
-    def fixed_paths(host: str, paths: set[str]) -> set[str]:
-        by_slot = {_slot(host, path): path for path in paths}
-        slots = np.array(sorted(by_slot), dtype=np.uint64)
-        return {by_slot[s] for own, _, _, found in templates.probe(slots) for s in slots[own][found].tolist()}
-
     def extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for slab in slabs(batches, html):
-            pages = zip(slab.column(url).to_pylist(), slab.column(html).to_pylist())
-            texts = [main_text(page, partial(fixed_paths, host_of(link))) for link, page in pages]
+            hosts = [host_of(link) for link in slab.column(url).to_pylist()]
+            known = {host: _HostTemplate(templates, host) for host in set(hosts)}
+            texts = [main_text(page, known[host].__getitem__) for host, page in zip(hosts, slab.column(html).to_pylist())]
             yield pa.RecordBatch.from_arrays([*(slab.column(c) for c in rest), pa.array(texts, pa.string())], names=[*rest, name])
 
     return rows.mapInArrow(extract, schema)

@@ -48,6 +48,26 @@ def test_template_slots_go_where_no_article_is_marked(spark):
     assert extract_text(df.limit(0), deduce_templates(df.limit(0))).count() == 0
 
 
+def test_template_decides_on_pages_with_marked_elements(spark):
+    story = "<div class=story><p>a long story number {0} of this host</p></div>"
+    cards = "<article class=card>teaser {0}</article>"
+    layout = "<html><body><div class=top>Our site</div>{}<div class=end>All rights</div>"
+    boxed = "<article><div class=call>Write to us</div><p>story {0} of the host</p></article>"
+    related = "<article><p>story {0} of the host</p>{1}</article><div class=ad>buy {0}</div>"
+    copy = "<article><p>one story</p><div class=x><i>its end</i></div></article><div class=date>{0}</div>"
+    rows = [(i, f"http://{host}.example/{i}", layout.format(body.format(i, "<div class=related>work</div>" if i == 2 else "")))
+            for host, body in {"div": story + cards, "cards": story + cards * 2, "boxed": boxed, "own": related, "copy": copy}.items() for i in range(4)]
+    df = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(3)
+    found = {r.url[7:].replace(".example", ""): r.text for r in extract_text(df, deduce_templates(df)).collect()}
+    for i in range(4):
+        long = f"a long story number {i} of this host"
+        assert found[f"div/{i}"] == f"{long} teaser {i}"
+        assert found[f"cards/{i}"] == f"{long} teaser {i} teaser {i}"
+        assert found[f"boxed/{i}"] == f"story {i} of the host"
+        assert found[f"own/{i}"] == f"story {i} of the host" + " work" * (i == 2)
+        assert found[f"copy/{i}"] == "one story its end"
+
+
 def test_pages(spark, tiny):
     pages = spark.read.parquet(f"{tiny}/pages.parquet")
     for r in extract_text(pages.withColumn("source", pages.html), deduce_templates(pages)).collect():
