@@ -20,10 +20,12 @@ from dexlens.llm.storage import stored
 from dexlens.llm.word_bpe import build_word_table, encode_texts
 
 
-def _kept(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose id is among ``ids``."""
-    wanted = ids.select(F.col("doc_id").alias("_kept_id"))
-    return docs.join(wanted, F.col("doc_id").eqNullSafe(F.col("_kept_id")), "left_semi")
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number of its own for each row in ``_row``, since ids may be shared or null.
+
+    Stored, so that every later reading finds the same numbers.
+    """
+    return stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -33,9 +35,12 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps the document with the smallest id of each near-duplicate group."""
-    groups = near_duplicates(docs, words=4, radius=4)
-    return _kept(docs, groups.where("doc_id <=> component_id"))
+    """Keeps one row of each near-duplicate group: the one with the smallest id, null being the largest."""
+    rows = _numbered(docs)
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    groups = near_duplicates(rows.select(order.alias("_order"), "text"), key="_order", words=4, radius=4)
+    first = groups.where("_order._row = component_id._row").select("_order._row")
+    return rows.join(first, "_row", "left_semi").select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -52,8 +57,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents that hold ten consecutive words of a benchmark item."""
-    found = find_contamination(docs, spark.read.parquet(f"{folder}/benchmark.parquet"), size=10)
-    return _kept(docs, found.where("n_hit = 0"))
+    rows = _numbered(docs)
+    found = find_contamination(rows, spark.read.parquet(f"{folder}/benchmark.parquet"), key="_row", size=10)
+    return rows.join(found.where("n_hit = 0").select("_row"), "_row", "left_semi").select(*docs.columns)
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
