@@ -29,8 +29,14 @@ def _numbered(docs: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops documents in no language that the corpus is labelled with: null texts and texts without letters."""
-    found = identify_language(docs, fit_profiles(docs), name="_language", score="_likeness")
+    """Drops documents in no language: null texts and texts without letters.
+
+    Without a labelled document no language can be learned, and the letters alone decide.
+    """
+    profiles = fit_profiles(docs)
+    if not profiles.names:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = identify_language(docs, profiles, name="_language", score="_likeness")
     return found.where(F.col("_language") != UNDETERMINED).select(*docs.columns)
 
 

@@ -31,3 +31,10 @@ def test_rows_with_a_benchmark_passage_go_whatever_their_id(spark, tmp_path):
     spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     docs = _docs(spark, [(1, clean, "en"), (1, f"so {item} end", "en"), (None, item, "en"), (None, clean, "en"), (2, None, "en")])
     assert _rows(stages.drop_benchmark_passages(spark, docs, str(tmp_path))) == sorted([(1, clean), (None, clean), (2, None)], key=repr)
+
+
+def test_texts_with_letters_stay_without_any_label(spark):
+    texts = ["some words", "é", "新聞", None, "", "12 ?!"]
+    for label in (None, "en"):
+        docs = _docs(spark, [(i, text, label) for i, text in enumerate(texts)])
+        assert _rows(stages.keep_known_languages(spark, docs, "")) == list(enumerate(texts[:3]))
