@@ -54,9 +54,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
     ``n_chars`` follows the text.  A document that consists of such passages stays, with an empty text.
     """
-    marked = mark_repeats(docs, build_repeat_table(docs, size=200), spans="_repeats", kept="_kept")
-    rest = F.expr("replace(make_valid_utf8(cast(_kept AS string)), '\\uFFFD', '')")
-    text = F.when(F.size("_repeats") > 0, rest).otherwise(F.col("text"))
+    marked = mark_repeats(docs, build_repeat_table(docs, size=200), spans="_repeats", kept="_kept", whole=True)
+    text = F.when(F.size("_repeats") > 0, F.col("_kept").cast("string")).otherwise(F.col("text"))
     cut = marked.withColumn("text", text).withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
     return cut.select(*docs.columns)
 

@@ -315,11 +315,28 @@ def build_repeat_table(df: DataFrame, text: str = "text", size: int = 200) -> Re
     return table
 
 
-def mark_repeats(df: DataFrame, table: RepeatTable, text: str = "text", spans: str = "repeats", kept: str = "kept") -> DataFrame:
+def _cut_characters(data: np.ndarray, edge: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Places of the bytes outside the spans whose character lies partly inside one; ``edge`` bounds the texts."""
+    inner = (data & 0xC0) == 0x80
+    found = []
+    for _ in range(3):
+        start = start[~edge[start]]
+        start = start[inner[start]] - 1
+        end = end[~edge[end]]
+        end = end[inner[end]]
+        found += [start, end]
+        end = end + 1
+    return np.concatenate(found)
+
+
+def mark_repeats(
+    df: DataFrame, table: RepeatTable, text: str = "text", spans: str = "repeats", kept: str = "kept", whole: bool = False
+) -> DataFrame:
     """``df`` with two last columns: ``spans``, the maximal runs of bytes covered by repeated strings
     (``start`` and ``length`` in UTF-8 bytes), and ``kept``, the other bytes end to end.
 
-    Every occurrence is marked, the first one too.  A null text has no spans and keeps no bytes.
+    Every occurrence is marked, the first one too.  A null text has no spans and keeps no bytes.  With
+    ``whole``, what a span leaves of a character that it cuts in two is not kept.
     Columns of these names that ``df`` has already are replaced.
     """
     df = df.drop(spans, kept)
@@ -339,6 +356,8 @@ def mark_repeats(df: DataFrame, table: RepeatTable, text: str = "text", spans: s
             own = start - np.repeat(offsets[:-1], np.diff(per_text))
             runs = pa.StructArray.from_arrays([pa.array(own), pa.array(end - start)], names=["start", "length"])
             lists = pa.ListArray.from_arrays(pa.array(per_text, pa.int32()), runs)
+            if whole:
+                gone[_cut_characters(data, edge, start, end)] = True
             rest, at = data[~gone].tobytes(), np.concatenate([[0], np.cumsum(~gone)])[offsets].tolist()
             left = pa.array([rest[a:b] for a, b in zip(at, at[1:])], pa.binary())
             yield pa.RecordBatch.from_arrays([*slab.columns, lists, left], names=[*slab.schema.names, spans, kept])

@@ -38,3 +38,13 @@ def test_texts_with_letters_stay_without_any_label(spark):
     for label in (None, "en"):
         docs = _docs(spark, [(i, text, label) for i, text in enumerate(texts)])
         assert _rows(stages.keep_known_languages(spark, docs, "")) == list(enumerate(texts[:3]))
+
+
+def test_only_characters_cut_in_two_go_with_a_repeat(spark):
+    # Made up for the test: texts with replacement characters of their own, and repeats that end inside a character.
+    passage = _words("again", 40)
+    # "é" and "è" share their first byte, "é" and "©" their last one; the emoji share three of four bytes.
+    docs = _docs(spark, [(1, f"a\ufffd é{passage}é \ufffdb", "en"), (2, f"c ©{passage}è d", "en"), (3, f"\ufffd{passage}😀", "en"), (4, f"x{passage}😁y", "en")])
+    found = stages.cut_repeated_passages(spark, docs, "")
+    assert _rows(found) == [(1, "a\ufffd  \ufffdb"), (2, "c  d"), (3, "\ufffd"), (4, "xy")]
+    assert all(r.n_chars == len(r.text) for r in found.collect())
