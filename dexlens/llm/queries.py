@@ -14,6 +14,7 @@ from dexlens.llm.max_score import top_inner_products, whole_numbers
 from dexlens.llm.page_text import deduce_templates, extract_text
 from dexlens.llm.repeats import build_repeat_table, mark_repeats
 from dexlens.llm.simhash import near_duplicates
+from dexlens.llm.token_alignment import align_tokens
 from dexlens.llm.token_counts import count_tokens
 from dexlens.llm.word_bpe import build_word_table, encode_texts
 
@@ -99,3 +100,9 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     pages = _table(spark, folder, "pages").select("page_id", "url", "html")
     texts = extract_text(pages, deduce_templates(pages))
     return texts.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def document_token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in every document, and how usual its token pairs are."""
+    docs = _table(spark, folder, "documents")
+    return align_tokens(docs, _vocabulary("byte_bpe_50k.json"), _vocabulary("piece_bpe_32k.model"))

@@ -30,3 +30,10 @@ def mounted_folder(spark: SparkSession, name: str) -> str:
     if scheme:
         raise ValueError(f"spark.checkpoint.dir must be a mounted folder to be memory-mapped, not {scheme}://")
     return rest
+
+
+def shard_count(df: DataFrame, size: int = 64 << 20) -> int:
+    """How many shards to cut a table into that grows with ``df``: one for every ``size`` bytes of input, and
+    at least one per shuffle partition.  A shard is one task's load, so it must not grow with the corpus."""
+    read = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return min(max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-read // size)), 1 << 16)
