@@ -9,6 +9,8 @@ text, so a wide projection is one call to the JVM rather than hundreds.
 
 from __future__ import annotations
 
+import re
+
 
 def parse_once(df, text: str, alias: str):
     """Adds the VARIANT of the JSON text column ``text``, parsed exactly once per row.
@@ -31,17 +33,45 @@ def with_leaves(df, source: str, paths: dict[str, str], text: str | None = None)
     ``schema_of_variant`` runs once per row.  Filters on values derived from
     them must sit above a ``barrier``.  With the JSON text column ``text``, a
     number's digits as written are added as ``_x_<name>``: the parsed value
-    would show 1.0 as 1.
+    would show 1.0 as 1.  Of a repeated key both take the last value.
     """
     docs = df.selectExpr("*", *[f"try_variant_get({source}, '{p}', 'variant') AS _j_{n}" for n, p in paths.items()])
     typed = docs.selectExpr("*", *[f"schema_of_variant(_j_{n}) AS _t_{n}" for n in paths])
     if not text:
         return typed
     number = "_t_{0} = 'BIGINT' OR startswith(_t_{0}, 'DECIMAL')"
-    written = [f"CASE WHEN {number.format(n)} THEN get_json_object({text}, '{p}') END AS _x_{n}" for n, p in paths.items()]
+    written = [f"CASE WHEN {number.format(n)} THEN {text_at(text, p)} END AS _x_{n}" for n, p in paths.items()]
     return typed.selectExpr("*", *written)
 
 
+def text_at(text: str, path: str) -> str:
+    """The value at ``path`` (such as ``$.a.b[0]``) as it is written in the JSON text."""
+    steps = re.findall(r"\.(\w+)|\[(\d+)\]", path)
+    schema, value = "string", None
+    for name, _ in reversed(steps):
+        schema = f"struct<`{name}`:{schema}>" if name else f"array<{schema}>"
+    value = f"from_json({text}, '{schema}')"
+    for name, place in steps:
+        value = f"{value}.`{name}`" if name else f"get({value}, {place})"
+    return value
+
+
+def object_without(doc: str, text: str, keys: list[str]) -> str:
+    """JSON text of the object ``doc`` (parsed from ``text``) without some keys, every value unchanged.
+
+    A parsed number has 38 digits at most.  Texts with more in a row are rare; there, values other than strings are
+    copied from the text as they are written.
+    """
+    dropped = f"array({', '.join(repr(k) for k in keys)})"
+    kept = f"map_filter(try_variant_get({doc}, '$', 'map<string,variant>'), (k, v) -> NOT array_contains({dropped}, k))"
+    bare = lambda value: f"regexp_extract(to_json(array({value})), '(?s)^.(.*).$', 1)"
+    # The last of a repeated key counts, as in the parsed object.
+    written = f"element_at(filter(map_entries(from_json({text}, 'map<string,string>')), e -> e.key = k), -1).value"
+    entry = f"concat({bare('k')}, ':', CASE WHEN schema_of_variant(v) IN ('STRING', 'VOID') THEN {bare('v')} ELSE {written} END)"
+    copied = f"concat('{{', array_join(map_values(transform_values({kept}, (k, v) -> {entry})), ','), '}}')"
+    return f"CASE WHEN {text} RLIKE '[0-9]{{39}}' THEN {copied} ELSE to_json({kept}) END"
+
+
 def barrier(df):
     """The same rows, passed through a one-row generator.
 

@@ -18,7 +18,9 @@ from dexlens.operators import decode as D
 from dexlens.operators import ingest as I
 from dexlens.operators import markets as Q
 from dexlens.operators import pools as P
+from dexlens.operators import profits
 from dexlens.operators import reports as R
+from dexlens.operators import sandwiches
 from dexlens.operators import tokens as K
 from dexlens.operators import trades as T
 from dexlens.operators import tvl as V
@@ -499,3 +501,13 @@ def tvl_refresh_stored(spark, folder, as_of: int = AS_OF):
     refresh.seed_board(store, raw.board_snapshots)
     _track(_decode(_index(raw, store), store), store)
     return _refresh_stored(store, raw, as_of)[1]
+
+
+def realized_profit_fifo(spark, folder):
+    """Profit of every wallet and token, with what was sold matched to the oldest purchases."""
+    return profits.realized_profit_fifo(_chain(spark, folder, materialize=True).swaps_with_pool)
+
+
+def sandwich_trades(spark, folder, span: int = 60):
+    """Swaps that another wallet surrounded within ``span`` seconds."""
+    return sandwiches.sandwich_trades(_chain(spark, folder, materialize=True).swaps_with_pool, span)

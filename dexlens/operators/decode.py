@@ -66,14 +66,12 @@ def decoded_events(classified: DataFrame, inserted_at=None) -> DataFrame:
     stamp = "current_timestamp()" if inserted_at is None else inserted_at
     usable = classified.where("outcome = 'event'")
     typed = J.with_leaves(usable, "_body", {"function_id": "$.function_id", "name": "$.name"})
-    dropped = ", ".join(f"'{k}'" for k in EVENT_KEYS)
-    data = f"to_json(map_filter(try_variant_get(_body, '$', 'map<string,variant>'), (k, v) -> NOT array_contains(array({dropped}), k)))"
     return typed.selectExpr(
         "id",
         f"{J.bigint_of('function_id')} AS function_id",
         "created_at",
         f"{J.string_of('name')} AS name",
-        f"{data} AS data",
+        f"{J.object_without('_body', 'body', EVENT_KEYS)} AS data",
         f"{stamp} AS inserted_at",
         "_body",
         "body",

@@ -62,7 +62,7 @@ def refresh(store: TableStore, chain: Chain, as_of: int) -> DataFrame:
 
 def backfill_top_tokens(store: TableStore, chain: Chain, first: int, last: int, step: int) -> DataFrame:
     """Every snapshot of the grid, computed in one plan and written one partition per build time."""
-    store.write_snapshot(M.top_tokens_grid(chain, first, last, step), BOARD)
+    store.write_snapshot(M.top_tokens_grid(chain, first, last, step), BOARD, instants=range(first, last + 1, step))
     lo, hi = F.timestamp_seconds(F.lit(first)), F.timestamp_seconds(F.lit(last))
     return board(store).where((F.col("build_time") >= lo) & (F.col("build_time") <= hi))
 
@@ -72,6 +72,6 @@ def backfill_tvl(store: TableStore, chain: Chain, first: int, last: int, step: i
     leaderboard snapshots of the grid included, each from its own instant on)."""
     backfill_top_tokens(store, chain, first, last, step)
     rows = V.tvl_history_rows(M.tvl_grid(chain, board(store), first, last, step))
-    store.write_snapshot(rows, TVL)
+    store.write_snapshot(rows, TVL, instants=range(first, last + 1, step))
     lo, hi = F.timestamp_seconds(F.lit(first)), F.timestamp_seconds(F.lit(last))
     return tvl_history(store).where((F.col("build_time") >= lo) & (F.col("build_time") <= hi))

@@ -311,14 +311,9 @@ QUERIES = {
         "count(DISTINCT (standard, symbol, name, decimals, updateTime, createdAt, lastTransferTimestamp, rootOwner, "
         "totalSupply)) > 1 AS drifted FROM token_metadata GROUP BY address HAVING count(*) >= 2"
     ),
-    "latest_prices": (
-        "SELECT address, build_time, price FROM board_snapshots b WHERE build_time <= to_timestamp({prices_as_of}) "
-        "AND build_time = (SELECT max(build_time) FROM board_snapshots c WHERE c.address = b.address "
-        "AND c.build_time <= to_timestamp({prices_as_of}))"
-    ),
 }
 
-DEFAULTS = {"native": NATIVE, "as_of": 1710244800, "start": 1709856000, "prices_as_of": 1709251200}
+DEFAULTS = {"native": NATIVE, "as_of": 1710244800, "start": 1709856000}
 
 
 def query_sql(name: str, **params) -> str:

@@ -17,8 +17,10 @@ folder or a table location); nothing here deletes a path.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StructField, StructType
 
@@ -31,6 +33,14 @@ DAY = "day"
 DAY_PARTITIONED = {"messages", "decoded_events", "exchange_event", "sync_event"}
 VERSION = "version"
 SNAPSHOT = "snapshot_us"
+# So many ids may be sent to every task: about 100 bytes each.
+FEW_IDS = 500_000
+
+
+def chain_day(created_at: str = "created_at") -> Column:
+    """The UTC day that a row is stored under; null without a time that has one."""
+    in_range = f"{created_at} BETWEEN -62135596800 AND 253402300799"
+    return F.expr(f"CASE WHEN {in_range} THEN to_date(timestamp_seconds({created_at})) END")
 
 
 class TableStore:
@@ -105,6 +115,22 @@ class TableStore:
         """Rows written by batches older than ``batch`` (partition-pruned)."""
         return self.read_partitioned(name, schema).where(F.col(BATCH) < batch).select(*schema.fieldNames())
 
+    def matching(self, name: str, schema: StructType, wanted: DataFrame, batch: int | None = None) -> DataFrame:
+        """Stored rows whose ``id`` is among those of ``wanted``; with ``batch``, only of older batches.
+
+        The wanted ids go to the stored rows if there are few, as in a micro-batch, so that the table isn't
+        shuffled.  Where ``wanted`` has ``created_at`` and the table is stored by day, it must be the stored rows'
+        own, and only its days are read.  ``wanted`` is read several times.
+        """
+        if not self.exists(name):
+            return self.read(name, schema)
+        rows = self.read_partitioned(name, schema)
+        if batch is not None:
+            rows = rows.where(F.col(BATCH) < batch)
+        if name in DAY_PARTITIONED and "created_at" in wanted.columns:
+            rows = rows.where(on_days(wanted))
+        return rows.select(*schema.fieldNames()).join(few(wanted.select("id")), "id", "left_semi")
+
     def newest_before(self, name: str, schema: StructType, batch: int) -> DataFrame:
         """Rows of the newest batch older than ``batch`` (a table that is replaced per batch)."""
         newest = max((b for b in self.written(name, BATCH) if b < batch), default=None)
@@ -139,10 +165,9 @@ class TableStore:
         if name not in DAY_PARTITIONED:
             self._write(df, name, BATCH, batch)
             return
-        in_range = "created_at BETWEEN -62135596800 AND 253402300799"
         (
             df.withColumn(BATCH, F.lit(batch).cast("long"))
-            .withColumn(DAY, F.expr(f"CASE WHEN {in_range} THEN to_date(timestamp_seconds(created_at)) END"))
+            .withColumn(DAY, chain_day())
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(BATCH, DAY)
@@ -152,12 +177,21 @@ class TableStore:
     def write_version(self, df: DataFrame, name: str, version: int) -> None:
         self._write(df, name, VERSION, version)
 
-    def write_snapshot(self, df: DataFrame, name: str, build_time_col: str = "build_time") -> None:
+    def write_snapshot(
+        self, df: DataFrame, name: str, build_time_col: str = "build_time", instants: Collection[int] = ()
+    ) -> None:
         """Replace the snapshots present in ``df`` (one partition per build time).
 
         Rows are clustered by snapshot first, so each snapshot is one file
-        rather than one small file per writing task.
+        rather than one small file per writing task.  Earlier snapshots of the
+        ``instants`` (epoch seconds) that have no rows now are emptied.
         """
+        earlier = {i * 1_000_000 for i in instants} & set(self.written(name, SNAPSHOT))
+        if earlier:
+            df = df.persist()
+            now = {row[0] for row in df.select(F.unix_micros(F.col(build_time_col))).distinct().collect()}
+            for stale in sorted(earlier - now):
+                self._write(df.limit(0), name, SNAPSHOT, stale)
         (
             df.withColumn(SNAPSHOT, F.unix_micros(F.col(build_time_col)))
             .repartition(SNAPSHOT)
@@ -166,6 +200,8 @@ class TableStore:
             .partitionBy(SNAPSHOT)
             .parquet(self.path(name))
         )
+        if earlier:
+            df.unpersist()
 
     def replace_snapshot(self, df: DataFrame, name: str, as_of: int) -> None:
         """Makes ``df`` the only rows of the snapshot built at ``as_of`` (epoch seconds), even if it is empty."""
@@ -175,5 +211,19 @@ class TableStore:
         return self.read(name, schema, SNAPSHOT)
 
 
+def few(ids: DataFrame) -> DataFrame:
+    """``ids`` marked to be sent to every task if there are at most ``FEW_IDS``."""
+    return F.broadcast(ids) if ids.limit(FEW_IDS + 1).count() <= FEW_IDS else ids
+
+
+def on_days(rows: DataFrame) -> Column:
+    """Whether a stored row lies on a day on which one of ``rows`` was created (true of all beyond a thousand days)."""
+    days = [row[0] for row in rows.select(chain_day()).distinct().limit(1001).collect()]
+    if len(days) > 1000:
+        return F.lit(True)
+    found = F.coalesce(F.col(DAY).isin([day for day in days if day is not None]), F.lit(False))
+    return found | F.col(DAY).isNull() if None in days else found
+
+
 def _long_field(name: str) -> StructField:
     return StructField(name, LongType(), True)

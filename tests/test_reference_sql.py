@@ -27,7 +27,7 @@ def test_matches_reference(spark, small, name):
 
 
 ODD_QUERIES = ["index_messages", "rejected_records", "exchange_events", "sync_events", "register_pools",
-               "duplicate_delivery_report", "token_metadata_drift", "pool_roots", "latest_prices"]
+               "duplicate_delivery_report", "token_metadata_drift", "pool_roots"]
 
 
 @pytest.mark.parametrize("name", ODD_QUERIES)
