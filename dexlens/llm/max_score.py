@@ -1,10 +1,13 @@
 """Exact top-k search by inner product, with MaxScore pruning.
 
-A vector's components are its terms.  Per shard of vectors, a query's terms are ordered by how much
-they can add to a score there.  The essential terms are those that the best-so-far threshold cannot do
-without: their postings are read for the whole shard.  The non-essential terms are then probed one
-block at a time, and only for vectors that could still reach the threshold.  Every query keeps its
-best ``k`` of each shard, and the shards' lists are merged by Spark.
+A vector's components are its terms.  In a shard of vectors each term has a least and a greatest value, so a query
+knows what every term can add to a score there.  Its terms are ordered by how far apart these bounds are.  The
+*essential* terms are the widest ones, as few as it takes for all others together not to lift a vector into the best
+``k``.  Only their postings produce candidates; the other terms are probed a few at a time, for the vectors that can
+still compete.  As the ``k``-th best score rises, fewer terms are essential.
+
+Bounds and partial scores are doubles, compared with a margin for their rounding; what is left is scored in whole
+numbers.  Every query keeps its best ``k`` of each shard, and Spark merges the shards' lists.
 """
 
 from __future__ import annotations
@@ -13,11 +16,13 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql import Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dexlens.llm.storage import stored
+
 SHARD = 4096
+_CHUNK = 512
 _PROBE = 8
 
 
@@ -25,88 +30,104 @@ def _matrix(vectors: pa.Array, width: int | None = None) -> np.ndarray:
     """Lists of whole numbers as rows; shorter lists end in zeros."""
     sizes = np.diff(vectors.offsets.to_numpy())
     width = max(width or 0, int(sizes.max(initial=0)))
-    out = np.zeros((len(sizes), width))
+    out = np.zeros((len(sizes), width), dtype=np.int64)
     row = np.repeat(np.arange(len(sizes)), sizes)
     at = np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
     out[row, at] = vectors.flatten().to_numpy(zero_copy_only=False)
     return out
 
 
-def top_of_shard(query: np.ndarray, postings: np.ndarray, bounds: tuple[np.ndarray, np.ndarray], ids: np.ndarray, own: int, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Rows and scores of the ``k`` best vectors for ``query``, ties to the smaller id; ``own`` is left out.
-
-    ``postings`` has one row per term; ``bounds`` holds each term's least and greatest value.
-    """
-    low, high = np.minimum(query * bounds[0], query * bounds[1]), np.maximum(query * bounds[0], query * bounds[1])
-    terms = np.argsort(low - high, kind="stable")
-    rest = np.append(np.cumsum(high[terms][::-1])[::-1], 0.0)
-    least = np.append(np.cumsum(low[terms][::-1])[::-1], 0.0)
-    alive = np.flatnonzero(ids != own)
-    score = np.zeros(len(alive))
-    for a in range(0, len(terms), _PROBE):
-        probed = terms[a : a + _PROBE]
-        values = postings[probed] if len(alive) == postings.shape[1] else postings[np.ix_(probed, alive)]
-        score = score + query[probed] @ values
-        b = min(a + _PROBE, len(terms))
-        if len(alive) > k and b < len(terms):
-            threshold = np.partition(score, len(score) - k)[len(score) - k] + least[b]
-            keep = score + rest[b] >= threshold
-            alive, score = alive[keep], score[keep]
-    best = np.lexsort((ids[alive], -score))[:k]
-    return alive[best], score[best]
+class Shard:
+    """Vectors of whole numbers with their keys and row numbers, and the bounds of each term."""
+
+    def __init__(self, vectors: np.ndarray, keys: np.ndarray, rows: np.ndarray):
+        order = np.argsort(keys, kind="stable")
+        self.exact, self.keys, self.rows = vectors[order], keys[order], rows[order]
+        self.postings = np.ascontiguousarray(self.exact.T.astype(np.float64))
+        self.bounds = self.postings.min(axis=1), self.postings.max(axis=1)
+
+    def top(self, query: np.ndarray, own: int, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Keys and scores of the ``k`` best vectors for ``query``, ties to the smaller key; row ``own`` is left out."""
+        weights = query.astype(np.float64)
+        ends = weights * self.bounds[0], weights * self.bounds[1]
+        low, high = np.minimum(*ends), np.maximum(*ends)
+        terms = np.argsort(low - high, kind="stable")
+        # The best score of a vector that has the least of the first terms, by how many these are.
+        rest = np.append(np.cumsum(high[terms][::-1])[::-1], 0.0)
+        reach = np.append(0.0, np.cumsum(low[terms])) + rest
+        margin = 2.0**-50 * (len(terms) + 1) * np.maximum(np.abs(low), np.abs(high)).sum()
+        best, scores, threshold = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64), -np.inf
+        for a in range(0, len(self.keys), _CHUNK):
+            alive = np.arange(a, min(a + _CHUNK, len(self.keys)))
+            essential = int(np.argmax(reach < threshold)) if reach[-1] < threshold else len(terms)
+            first = terms[:essential]
+            score = weights[first] @ self.postings[first, a : a + _CHUNK]
+            for b in range(essential, len(terms) + _PROBE, _PROBE):
+                keep = score + rest[min(b, len(terms))] >= threshold
+                alive, score = alive[keep], score[keep]
+                if b >= len(terms) or not len(alive):
+                    break
+                probed = terms[b : b + _PROBE]
+                score = score + weights[probed] @ self.postings[np.ix_(probed, alive)]
+            alive = alive[self.rows[alive] != own]
+            best, scores = np.append(best, alive), np.append(scores, self.exact[alive] @ query)
+            order = np.lexsort((best, -scores))[:k]
+            best, scores = best[order], scores[order]
+            if len(best) == k:
+                threshold = float(scores[-1]) - 2 * margin
+        return self.keys[best], scores
 
 
 def top_inner_products(
-    vectors: DataFrame, queries: DataFrame, k: int = 10, key: str = "vec_id", vector: str = "vector"
+    vectors: DataFrame, queries: Column | str, k: int = 10, key: str = "vec_id", vector: str = "vector"
 ) -> DataFrame:
-    """The ``k`` vectors with the greatest inner product for each query, the query's own key left out.
+    """The ``k`` rows with the greatest inner product for each row that ``queries`` (a condition) holds for.
 
-    Vectors are arrays of whole numbers below 2**20 in size; shorter ones count as ending in zeros, and
-    rows with a null key, array or component take no part.  Returns ``query_id``, ``rank`` from 1,
-    ``key`` and ``score``; ties go to the smaller key.  Both sides are packed into blocks by a hash of
-    the key, and every block of vectors meets every block of queries.
+    Every row but the query's own may be found, also one with the same key.  Vectors are arrays of whole numbers whose
+    scores fit into 64 bits; shorter ones count as ending in zeros, and rows with a null key, array or component take no
+    part.  Returns ``query_id``, ``rank`` from 1, ``key`` and ``score``; ties go to the smaller key.  Rows are packed into
+    blocks, and every block of vectors meets every block of queries under a key of its own.
     """
-    spark = vectors.sparkSession
-
-    def packed(df: DataFrame, blocks: int) -> DataFrame:
-        whole = df.select(F.col(key).cast("long").alias("id"), F.col(vector).cast("array<long>").alias("v"))
-        whole = whole.where("id IS NOT NULL AND v IS NOT NULL AND NOT exists(v, x -> x IS NULL)")
-        return (
-            whole.groupBy(F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("block"))
-            .agg(F.collect_list(F.struct("id", "v")).alias("rows"))
-            .selectExpr("block", "rows.id AS ids", "rows.v AS vectors")
-        )
-
-    shards = vectors.count() // SHARD + 1
-    groups = queries.count() // SHARD + 1
-    side = packed(queries, groups).selectExpr("block AS q", "ids AS query_ids", "vectors AS query_vectors")
-    pairs = packed(vectors, shards).withColumn("q", F.explode(F.sequence(F.lit(0), F.lit(groups - 1)))).join(side, "q")
+    whole = vectors.select(
+        F.col(key).cast("long").alias("id"), F.col(vector).cast("array<long>").alias("v"), F.coalesce(F.expr(queries) if isinstance(queries, str) else queries, F.lit(False)).alias("asks")
+    )
+    whole = whole.where("id IS NOT NULL AND v IS NOT NULL AND NOT exists(v, x -> x IS NULL)")
+    # Stored, so that every reading finds the same row numbers.
+    whole = stored(whole.withColumn("row", F.monotonically_increasing_id()), "vectors")
+
+    def packed(df: DataFrame, blocks: int, name: str) -> DataFrame:
+        block = F.pmod(F.xxhash64("row"), F.lit(blocks)).alias(name)
+        rows = df.groupBy(block).agg(F.collect_list(F.struct("id", "row", "v")).alias("rows"))
+        return rows.selectExpr(name, *(f"rows.{c} AS {name}_{c}" for c in ("id", "row", "v")))
+
+    asking = whole.where("asks")
+    shards, groups = whole.count() // SHARD + 1, asking.count() // SHARD + 1
+    each = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    found = packed(whole, shards, "shard").withColumn("asked", each(groups))
+    pairs = found.join(packed(asking, groups, "asked").withColumn("shard", each(shards)), ["shard", "asked"])
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
-                ids, rows, query_ids, query_rows = (batch.column(c)[i].values for c in ("ids", "vectors", "query_ids", "query_vectors"))
-                asked = _matrix(query_rows)
-                found = _matrix(rows, asked.shape[1])
-                asked = np.pad(asked, ((0, 0), (0, found.shape[1] - asked.shape[1])))
-                ids, query_ids = ids.to_numpy(), query_ids.to_numpy()
-                postings = np.ascontiguousarray(found.T)
-                bounds = found.min(axis=0), found.max(axis=0)
-                out = [top_of_shard(q, postings, bounds, ids, own, k) for q, own in zip(asked, query_ids)]
+                part = {name: batch.column(name)[i].values for name in batch.schema.names}
+                asked = _matrix(part["asked_v"])
+                vectors = _matrix(part["shard_v"], asked.shape[1])
+                asked = np.pad(asked, ((0, 0), (0, vectors.shape[1] - asked.shape[1])))
+                shard = Shard(vectors, part["shard_id"].to_numpy(), part["shard_row"].to_numpy())
+                rows = part["asked_row"].to_numpy()
+                out = [shard.top(query, own, k) for query, own in zip(asked, rows)]
+                sizes = [len(keys) for keys, _ in out]
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array(np.repeat(query_ids, [len(r) for r, _ in out])),
-                        pa.array(ids[np.concatenate([r for r, _ in out])]),
-                        pa.array(np.concatenate([s for _, s in out]).astype(np.int64)),
+                        pa.array(np.repeat(rows, sizes)), pa.array(np.repeat(part["asked_id"].to_numpy(), sizes)),
+                        pa.array(np.concatenate([keys for keys, _ in out])), pa.array(np.concatenate([scores for _, scores in out])),
                     ],
-                    names=["query_id", "id", "score"],
+                    names=["row", "query_id", "id", "score"],
                 )
 
-    columns = pairs.select("ids", "vectors", "query_ids", "query_vectors").repartition(
-        max(shards * groups // 4, spark.sparkContext.defaultParallelism)
-    )
-    best = columns.mapInArrow(search, "query_id long, id long, score long")
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
+    columns = pairs.drop("shard", "asked").repartition(max(shards * groups // 4, vectors.sparkSession.sparkContext.defaultParallelism))
+    best = columns.mapInArrow(search, "row long, query_id long, id long, score long")
+    order = Window.partitionBy("row").orderBy(F.desc("score"), "id")
     ranked = best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", F.col("id").alias(key), "score")
 

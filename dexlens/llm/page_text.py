@@ -5,7 +5,8 @@ often on each page of a host form an equivalence class; a class of several token
 written by the host's template, not by an author.  A class is valid if its pages tell different
 stories, as copies of one page agree in everything, and an element counts only where all elements around
 it are in valid classes too.  The order of a class's elements does not matter: an element's own tags bound
-its slot.  Slots that hold the same words on every page are part of the template, inside articles too.
+its slot.  Slots that hold the same words on every page are part of the template, except inside articles, where
+stories share headings and sentences.
 
 What remains are the slots that authors fill.  Of those, elements that say what they are (menus, forms,
 adverts, reader comments and so on) are left out; a class name or id says so only where the element recurs
@@ -32,7 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from dexlens.llm.hash_arrays import HashArrays, shard_of, write_array
-from dexlens.llm.storage import mounted_folder
+from dexlens.llm.storage import mounted_folder, shard_count
 from dexlens.llm.words import slabs
 
 #: Elements whose content is never shown as text, or is not prose.
@@ -152,7 +153,7 @@ def blocks(page: str, known: Callable[[str], int] = lambda path: 0) -> Iterator[
         inside = top.inside or (marks if article else 0)
         written = top.written and here & TEMPLATE > 0
         by_name = (named or top.by_name) and not skipped
-        stack.append(_Open(tag, path, skipped or named or kept_out, by_name, inside, written, written and here & FIXED > 0))
+        stack.append(_Open(tag, path, skipped or named or kept_out, by_name, inside, written, written and here & FIXED > 0 and not inside))
         yield path, "", inside, not stack[-1].skipped, stack[-1].fixed
     if at < len(page):
         top = stack[-1]
@@ -182,7 +183,7 @@ def deduce_templates(df: DataFrame, url: str = "url", html: str = "html", pages:
     ``TEMPLATE`` in a class that at least two tokens share on pages of at least ``pages`` stories, and
     ``FIXED`` with the same text on all of them.  Pages without a host have no template."""
     spark = df.sparkSession
-    shards = min(int(spark.conf.get("spark.sql.shuffle.partitions")), 1 << 16)
+    shards = shard_count(df)
     folder = mounted_folder(spark, "templates")
     enough = max(pages, 2)
     signed = lambda values: pa.array(np.array(values, dtype=np.uint64).view(np.int64))

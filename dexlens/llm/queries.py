@@ -82,7 +82,7 @@ def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The ten best matches, by integer inner product, of every hundredth vector among all others."""
     vectors = whole_numbers(_table(spark, folder, "embeddings"))
-    return top_inner_products(vectors, vectors.where("vec_id % 100 = 0"), k=10)
+    return top_inner_products(vectors, "vec_id % 100 = 0", k=10)
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:

@@ -27,8 +27,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
 from dexlens.llm.hash_arrays import HashArrays, shard_of, write_array
-from dexlens.llm.storage import mounted_folder
-from dexlens.llm.words import all_of, byte_values, hash_ranges, mix, powers, slabs, text_bytes
+from dexlens.llm.storage import mounted_folder, shard_count
+from dexlens.llm.words import all_of, byte_values, give_back, hash_ranges, mix, powers, slabs, text_bytes
 
 _SLAB = 1 << 19
 _CHUNK = 1 << 19
@@ -197,7 +197,7 @@ def build_repeat_table(df: DataFrame, text: str = "text", size: int = 200) -> Re
     two by two, so an index never outgrows a task and no match is lost.
     """
     spark = df.sparkSession
-    shards = min(int(spark.conf.get("spark.sql.shuffle.partitions")), 1 << 16)
+    shards = shard_count(df)
     folder = mounted_folder(spark, "repeats")
     table = RepeatTable(folder, shards, size)
     per_part = _per_part(size)
@@ -294,6 +294,7 @@ def build_repeat_table(df: DataFrame, text: str = "text", size: int = 200) -> Re
             windows = np.array([len(s) - size + 1 for s in own])
             masks[a:b] = np.packbits(long[at] & (np.arange(_LONGEST) < windows[:, None]), axis=1)[place]
             a = b
+        give_back()
         some = masks.any(axis=1)
         out = packed(shard_of(keys[some], shards), keys[some], masks[some])
         return pa.Table.from_batches([out])

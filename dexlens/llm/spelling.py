@@ -17,9 +17,10 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from operator import add
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dexlens.llm.storage import stored
@@ -34,7 +35,7 @@ def bigram_counts(words: DataFrame, word: str = "word") -> dict[str, int]:
         found: Counter[str] = Counter()
         for batch in batches:
             for text in batch.column("word").to_pylist():
-                found.update(map("".join, zip(text, text[1:])))
+                found.update(map(add, text, text[1:]))
         yield pa.RecordBatch.from_pydict({"gram": pa.array(found, pa.string()), "n": pa.array(found.values(), pa.int64())})
 
     rows = words.select(F.col(word).alias("word")).mapInArrow(count, "gram string, n long").groupBy("gram").agg(F.sum("n").alias("n"))
@@ -46,13 +47,15 @@ def choose_pivots(places: list[int], costs: list[int]) -> list[int]:
 
     Goes through the places once, keeping the cheapest single bigram that ends before the current one.
     """
-    best, ended, passed = None, None, 0
+    best = ended = None
+    passed = 0
     for place, cost in zip(places, costs):
         while places[passed] <= place - 2:
-            ended = min(ended or (costs[passed], places[passed]), (costs[passed], places[passed]))
+            if ended is None or costs[passed] < costs[ended]:
+                ended = passed
             passed += 1
-        if ended:
-            best = min(best or (ended[0] + cost, ended[1], place), (ended[0] + cost, ended[1], place))
+        if ended is not None and (best is None or costs[ended] + cost < best[0]):
+            best = costs[ended] + cost, places[ended], place
     return list(best[1:]) if best else []
 
 
@@ -61,19 +64,21 @@ def rare_bigrams(words: DataFrame, counts: dict[str, int]) -> DataFrame:
 
     Words of fewer than four letters have fewer than three bigrams and take no part.
     """
-    rank = {gram: i for i, gram in enumerate(sorted(counts, key=lambda gram: (counts[gram], gram)))}
+    order = sorted(counts, key=lambda gram: (counts[gram], gram))
+    rank, cost = {gram: i for i, gram in enumerate(order)}, [counts[gram] for gram in order]
 
     def choose(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, pivots, prefixes, lasts = [], [], [], []
             for i, word in enumerate(batch.column("word").to_pylist()):
-                ranks = [rank[a + b] for a, b in zip(word, word[1:])]
+                ranks = list(map(rank.__getitem__, map(add, word, word[1:])))
                 if len(ranks) < _PREFIX:
                     continue
-                rarest = sorted(sorted(range(len(ranks)), key=ranks.__getitem__)[:_PREFIX])
-                last = max(ranks[place] for place in rarest)
+                rarest = sorted(range(len(ranks)), key=ranks.__getitem__)[:_PREFIX]
+                last = ranks[rarest[-1]]
+                rarest.sort()
                 rows.append(i)
-                pivots.append(choose_pivots(rarest, [counts[word[p : p + 2]] for p in rarest]))
+                pivots.append(choose_pivots(rarest, [cost[ranks[place]] for place in rarest]))
                 prefixes.append([place for place, r in enumerate(ranks) if r <= last])
                 lasts.append(last)
             places = pa.list_(pa.int32())

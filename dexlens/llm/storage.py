@@ -34,6 +34,10 @@ def mounted_folder(spark: SparkSession, name: str) -> str:
 
 def shard_count(df: DataFrame, size: int = 64 << 20) -> int:
     """How many shards to cut a table into that grows with ``df``: one for every ``size`` bytes of input, and
-    at least one per shuffle partition.  A shard is one task's load, so it must not grow with the corpus."""
+    at least one per shuffle partition.  A shard is one task's load, so it must not grow with the corpus.
+
+    Spark knows the size of stored tables only; rows that come from elsewhere count as small.
+    """
     read = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    read = read if read < 1 << 60 else 0
     return min(max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-read // size)), 1 << 16)

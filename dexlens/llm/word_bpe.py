@@ -22,10 +22,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from dexlens.llm.hash_arrays import HashArrays, shard_of, write_array
-from dexlens.llm.storage import mounted_folder
-from dexlens.llm.words import NON_SPACE, all_of, find_words, hash_ranges, slabs, text_bytes
+from dexlens.llm.storage import mounted_folder, shard_count
+from dexlens.llm.words import NON_SPACE, Words, all_of, find_words, hash_words, slabs, text_bytes
 
 _REMEMBERED = 1 << 20
+#: Seed of the second hash, which tells words apart that share the first.
+_CHECK = 1
 
 
 @lru_cache(maxsize=2)
@@ -46,6 +48,14 @@ def _pieces(path: str) -> list[str]:
     return [tokenizer.id_to_token(i) or "" for i in range(max(tokenizer.get_vocab().values()) + 1)]
 
 
+class WordTable(HashArrays):
+    """Where each stored word's ids begin and how many there are, and the tokenizer they are of."""
+
+    def __init__(self, folder: str, shards: int, tokenizer: str):
+        super().__init__(folder, shards, "word", ("first", "length"))
+        self.tokenizer = tokenizer
+
+
 def distinct_words(texts: DataFrame, shards: int) -> DataFrame:
     """The words of column ``text`` with their shard; a task repeats a word only after a million others."""
 
@@ -66,20 +76,21 @@ def distinct_words(texts: DataFrame, shards: int) -> DataFrame:
     return texts.select("text").mapInArrow(split, "shard int, word string")
 
 
-def build_word_table(df: DataFrame, tokenizer: str, text: str = "text") -> HashArrays:
+def build_word_table(df: DataFrame, tokenizer: str, text: str = "text") -> WordTable:
     """Encodes every distinct word of ``df`` once and stores the ids by the word's hash."""
     spark = df.sparkSession
-    shards = min(int(spark.conf.get("spark.sql.shuffle.partitions")), 1 << 16)
+    shards = shard_count(df)
     folder = mounted_folder(spark, "word-ids")
 
     def encode(group: pa.Table) -> pa.Table:
         shard = group["shard"][0].as_py()
         words = group["word"].combine_chunks().unique()
         data, offsets = text_bytes(words)
-        hashes = hash_ranges(data, offsets[:-1], offsets[1:])
-        order = np.argsort(hashes)
-        if len(order) > 1 and (np.diff(hashes[order]) == 0).any():
-            raise ValueError("two words of the corpus share a 64-bit hash")
+        hashes = hash_words(data, offsets[:-1], offsets[1:])
+        checks = hash_words(data, offsets[:-1], offsets[1:], _CHECK)
+        order = np.lexsort((checks, hashes))
+        # Of words that share a hash one is stored; texts encode the others themselves.
+        order = order[np.concatenate([[True], np.diff(hashes[order]) != 0])]
         ids: list[np.ndarray] = []
         for a in range(0, len(order), 1000):
             batch = words.take(pa.array(order[a : a + 1000])).to_pylist()
@@ -88,31 +99,44 @@ def build_word_table(df: DataFrame, tokenizer: str, text: str = "text") -> HashA
         write_array(folder, "ids", shard, np.concatenate(ids))
         write_array(folder, "length", shard, np.array([len(i) for i in ids], dtype=np.int32))
         write_array(folder, "first", shard, np.cumsum([0] + [len(i) for i in ids[:-1]]).astype(np.int64))
+        write_array(folder, "check", shard, checks[order])
         write_array(folder, "word", shard, hashes[order])
         return pa.table({"shard": pa.array([shard], pa.int32()), "words": pa.array([len(order)], pa.int64())})
 
     words = distinct_words(df.select(F.col(text).alias("text")), shards)
     words.groupBy("shard").applyInArrow(encode, "shard int, words long").agg(F.sum("words")).collect()
-    return HashArrays(folder, shards, "word", ("first", "length"))
+    return WordTable(folder, shards, tokenizer)
 
 
-def lookup_ids(table: HashArrays, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of every word in order, end to end, and how many each word has."""
+def lookup_ids(table: WordTable, words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of every word in order, end to end, and how many each word has.
+
+    A word that another one has taken the place of, because they share a hash, is encoded here.
+    """
+    hashes, checks = words.hashes(), words.hashes(_CHECK)
     distinct, place = np.unique(hashes, return_inverse=True)
     length = np.zeros(len(distinct), dtype=np.int64)
+    stored = np.zeros(len(distinct), dtype=np.uint64)
     parts = []
     for own, shard, row, found in table.probe(distinct):
         if not found.all():
             raise KeyError("a word is missing from the word table; build it from the same texts")
-        length[own] = table.column("length", shard)[row]
+        length[own], stored[own] = table.column("length", shard)[row], table.column("check", shard)[row]
         parts.append(table.column("ids", shard)[all_of(table.column("first", shard)[row], length[own])])
     flat = np.concatenate(parts) if parts else np.zeros(0, dtype=np.uint32)
     first = np.cumsum(length) - length
-    return flat[all_of(first[place], length[place])], length[place]
+    first, length = first[place], length[place]
+    if len(others := np.flatnonzero(stored[place] != checks)):
+        texts = [words.data[words.start[i] : words.end[i]].tobytes().decode() for i in others]
+        encoded = [np.array(e.ids, dtype=np.uint32) for e in _tokenizer(table.tokenizer).encode_batch(texts, add_special_tokens=False)]
+        length[others] = [len(ids) for ids in encoded]
+        first[others] = len(flat) + np.cumsum([0, *length[others][:-1]])
+        flat = np.concatenate([flat, *encoded])
+    return flat[all_of(first, length)], length
 
 
 def encode_texts(
-    df: DataFrame, table: HashArrays, key: str = "doc_id", text: str = "text", decode_with: str | None = None
+    df: DataFrame, table: WordTable, key: str = "doc_id", text: str = "text", decode_with: str | None = None
 ) -> DataFrame:
     """Per row: ``key``, ``n_tokens`` and ``ids``, the token ids as little-endian unsigned 32-bit integers.
 
@@ -123,7 +147,7 @@ def encode_texts(
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for slab in slabs(batches, "text"):
             words = find_words(slab.column("text"), NON_SPACE, lower=False)
-            ids, length = lookup_ids(table, words.hashes())
+            ids, length = lookup_ids(table, words)
             ends = np.concatenate([[0], np.cumsum(length)])[words.bounds]
             raw = ids.astype("<u4").tobytes()
             packed = [raw[4 * a : 4 * b] for a, b in zip(ends[:-1].tolist(), ends[1:].tolist())]

@@ -6,14 +6,17 @@ numpy passes over all texts at once instead of one Python object per word.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 
 SLAB_BYTES = 1 << 20
 _CHUNK = 1 << 20
+_SHORT = 64
 _MULTIPLIER = 0x9E3779B97F4A7C15 | 1
 
 LOWER = np.arange(256, dtype=np.uint8)
@@ -39,9 +42,9 @@ def mix(h: np.ndarray) -> np.ndarray:
 
 
 _BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0xD1B54A32D192ED03))
-def byte_values(data: np.ndarray) -> np.ndarray:
-    """The random 64-bit number that stands for each byte in a hash."""
-    return _BYTE_VALUES[data]
+def byte_values(data: np.ndarray, seed: int = 0) -> np.ndarray:
+    """The random 64-bit number that stands for each byte in a hash; another ``seed`` gives other numbers."""
+    return (mix(_BYTE_VALUES + np.uint64(seed)) if seed else _BYTE_VALUES)[data]
 
 
 _powers: dict[str, np.ndarray] = {}
@@ -57,11 +60,11 @@ def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers["up"][:n], _powers["down"][:n]
 
 
-def hash_ranges(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+def hash_ranges(data: np.ndarray, start: np.ndarray, end: np.ndarray, seed: int = 0) -> np.ndarray:
     """A 64-bit hash of the bytes ``data[start:end]`` of every range; ``start`` must ascend.
 
     Equal bytes have equal hashes wherever they stand: prefix sums of a polynomial are subtracted
-    and shifted back to position 0.
+    and shifted back to position 0.  Some strings of a thousand bytes or more always collide in such sums.
     """
     out = np.empty(len(start), dtype=np.uint64)
     if not len(start):
@@ -73,11 +76,27 @@ def hash_ranges(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndar
         lo, hi = start[a], end[a:b].max()
         up, down = powers(int(hi - lo) + 1)
         sums = np.zeros(hi - lo + 1, dtype=np.uint64)
-        np.cumsum(byte_values(data[lo:hi]) * up[: hi - lo], out=sums[1:])
+        np.cumsum(byte_values(data[lo:hi], seed) * up[: hi - lo], out=sums[1:])
         out[a:b] = (sums[end[a:b] - lo] - sums[start[a:b] - lo]) * down[start[a:b] - lo]
     return mix(out + (end - start).astype(np.uint64))
 
 
+def hash_words(data: np.ndarray, start: np.ndarray, end: np.ndarray, seed: int = 0) -> np.ndarray:
+    """A 64-bit hash of every word.  The few words of over ``_SHORT`` bytes are hashed one by one, in a way
+    without strings that always collide."""
+    hashes = hash_ranges(data, start, end, seed)
+    for i in np.flatnonzero(end - start > _SHORT):
+        hashes[i] = xxhash.xxh64_intdigest(data[start[i] : end[i]].tobytes(), seed=seed)
+    return hashes
+
+
+def give_back() -> None:
+    """Returns freed memory to the system, so that a worker kept for later stages doesn't hold on to it."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
 def all_of(start: np.ndarray, length: np.ndarray) -> np.ndarray:
     """All integers of the ranges that begin at ``start``, one range after the other."""
     ends = np.cumsum(length)
@@ -105,6 +124,7 @@ def slabs(batches: Iterable[pa.RecordBatch], text: str, size: int = SLAB_BYTES)
             to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + size, side="right")) - 1)
             yield batch.slice(at, to - at)
             at = to
+        give_back()
 
 
 @dataclass
@@ -125,8 +145,8 @@ class Words:
         """The number of the text that each word stands in."""
         return np.repeat(np.arange(len(self.bounds) - 1), self.counts)
 
-    def hashes(self) -> np.ndarray:
-        return hash_ranges(self.data, self.start, self.end)
+    def hashes(self, seed: int = 0) -> np.ndarray:
+        return hash_words(self.data, self.start, self.end, seed)
 
 
 def find_words(column: pa.Array, inside: np.ndarray, lower: bool = True) -> Words:

@@ -48,3 +48,29 @@ def test_only_characters_cut_in_two_go_with_a_repeat(spark):
     found = stages.cut_repeated_passages(spark, docs, "")
     assert _rows(found) == [(1, "a\ufffd  \ufffdb"), (2, "c  d"), (3, "\ufffd"), (4, "xy")]
     assert all(r.n_chars == len(r.text) for r in found.collect())
+
+
+def test_columns_named_like_the_stages_own(spark, tmp_path):
+    spark.createDataFrame([(1, _words("question", 12))], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    own = {name: name for name in ("_row", "_kept", "_repeats", "_language", "_likeness", "row")}
+    docs = _docs(spark, [(1, _words("alpha"), "en"), (2, _words("beta"), "en")]).selectExpr("*", *(f"'{v}' AS `{k}`" for k, v in own.items()))
+    for _, stage in stages.STAGES[:4]:
+        docs = stage(spark, docs, str(tmp_path))
+        assert [{k: r[k] for k in own} for r in docs.collect()] == [own, own]
+
+
+def test_all_stages_in_a_row(spark, tiny):
+    import os
+
+    import tokenizers
+
+    docs = {r.doc_id: r.text for r in spark.read.parquet(f"{tiny}/documents.parquet").collect()}
+    found = {r.doc_id: r for r in stages.run(spark, tiny).collect()}
+    assert 0.5 * len(docs) < len(found) < len(docs) and set(found) < set(docs)
+    tokenizer = tokenizers.Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json")
+    whole = 0
+    for i, row in found.items():
+        ids = [int.from_bytes(row.ids[a : a + 4], "little") for a in range(0, len(row.ids), 4)]
+        assert row.n_tokens == len(ids) and row.decoded == tokenizer.decode(ids, skip_special_tokens=False)
+        whole += ids == tokenizer.encode(docs[i], add_special_tokens=False).ids
+    assert whole > 0.5 * len(found)

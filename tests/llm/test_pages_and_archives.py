@@ -52,7 +52,7 @@ def test_template_decides_on_pages_with_marked_elements(spark):
     story = "<div class=story><p>a long story number {0} of this host</p></div>"
     cards = "<article class=card>teaser {0}</article>"
     layout = "<html><body><div class=top>Our site</div>{}<div class=end>All rights</div>"
-    boxed = "<article><div class=call>Write to us</div><p>story {0} of the host</p></article>"
+    boxed = "<article><div class=promo>Write to us</div><h2>Method</h2><p>story {0} of the host</p><p>Enjoy.</p></article>"
     related = "<article><p>story {0} of the host</p>{1}</article><div class=ad>buy {0}</div>"
     copy = "<article><p>one story</p><div class=x><i>its end</i></div></article><div class=date>{0}</div>"
     rows = [(i, f"http://{host}.example/{i}", layout.format(body.format(i, "<div class=related>work</div>" if i == 2 else "")))
@@ -63,7 +63,7 @@ def test_template_decides_on_pages_with_marked_elements(spark):
         long = f"a long story number {i} of this host"
         assert found[f"div/{i}"] == f"{long} teaser {i}"
         assert found[f"cards/{i}"] == f"{long} teaser {i} teaser {i}"
-        assert found[f"boxed/{i}"] == f"story {i} of the host"
+        assert found[f"boxed/{i}"] == f"Method story {i} of the host Enjoy."
         assert found[f"own/{i}"] == f"story {i} of the host" + " work" * (i == 2)
         assert found[f"copy/{i}"] == "one story its end"
 
@@ -97,7 +97,7 @@ def test_best_inner_products(spark):
     df = spark.createDataFrame(rows, "vec_id long, embedding array<double>, score int").repartition(6)
     whole = whole_numbers(df)
     found = {}
-    for r in top_inner_products(whole, whole.where("vec_id % 100 = 0"), k=10).collect():
+    for r in top_inner_products(whole, "vec_id % 100 = 0", k=10).collect():
         found.setdefault(r.query_id, {})[r.rank] = r.vec_id, r.score
     numbers = np.vstack([np.floor(1024 * vectors), np.zeros((1, 24))]).astype(np.int64)
     ids = np.append(np.arange(5000), 9005)
@@ -107,5 +107,24 @@ def test_best_inner_products(spark):
         order = [i for i in np.lexsort((ids, -scores)) if ids[i] != q][:10]
         assert best == {n: (ids[i], scores[i]) for n, i in enumerate(order, 1)}
     few = whole.where("vec_id < 3")
-    assert top_inner_products(few, few).count() == 6
-    assert top_inner_products(whole.limit(0), few).count() == 0
+    assert top_inner_products(few, "true").count() == 6
+    assert top_inner_products(few, "false").count() == top_inner_products(whole.limit(0), "true").count() == 0
+
+
+def test_repeated_rows_and_large_components(spark):
+    rng = np.random.default_rng(2)
+    vectors = rng.integers(-(10**8), 10**8, size=(900, 6))
+    vectors[5] = vectors[4]
+    ids = np.arange(900) // 2
+    rows = [(int(i), v.tolist()) for i, v in zip(ids, vectors)]
+    found = {}
+    for r in top_inner_products(spark.createDataFrame(rows, "vec_id long, vector array<long>").repartition(4), "vec_id < 5", k=7).collect():
+        found.setdefault(r.query_id, []).append((r["rank"], r.vec_id, r.score))
+    for q, best in found.items():
+        want = []
+        for own in np.flatnonzero(ids == q):
+            scores = vectors @ vectors[own]
+            order = [i for i in np.lexsort((ids, -scores)) if i != own][:7]
+            want += [(n, ids[i], scores[i]) for n, i in enumerate(order, 1)]
+        assert sorted(best) == sorted(want)
+    assert len(found) == 5

@@ -7,11 +7,12 @@ import numpy as np
 import pytest
 
 from dexlens.llm.decontaminate import find_contamination
+from dexlens.llm.hash_arrays import write_array
 from dexlens.llm.kneser_ney import fit_bigrams, score_texts
 from dexlens.llm.language_id import fit_profiles, identify_language
 from dexlens.llm.simhash import linking_pairs, near_duplicates
 from dexlens.llm.token_counts import count_tokens, pieces
-from dexlens.llm.word_bpe import build_word_table, decode_texts, encode_texts
+from dexlens.llm.word_bpe import WordTable, build_word_table, decode_texts, encode_texts
 
 
 def by_id(df):
@@ -85,6 +86,25 @@ def test_word_table_encodes_and_decodes_like_the_tokenizer(frame, documents, emp
     assert encode_texts(empty, build_word_table(empty, path)).count() == 0
 
 
+def test_words_that_share_a_hash(spark):
+    import tokenizers
+
+    # The two strings of this pattern collide in any sum of powers modulo 2**64.
+    bits = [i.bit_count() % 2 for i in range(2048)]
+    texts = ["".join("ab"[b] for b in bits), "".join("ba"[b] for b in bits), "one more word"]
+    path = vocabulary("word_bpe_49k.json")
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    table = build_word_table(df, path)
+    want = [np.array(e.ids, dtype="<u4").tobytes() for e in tokenizers.Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)]
+    assert [bytes(r.ids) for r in encode_texts(df, table).orderBy("doc_id").collect()] == want
+    # As if other words with the same hashes had been stored.
+    for shard in range(table.shards):
+        if (words := table.column("word", shard)) is not None:
+            write_array(table.folder, "check", shard, np.zeros(len(words), dtype=np.uint64))
+    again = encode_texts(df, WordTable(table.folder + "/.", table.shards, path))
+    assert [bytes(r.ids) for r in again.orderBy("doc_id").collect()] == want
+
+
 def test_token_counts(frame, documents, empty):
     import sentencepiece
     import tokenizers
