@@ -20,12 +20,20 @@ from dexlens.llm.storage import stored
 from dexlens.llm.word_bpe import build_word_table, encode_texts
 
 
-def _numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` with a number of its own for each row in ``_row``, since ids may be shared or null.
+def _free(docs: DataFrame, name: str) -> str:
+    """``name``, with as many underscores before it as it takes to be no column of ``docs``."""
+    while name in docs.columns:
+        name = f"_{name}"
+    return name
+
+
+def _numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with a number of its own for each row in a last column, since ids may be shared or null; and its name.
 
     Stored, so that every later reading finds the same numbers.
     """
-    return stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    row = _free(docs, "_row")
+    return stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered"), row
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -36,17 +44,18 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
     profiles = fit_profiles(docs)
     if not profiles.names:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = identify_language(docs, profiles, name="_language", score="_likeness")
-    return found.where(F.col("_language") != UNDETERMINED).select(*docs.columns)
+    language = _free(docs, "_language")
+    found = identify_language(docs, profiles, name=language, score=_free(docs, "_likeness"))
+    return found.where(F.col(language) != UNDETERMINED).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keeps one row of each near-duplicate group: the one with the smallest id, null being the largest."""
-    rows = _numbered(docs)
-    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    rows, row = _numbered(docs)
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col(row).alias("row"))
     groups = near_duplicates(rows.select(order.alias("_order"), "text"), key="_order", words=4, radius=4)
-    first = groups.where("_order._row = component_id._row").select("_order._row")
-    return rows.join(first, "_row", "left_semi").select(*docs.columns)
+    first = groups.where("_order.row = component_id.row").select(F.col("_order.row").alias(row))
+    return rows.join(first, row, "left_semi").select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -54,17 +63,18 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
     ``n_chars`` follows the text.  A document that consists of such passages stays, with an empty text.
     """
-    marked = mark_repeats(docs, build_repeat_table(docs, size=200), spans="_repeats", kept="_kept", whole=True)
-    text = F.when(F.size("_repeats") > 0, F.col("_kept").cast("string")).otherwise(F.col("text"))
+    spans, kept = _free(docs, "_repeats"), _free(docs, "_kept")
+    marked = mark_repeats(docs, build_repeat_table(docs, size=200), spans=spans, kept=kept, whole=True)
+    text = F.when(F.size(spans) > 0, F.col(kept).cast("string")).otherwise(F.col("text"))
     cut = marked.withColumn("text", text).withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
     return cut.select(*docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents that hold ten consecutive words of a benchmark item."""
-    rows = _numbered(docs)
-    found = find_contamination(rows, spark.read.parquet(f"{folder}/benchmark.parquet"), key="_row", size=10)
-    return rows.join(found.where("n_hit = 0").select("_row"), "_row", "left_semi").select(*docs.columns)
+    rows, row = _numbered(docs)
+    found = find_contamination(rows, spark.read.parquet(f"{folder}/benchmark.parquet"), key=row, size=10)
+    return rows.join(found.where("n_hit = 0").select(row), row, "left_semi").select(*docs.columns)
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
