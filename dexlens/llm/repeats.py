@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
 from dexlens.llm.hash_arrays import HashArrays, shard_of, write_array
-from dexlens.llm.storage import mounted_folder, shard_count
+from dexlens.llm.storage import mounted_folder, shard_count, small_batches
 from dexlens.llm.words import all_of, byte_values, give_back, hash_ranges, mix, powers, slabs, text_bytes
 
 _SLAB = 1 << 19
@@ -309,10 +309,11 @@ def build_repeat_table(df: DataFrame, text: str = "text", size: int = 200) -> Re
         return pa.table({"n": pa.array([len(first)], pa.int64())})
 
     counted = texts.mapInArrow(count, "shard int, c0 binary, c1 binary, c2 binary")
-    counted.groupBy("shard").applyInArrow(store_kinds, "n long").agg(F.sum("n")).collect()
     strings = texts.mapInArrow(gather, "shard int, cell long, class long, string binary")
     masks = strings.groupBy("shard").applyInArrow(index, "shard int, c0 binary, c1 binary")
-    masks.groupBy("shard").applyInArrow(store_masks, "n long").agg(F.sum("n")).collect()
+    with small_batches(spark):
+        counted.groupBy("shard").applyInArrow(store_kinds, "n long").agg(F.sum("n")).collect()
+        masks.groupBy("shard").applyInArrow(store_masks, "n long").agg(F.sum("n")).collect()
     return table
 
 

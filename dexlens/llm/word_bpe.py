@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from dexlens.llm.hash_arrays import HashArrays, shard_of, write_array
-from dexlens.llm.storage import mounted_folder, shard_count
+from dexlens.llm.storage import mounted_folder, shard_count, small_batches
 from dexlens.llm.words import NON_SPACE, Words, all_of, find_words, hash_words, slabs, text_bytes
 
 _REMEMBERED = 1 << 20
@@ -104,7 +104,8 @@ def build_word_table(df: DataFrame, tokenizer: str, text: str = "text") -> WordT
         return pa.table({"shard": pa.array([shard], pa.int32()), "words": pa.array([len(order)], pa.int64())})
 
     words = distinct_words(df.select(F.col(text).alias("text")), shards)
-    words.groupBy("shard").applyInArrow(encode, "shard int, words long").agg(F.sum("words")).collect()
+    with small_batches(spark):
+        words.groupBy("shard").applyInArrow(encode, "shard int, words long").agg(F.sum("words")).collect()
     return WordTable(folder, shards, tokenizer)
 
 
