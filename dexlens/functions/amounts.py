@@ -26,17 +26,32 @@ def exact_sum(c: Column) -> Column:
     return F.try_sum(c)
 
 
+def split_amount(amount: str, decimals: int = 9) -> tuple[str, str]:
+    """SQL of an amount's whole units and of its remainder, which keep its sign."""
+    scale = 10**decimals
+    return (
+        f"cast(({amount} - {amount} % {scale}) / {scale} AS decimal({38 - decimals},0))",
+        f"cast({amount} % {scale} AS decimal({decimals},0))",
+    )
+
+
+def joined_amount(whole: str, rest: str, decimals: int = 9) -> Column:
+    """The exact amount of summed whole units and remainders; null beyond 38 digits."""
+    scale = 10**decimals
+    units = f"cast({whole} + ({rest} - {rest} % {scale}) / {scale} AS decimal(38,0))"
+    left = f"{rest} % {scale}"
+    # With one sign for both parts, no step is longer than the amount itself.
+    carry = f"CASE WHEN {units} > 0 AND {left} < 0 THEN 1 WHEN {units} < 0 AND {left} > 0 THEN -1 ELSE 0 END"
+    return F.expr(f"cast(try_add(try_multiply(cast({units} - {carry} AS decimal(38,0)), {scale}), {left} + {carry} * {scale}) AS decimal(38,0))")
+
+
 def amount_parts(amount: str, decimals: int = 9) -> list[Column]:
     """Sums of an amount's whole units and of its remainders, as ``_whole`` and ``_rest``.
 
     Each part has far fewer than 38 digits, so sums of amounts of any size stay exact; the parts may be
     summed again with ``sum_parts``.
     """
-    scale = 10**decimals
-    return [
-        F.expr(f"sum(cast(({amount} - {amount} % {scale}) / {scale} AS decimal({38 - decimals},0)))").alias("_whole"),
-        F.expr(f"sum(cast({amount} % {scale} AS decimal({decimals},0)))").alias("_rest"),
-    ]
+    return [F.expr(f"sum({part})").alias(name) for part, name in zip(split_amount(amount, decimals), ("_whole", "_rest"))]
 
 
 def sum_parts() -> list[Column]:

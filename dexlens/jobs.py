@@ -14,8 +14,10 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from dexlens.config import REFRESH_PERIOD, MartParams
+from dexlens.operators import addresses, arbitrage
 from dexlens.operators import decode as D
 from dexlens.operators import ingest as I
+from dexlens.operators import liquidity
 from dexlens.operators import markets as Q
 from dexlens.operators import pools as P
 from dexlens.operators import profits
@@ -511,3 +513,31 @@ def realized_profit_fifo(spark, folder):
 def sandwich_trades(spark, folder, span: int = 60):
     """Swaps that another wallet surrounded within ``span`` seconds."""
     return sandwiches.sandwich_trades(_chain(spark, folder, materialize=True).swaps_with_pool, span)
+
+
+def trader_sessions(spark, folder, gap: int = 1800):
+    """Bursts of trading per wallet, ended by more than ``gap`` seconds without a swap."""
+    return W.trader_sessions(_chain(spark, folder, materialize=True).swaps_with_pool, gap)
+
+
+def liquidity_positions(spark, folder):
+    """What each provider has put into and taken out of each pool."""
+    return liquidity.liquidity_positions(_chain(spark, folder).liquidity_with_pool)
+
+
+def pool_reconciliation(spark, folder):
+    """How much of each pool's balance change between two syncs the stored events leave unexplained."""
+    chain = _chain(spark, folder, materialize=True)
+    return liquidity.pool_reconciliation(chain.pairs, chain.pool_syncs, chain.swaps_with_pool, chain.liquidity_with_pool)
+
+
+def address_activity(spark, folder):
+    """Messages, native value, counterparties and first and last activity of every address."""
+    return addresses.address_activity(_chain(spark, folder).messages)
+
+
+def arbitrage_cycles(spark, folder, fee: float = 0.003, min_gain: float = 1.0):
+    """Round trips through two or three pools that return more than ``min_gain`` times what was put in."""
+    chain = _chain(spark, folder, materialize=True)
+    offers = arbitrage.pool_offers(chain.pairs, chain.pool_syncs, fee).checkpoint()
+    return arbitrage.arbitrage_cycles(offers, min_gain)

@@ -1,8 +1,8 @@
-"""Reports per wallet: what it traded in each pool, and what it gained or lost."""
+"""Reports per wallet: what it traded in each pool, what it gained or lost, and when it was active."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dexlens.config import MartParams
@@ -73,3 +73,35 @@ def trader_profit(swaps: DataFrame, tokens: DataFrame, board: DataFrame, params:
             F.count_if(F.col("token").isNotNull() & (F.col("_net") != 0) & F.col("_worth").isNull()).alias("unpriced"),
         )
     )
+
+
+def trader_sessions(swaps_with_pool: DataFrame, gap: int = 1800) -> DataFrame:
+    """Per wallet and burst of trading: first and last swap, swaps, and distinct tokens and pools.
+
+    A swap at most ``gap`` seconds after the wallet's last one belongs to the same session.  Swaps in one slot of
+    ``gap`` seconds always do, so slots are summed up first, and only they are put in order: a busy wallet's swaps
+    never meet in one task.  Swaps without a sender or a time are left out.
+    """
+    swaps = swaps_with_pool.where("sender IS NOT NULL AND created_at IS NOT NULL").select(
+        F.col("sender").alias("wallet"), F.floor(F.col("created_at") / (gap + 1)).alias("slot"), "created_at", "src_token", "dst_token", "pool"
+    )
+    in_order = Window.partitionBy("wallet").orderBy("slot")
+    opens = F.coalesce(F.col("first") - F.lag("last").over(in_order) > gap, F.lit(True))
+    slots = (
+        swaps.groupBy("wallet", "slot")
+        .agg(F.min("created_at").alias("first"), F.max("created_at").alias("last"), F.count(F.lit(1)).alias("swaps"))
+        .withColumn("_opened", F.when(opens, F.col("first")))
+        .withColumn("started_at", F.last("_opened", ignorenulls=True).over(in_order))
+    )
+    sessions = slots.groupBy("wallet", "started_at").agg(F.max("last").alias("ended_at"), F.sum("swaps").alias("swaps"))
+    used = "inline(array(struct('token' AS kind, src_token AS item), struct('token' AS kind, dst_token AS item), struct('pool' AS kind, pool AS item)))"
+    items = (
+        swaps.selectExpr("wallet", "slot", used).where("item IS NOT NULL").distinct()
+        .join(slots.select("wallet", "slot", "started_at"), ["wallet", "slot"])
+        .select("wallet", "started_at", "kind", "item").distinct()
+        .groupBy("wallet", "started_at")
+        .agg(F.count_if(F.col("kind") == "token").alias("tokens"), F.count_if(F.col("kind") == "pool").alias("pools"))
+    )
+    return sessions.join(items, ["wallet", "started_at"], "left").select(
+        "wallet", "started_at", "ended_at", "swaps", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("tokens", "pools")]
+    )

@@ -27,6 +27,7 @@ from dexlens import schemas
 from dexlens.config import MartParams
 from dexlens.operators import decode as D
 from dexlens.operators import ingest as I
+from dexlens.operators import liquidity as L
 from dexlens.operators import pools as P
 from dexlens.operators import tokens as K
 from dexlens.session import shared_root
@@ -149,6 +150,12 @@ class Chain:
         senders = self.senders.select("id", F.col("src").alias("pool"), "created_lt", "arrived_at")
         return self.swaps.join(senders, "id")
 
+    @cached_property
+    def liquidity_with_pool(self) -> DataFrame:
+        """Deposits and withdrawals with the pool that emitted them and its logical time."""
+        moved = L.liquidity_events(self.events)
+        return self._keep(moved.join(self.senders.select("id", F.col("src").alias("pool"), "created_lt"), "id"))
+
 
 class StoredChain(Chain):
     """The chain tables read back from what the indexer and decoder stored.
