@@ -10,6 +10,8 @@ epoch seconds; the defaults are example instants inside the sample span.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +26,7 @@ from dexlens.operators import profits
 from dexlens.operators import reports as R
 from dexlens.operators import sandwiches
 from dexlens.operators import tokens as K
+from dexlens.operators import trader_sketches
 from dexlens.operators import trades as T
 from dexlens.operators import tvl as V
 from dexlens.operators import wallets as W
@@ -42,6 +45,7 @@ START = 1709856000  # 2024-03-08 00:00 UTC
 PRICES_AS_OF = 1709251200  # 2024-03-01 00:00 UTC
 GRID_FIRST = 1709337600  # 2024-03-02 00:00 UTC
 GRID_LAST = 1710460800  # 2024-03-15 00:00 UTC
+FIRST_DAY, LAST_DAY = dt.date(2024, 3, 1), dt.date(2024, 3, 14)
 
 
 def _raw(spark: SparkSession, folder: str) -> RawTables:
@@ -541,3 +545,10 @@ def arbitrage_cycles(spark, folder, fee: float = 0.003, min_gain: float = 1.0):
     chain = _chain(spark, folder, materialize=True)
     offers = arbitrage.pool_offers(chain.pairs, chain.pool_syncs, fee).checkpoint()
     return arbitrage.arbitrage_cycles(offers, min_gain)
+
+
+def distinct_traders_any_range(spark, folder, first: dt.date = FIRST_DAY, last: dt.date = LAST_DAY):
+    """Distinct traders of every token over every range of days, from stored daily sketches."""
+    path = f"{fresh_folder(spark, 'distinct_traders_any_range')}/trader_sketches"
+    trader_sketches.store_sketches(trader_sketches.daily_sketches(_chain(spark, folder).swaps), path)
+    return trader_sketches.traders_of_all_ranges(trader_sketches.stored_sketches(spark, path, first, last), first, last)

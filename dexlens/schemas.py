@@ -132,3 +132,11 @@ REJECTED = _schema(("id", StringType()), ("stage", StringType()), ("reason", Str
 TVL_HISTORY = _schema(
     ("build_time", TimestampType()), ("pool", StringType()), ("token", StringType()), ("reserve", AMOUNT)
 )
+
+# The trade tape, and the swaps and syncs it is made of.
+_PLACE = [("id", StringType()), ("pool", StringType()), ("created_at", LongType())]
+_TRADE = [("src_token", StringType()), ("src_amount", AMOUNT), ("dst_token", StringType()), ("dst_amount", AMOUNT)]
+_BALANCES = [("reserve0", AMOUNT), ("reserve1", AMOUNT)]
+TAPE_SWAPS = _schema(*_PLACE, ("created_lt", LongType()), *_TRADE)
+TAPE_SYNCS = _schema(*_PLACE, ("created_lt", LongType()), *_BALANCES)
+SWAP_TAPE = _schema(*_PLACE, *_TRADE, ("sync_id", StringType()), *_BALANCES)

@@ -30,7 +30,7 @@ BATCH = "batch"
 DAY = "day"
 # Fact tables keyed by chain time are also partitioned by the UTC day of
 # ``created_at``, so jobs that read a time window prune to its days.
-DAY_PARTITIONED = {"messages", "decoded_events", "exchange_event", "sync_event"}
+DAY_PARTITIONED = {"messages", "decoded_events", "exchange_event", "sync_event", "tape_swaps", "tape_syncs"}
 VERSION = "version"
 SNAPSHOT = "snapshot_us"
 # So many ids may be sent to every task: about 100 bytes each.
