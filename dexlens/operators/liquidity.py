@@ -88,7 +88,8 @@ def pool_reconciliation(pairs: DataFrame, pool_syncs: DataFrame, swaps_with_pool
     A sync's *level* is its balance less all changes recorded until then, so two levels differ by what is unexplained.
     Changes are summed up per hour and carried from hour to hour: no task takes all of a busy pool.
     """
-    ledger = _ledger(pairs, pool_syncs, swaps_with_pool, liquidity_with_pool)
+    # Joins with the pools may have dealt the rows by pool alone, which Spark would keep for the hours.
+    ledger = _ledger(pairs, pool_syncs, swaps_with_pool, liquidity_with_pool).repartition("pool", "hour")
     in_hour = Window.partitionBy("pool", "hour").orderBy(*PLACE)
     change = lambda part: F.when(~F.col("sync"), F.col(part)).otherwise(F.lit(0))
     so_far = lambda part: F.sum(change(part)).over(in_hour.rowsBetween(Window.unboundedPreceding, 0))
