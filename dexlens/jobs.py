@@ -37,7 +37,7 @@ from dexlens.plans import decoder, indexer, pool_tracker, refresh
 from dexlens.session import fresh_folder
 from dexlens.sources import queues
 from dexlens.sources.raw import RawTables
-from dexlens.sources.store import TableStore
+from dexlens.sources.store import TableStore, few
 from dexlens import schemas
 
 AS_OF = 1710244800  # 2024-03-12 12:00 UTC
@@ -532,7 +532,7 @@ def liquidity_positions(spark, folder):
 def pool_reconciliation(spark, folder):
     """How much of each pool's balance change between two syncs the stored events leave unexplained."""
     chain = _chain(spark, folder, materialize=True)
-    return liquidity.pool_reconciliation(chain.pairs, chain.pool_syncs, chain.swaps_with_pool, chain.liquidity_with_pool)
+    return liquidity.pool_reconciliation(few(chain.pairs), chain.pool_syncs, chain.swaps_with_pool, chain.liquidity_with_pool)
 
 
 def address_activity(spark, folder):

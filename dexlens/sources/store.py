@@ -212,7 +212,7 @@ class TableStore:
 
 
 def few(ids: DataFrame) -> DataFrame:
-    """``ids`` marked to be sent to every task if there are at most ``FEW_IDS``."""
+    """``ids`` (or other short rows) marked to be sent to every task if there are at most ``FEW_IDS``."""
     return F.broadcast(ids) if ids.limit(FEW_IDS + 1).count() <= FEW_IDS else ids
 
 
