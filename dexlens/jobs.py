@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from dexlens.config import REFRESH_PERIOD, MartParams
-from dexlens.operators import addresses, arbitrage
+from dexlens.operators import addresses, arbitrage, correlation
 from dexlens.operators import decode as D
 from dexlens.operators import ingest as I
 from dexlens.operators import liquidity
@@ -34,7 +34,7 @@ from dexlens.operators.leaderboard import KEY, TOP_COLUMNS
 from dexlens.plans import marts as M
 from dexlens.plans.chain import Chain, CurrentChain, StoredChain
 from dexlens.plans import decoder, indexer, pool_tracker, refresh
-from dexlens.session import fresh_folder
+from dexlens.session import fresh_folder, shared_root
 from dexlens.sources import queues
 from dexlens.sources.raw import RawTables
 from dexlens.sources.store import TableStore, few
@@ -552,3 +552,19 @@ def distinct_traders_any_range(spark, folder, first: dt.date = FIRST_DAY, last:
     path = f"{fresh_folder(spark, 'distinct_traders_any_range')}/trader_sketches"
     trader_sketches.store_sketches(trader_sketches.daily_sketches(_chain(spark, folder).swaps), path)
     return trader_sketches.traders_of_all_ranges(trader_sketches.stored_sketches(spark, path, first, last), first, last)
+
+
+def address_influence(spark, folder):
+    """Importance of every address in the flow of native value."""
+    shared_root(spark)
+    return addresses.address_influence(_chain(spark, folder).messages)
+
+
+def board_revisions(spark, folder, first: int = GRID_FIRST, last: int = GRID_LAST, step: int = REFRESH_PERIOD):
+    """Every leaderboard snapshot as users saw it live, beside what complete data gives."""
+    return M.board_revisions(_chain(spark, folder, materialize=True), first, last, step)
+
+
+def token_return_correlation(spark, folder, first: int = PRICES_AS_OF, last: int = GRID_LAST):
+    """Correlation of hourly returns for every pair of tokens, over the hours from ``first`` to before ``last``."""
+    return correlation.return_correlation(token_candles(spark, folder), first, last)

@@ -7,6 +7,11 @@ from pyspark.sql import functions as F
 
 from dexlens.functions.amounts import joined_amount, split_amount
 
+#: An address that pays more others than this has its payments dealt to several tasks.
+PART = 100_000
+#: After so many steps the scores are added up, and it is seen whether more steps are needed.
+CHECKED = 8
+
 
 def address_activity(messages: DataFrame) -> DataFrame:
     """Per address: messages sent and received, native value out and in (raw units), counterparties, first and last activity.
@@ -52,3 +57,47 @@ def address_activity(messages: DataFrame) -> DataFrame:
             "counterparties", "first_seen", "last_seen",
         )
     )
+
+
+def value_links(messages: DataFrame) -> DataFrame:
+    """What each address (``src``) sent to each other one (``dst``), as a ``share`` of all that it sent.
+
+    ``part`` numbers the shares of a busy sender's links, and ``dst_parts`` says how many parts the receiver's own
+    links have: none if it sent nothing.  Messages without value, without both addresses, or to oneself don't count.
+    """
+    paid = messages.where("value > 0 AND src <> '' AND dst <> '' AND src <> dst")
+    links = paid.groupBy("src", "dst").agg(F.sum(F.col("value").cast("decimal(38,0)")).alias("paid"))
+    senders = links.groupBy("src").agg(F.sum("paid").alias("total"), F.ceil(F.count(F.lit(1)) / PART).alias("parts"))
+    receivers = senders.select(F.col("src").alias("dst"), F.col("parts").alias("dst_parts"))
+    return links.join(senders, "src").join(receivers, "dst", "left").select(
+        "src", "dst", (F.col("paid").cast("double") / F.col("total").cast("double")).alias("share"), "parts",
+        F.expr("pmod(xxhash64(dst), parts)").alias("part"), F.coalesce("dst_parts", F.lit(0)).cast("long").alias("dst_parts"),
+    )
+
+
+def address_influence(messages: DataFrame, damping: float = 0.85, tolerance: float = 5e-4) -> DataFrame:
+    """Importance of each address in the flow of native value: PageRank with links weighted by the value sent.
+
+    Every address starts a wave of 1.  In each step an address passes ``damping`` of what has just reached it on to
+    those it paid, by their shares; its score is the sum of all that reached it.  What addresses that paid nobody
+    would pass to everyone alike raises all scores by one factor, so it is left to the last step, in which scores are
+    divided by their sum.
+
+    Steps end when no address gets more than about ``tolerance`` in one.  No score can then grow by more than that
+    share of itself, since each is at least 1.  Every step checkpoints what it passed on.
+    """
+    links = value_links(messages).checkpoint()
+    ends = """inline(array(struct(src AS address, parts AS parts), struct(dst AS address, dst_parts AS parts)))"""
+    wave = links.selectExpr(ends).distinct().withColumn("score", F.lit(1.0)).checkpoint()
+    scores = wave.select("address", "score")
+    steps = 0
+    while steps % CHECKED or (wave.agg(F.max("score")).first()[0] or 0) > tolerance / (1 + tolerance):
+        sent = wave.where("parts > 0").select(F.col("address").alias("src"), "score", F.expr("explode(sequence(0L, parts - 1))").alias("part"))
+        passed = F.sum(F.col("score") * F.col("share") * damping).alias("score")
+        wave = links.join(sent, ["src", "part"]).groupBy(F.col("dst").alias("address"), F.col("dst_parts").alias("parts")).agg(passed).checkpoint()
+        scores = scores.unionByName(wave.select("address", "score"))
+        steps += 1
+        if steps % CHECKED == 0:
+            scores = scores.groupBy("address").agg(F.sum("score").alias("score")).checkpoint()
+    total = scores.agg(F.sum("score")).first()[0]
+    return scores.groupBy("address").agg((F.sum("score") / F.lit(total)).alias("influence"))

@@ -309,11 +309,18 @@ class GridLeaderboard:
             F.least(F.col("_to"), F.col("_bucket") + reach).alias("_to"),
         )
 
+    @cached_property
+    def counter_legs(self) -> DataFrame:
+        return T.counter_legs(self.trades.withColumnRenamed("_bucket", "build_time")).withColumnRenamed("build_time", "_bucket")
+
+    @cached_property
+    def valued_legs(self) -> DataFrame:
+        """Legs without a native side, once for each run of windows (``_from`` to ``_to``) with one price."""
+        return self.counter_legs.join(self.price_runs, ["_bucket", "counter"]).withColumn("amount_native", T.counter_value())
+
     @cached_property
     def indirect_sums(self) -> DataFrame:
-        legs = T.counter_legs(self.trades.withColumnRenamed("_bucket", "build_time")).withColumnRenamed("build_time", "_bucket")
-        valued = legs.join(self.price_runs, ["_bucket", "counter"]).withColumn("amount_native", T.counter_value())
-        per_run = valued.groupBy("token", "_from", "_to").agg(*amount_parts("amount_native", self.params.native_decimals))
+        per_run = self.valued_legs.groupBy("token", "_from", "_to").agg(*amount_parts("amount_native", self.params.native_decimals))
         spread = per_run.withColumn("build_time", F.explode(F.expr(f"sequence(_from, _to, {self.step})")))
         return spread.withColumn("build_time", F.timestamp_seconds("build_time")).groupBy(*KEY, "token").agg(*sum_parts())
 
@@ -335,24 +342,25 @@ class GridLeaderboard:
     def listed(self) -> DataFrame:
         return listed_tokens(self.ranked, self.prices, self.params)
 
+    @cached_property
+    def sightings(self) -> DataFrame:
+        """The steps in which a sender trades a token."""
+        traded = F.explode(F.array_distinct(F.array("swap_src_token", "swap_dst_token"))).alias("token")
+        return self.trades.select("_bucket", "swap_src_owner", traded).where(F.col("swap_src_owner").isNotNull()).distinct()
+
+    @cached_property
+    def stays(self) -> DataFrame:
+        """When each sender counts for a token, ``_from`` up to before ``_until``, without overlaps."""
+        of_sender = Window.partitionBy("token", "swap_src_owner").orderBy("_bucket")
+        until = F.least(F.col("_bucket") + self.span * self.step, F.lead("_bucket").over(of_sender), F.lit(self.last + self.step))
+        return self.sightings.select("token", F.greatest("_bucket", F.lit(self.first)).alias("_from"), until.alias("_until"))
+
     @cached_property
     def active(self) -> DataFrame:
         """Distinct senders per token.  A sender counts from a swap's bucket until the window has left its
         last one behind; such arrivals and departures are summed per instant, then added up over time."""
         end = self.last + self.step
-        sightings = (
-            self.trades.select(
-                "_bucket",
-                "swap_src_owner",
-                F.explode(F.array_distinct(F.array("swap_src_token", "swap_dst_token"))).alias("token"),
-            )
-            .where(F.col("swap_src_owner").isNotNull())
-            .distinct()
-        )
-        of_sender = Window.partitionBy("token", "swap_src_owner").orderBy("_bucket")
-        until = F.least(F.col("_bucket") + self.span * self.step, F.lead("_bucket").over(of_sender), F.lit(end))
-        stays = sightings.select("token", F.greatest("_bucket", F.lit(self.first)).alias("_from"), until.alias("_until"))
-        changes = stays.where("_from < _until").select(
+        changes = self.stays.where("_from < _until").select(
             "token", F.expr("inline(array(struct(_from AS _t, 1L AS _n), struct(_until AS _t, -1L AS _n)))")
         )
         of_token = Window.partitionBy("token").orderBy("_t")
@@ -378,3 +386,45 @@ class GridLeaderboard:
             "market_volume_rank",
             "active_traders_24",
         )
+
+
+class LiveGridLeaderboard(GridLeaderboard):
+    """The leaderboard at every instant as a refresh at that instant saw it.
+
+    A swap counts in the windows that contain it from the first instant at or after its ``known_at``, and a token is
+    listed from its own ``known_at`` on.  ``_bucket`` holds a swap's ``step`` together with that first instant, ``since``,
+    so sums and candidates are kept apart by both.
+    """
+
+    def __init__(self, swaps: DataFrame, tokens: DataFrame, first: int, last: int, step: int, params: MartParams = MartParams()):
+        super().__init__(swaps, tokens, first, last, step, params)
+        seconds = "greatest((unix_micros(known_at) + 999999) div 1000000, _bucket)"
+        since = f"{first} + CAST(ceil(({seconds} - {first}) / {step}) AS BIGINT) * {step}"
+        self.swaps = self.swaps.withColumn("_bucket", F.expr(f"struct(_bucket AS step, {since} AS since)"))
+
+    def spread(self, df: DataFrame) -> DataFrame:
+        lo = f"greatest(_bucket.since, {self.first})"
+        hi = f"least(_bucket.step + {(self.span - 1) * self.step}, {self.last})"
+        windows = F.expr(f"if({lo} <= {hi}, sequence({lo}, {hi}, {self.step}), array())")
+        return df.select("*", F.explode(windows).alias("_t")).withColumn("build_time", F.timestamp_seconds("_t")).drop("_t", "_bucket")
+
+    @cached_property
+    def valued_legs(self) -> DataFrame:
+        legs = self.counter_legs.withColumn("_since", F.col("_bucket.since")).withColumn("_bucket", F.col("_bucket.step"))
+        valued = legs.join(self.price_runs, ["_bucket", "counter"]).withColumn("_from", F.greatest("_from", "_since"))
+        return valued.where("_from <= _to").withColumn("amount_native", T.counter_value())
+
+    @cached_property
+    def prices(self) -> DataFrame:
+        known = self.tokens.select(F.col("id").alias("token"), "known_at")
+        priced = token_prices(self.vwap, self.tokens, self.params)
+        return priced.join(known, "token").where(F.col("known_at") <= F.col("build_time")).drop("known_at")
+
+    @cached_property
+    def stays(self) -> DataFrame:
+        until = F.least(F.col("_bucket.step") + self.span * self.step, F.lit(self.last + self.step))
+        seen = self.sightings.select(
+            "token", "swap_src_owner", F.greatest("_bucket.since", F.lit(self.first)).alias("_from"), until.alias("_until")
+        ).where("_from < _until")
+        earlier = Window.partitionBy("token", "swap_src_owner").orderBy("_from", "_until").rowsBetween(Window.unboundedPreceding, -1)
+        return seen.select("token", F.greatest("_from", F.max("_until").over(earlier)).alias("_from"), "_until")

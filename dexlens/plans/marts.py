@@ -14,7 +14,7 @@ from dexlens.config import MartParams
 from dexlens.operators import tokens as K
 from dexlens.operators import trades as T
 from dexlens.operators import tvl as V
-from dexlens.operators.leaderboard import TOP_COLUMNS, GridLeaderboard, Leaderboard
+from dexlens.operators.leaderboard import TOP_COLUMNS, GridLeaderboard, Leaderboard, LiveGridLeaderboard
 from dexlens.plans.chain import Chain
 from dexlens.sources.raw import RawTables
 
@@ -56,6 +56,27 @@ def top_tokens_grid(chain: Chain, first: int, last: int, step: int) -> DataFrame
     return GridLeaderboard(chain.swaps, chain.tokens, first, last, step, chain.params).top.select(*TOP_COLUMNS)
 
 
+def live_top_tokens_grid(chain: Chain, first: int, last: int, step: int) -> DataFrame:
+    """The leaderboard at every grid instant from only what had arrived on the feed and from the lookups by then."""
+    answered = chain.raw.decode_results.groupBy("id").agg(F.min("fetched_at").alias("_answered"))
+    arrived = chain.senders.select("id", "arrived_at")
+    swaps = chain.swaps.join(arrived, "id").join(answered, "id").withColumn("known_at", F.greatest("arrived_at", "_answered"))
+    described = chain.raw.token_metadata.groupBy(F.col("address").alias("id")).agg(F.min("fetched_at").alias("known_at"))
+    tokens = chain.tokens.join(described, "id")
+    return LiveGridLeaderboard(swaps, tokens, first, last, step, chain.params).top.select(*TOP_COLUMNS)
+
+
+def board_revisions(chain: Chain, first: int, last: int, step: int) -> DataFrame:
+    """Each token of each snapshot with what a live refresh published (``live_*``) and what complete data gives (``final_*``)."""
+    values = {"price": "price", "volume": "market_volume", "rank": "market_volume_rank", "traders": "active_traders_24"}
+
+    def side(board: DataFrame, name: str) -> DataFrame:
+        return board.select("build_time", "address", *[F.col(column).alias(f"{name}_{short}") for short, column in values.items()])
+
+    live = side(live_top_tokens_grid(chain, first, last, step), "live")
+    return live.join(side(top_tokens_grid(chain, first, last, step), "final"), ["build_time", "address"], "full_outer")
+
+
 def reserves_grid(chain: Chain, first: int, last: int, step: int) -> DataFrame:
     """dex_reserves as it stood at every grid instant.
 

@@ -140,3 +140,10 @@ _BALANCES = [("reserve0", AMOUNT), ("reserve1", AMOUNT)]
 TAPE_SWAPS = _schema(*_PLACE, ("created_lt", LongType()), *_TRADE)
 TAPE_SYNCS = _schema(*_PLACE, ("created_lt", LongType()), *_BALANCES)
 SWAP_TAPE = _schema(*_PLACE, *_TRADE, ("sync_id", StringType()), *_BALANCES)
+
+# The alerts for silent pools, and what is remembered between micro-batches: ids that were heard, and each sender's last report.
+HEARD = _schema(("id", StringType()))
+LAST_REPORTS = _schema(("pool", StringType()), ("last", TimestampType()), ("alerted", BooleanType()))
+SILENCES = _schema(
+    ("pool", StringType()), ("silent_since", TimestampType()), ("alerted_at", TimestampType()), ("resumed_at", TimestampType())
+)

@@ -1,5 +1,5 @@
 """Structured Streaming versions of the indexer, decoder, pool tracker, lag
-monitor, feed relay and trade tape.
+monitor, feed relay, trade tape and pool alerts.
 
 Each takes ``(spark, folder)`` like the batch jobs and returns what it stored
 once the available input has been consumed (``trigger(availableNow=True)``);
@@ -12,6 +12,7 @@ from dexlens.streaming.feed import relay_message_feed, stream_ingest_lag
 from dexlens.streaming.indexer import stream_index_messages
 from dexlens.streaming.pools import stream_pool_state
 from dexlens.streaming.services import run_services
+from dexlens.streaming.silence import pool_silence_alerts
 from dexlens.streaming.tape import stream_swap_with_sync
 
 __all__ = [
@@ -22,4 +23,5 @@ __all__ = [
     "relay_message_feed",
     "run_services",
     "stream_swap_with_sync",
+    "pool_silence_alerts",
 ]
