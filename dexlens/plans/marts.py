@@ -63,7 +63,14 @@ def live_top_tokens_grid(chain: Chain, first: int, last: int, step: int) -> Data
     swaps = chain.swaps.join(arrived, "id").join(answered, "id").withColumn("known_at", F.greatest("arrived_at", "_answered"))
     described = chain.raw.token_metadata.groupBy(F.col("address").alias("id")).agg(F.min("fetched_at").alias("known_at"))
     tokens = chain.tokens.join(described, "id")
-    return LiveGridLeaderboard(swaps, tokens, first, last, step, chain.params).top.select(*TOP_COLUMNS)
+    return _top_in_steps(LiveGridLeaderboard(swaps, tokens, first, last, step, chain.params))
+
+
+def _top_in_steps(board: GridLeaderboard) -> DataFrame:
+    """The board with its prices and volumes stored first: later steps read them many times, and plans stay short."""
+    for step in ("vwap", "market_volume"):
+        setattr(board, step, getattr(board, step).checkpoint())
+    return board.top.select(*TOP_COLUMNS).checkpoint()
 
 
 def board_revisions(chain: Chain, first: int, last: int, step: int) -> DataFrame:
@@ -74,7 +81,8 @@ def board_revisions(chain: Chain, first: int, last: int, step: int) -> DataFrame
         return board.select("build_time", "address", *[F.col(column).alias(f"{name}_{short}") for short, column in values.items()])
 
     live = side(live_top_tokens_grid(chain, first, last, step), "live")
-    return live.join(side(top_tokens_grid(chain, first, last, step), "final"), ["build_time", "address"], "full_outer")
+    final = _top_in_steps(GridLeaderboard(chain.swaps, chain.tokens, first, last, step, chain.params))
+    return live.join(side(final, "final"), ["build_time", "address"], "full_outer")
 
 
 def reserves_grid(chain: Chain, first: int, last: int, step: int) -> DataFrame:
