@@ -12,8 +12,6 @@ numbers.  Every query keeps its best ``k`` of each shard, and Spark merges the s
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -21,7 +19,9 @@ from pyspark.sql import functions as F
 
 from dexlens.llm.storage import stored
 
+# Vectors of a shard while there are fewer shards than cores, and numbers in a shard beyond that (8 bytes each).
 SHARD = 4096
+NUMBERS = 1 << 21
 _CHUNK = 512
 _PROBE = 8
 
@@ -86,7 +86,8 @@ def top_inner_products(
     Every row but the query's own may be found, also one with the same key.  Vectors are arrays of whole numbers whose
     scores fit into 64 bits; shorter ones count as ending in zeros, and rows with a null key, array or component take no
     part.  Returns ``query_id``, ``rank`` from 1, ``key`` and ``score``; ties go to the smaller key.  Rows are packed into
-    blocks, and every block of vectors meets every block of queries under a key of its own.
+    blocks, and every block of vectors meets every block of queries under a key of its own.  Blocks are as large as a
+    task can hold, since the number of their pairs grows with the square of the input.
     """
     whole = vectors.select(
         F.col(key).cast("long").alias("id"), F.col(vector).cast("array<long>").alias("v"), F.coalesce(F.expr(queries) if isinstance(queries, str) else queries, F.lit(False)).alias("asks")
@@ -101,32 +102,35 @@ def top_inner_products(
         return rows.selectExpr(name, *(f"rows.{c} AS {name}_{c}" for c in ("id", "row", "v")))
 
     asking = whole.where("asks")
-    shards, groups = whole.count() // SHARD + 1, asking.count() // SHARD + 1
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
+
+    numbers = F.size("v") + 2  # with the key and the row number
+    n, *sizes = whole.agg(F.count("*"), F.sum(numbers), F.sum(F.when(F.col("asks"), numbers))).first()
+    shards, groups = ((size or 0) // NUMBERS + 1 for size in sizes)
+    shards = max(shards, min(n // SHARD + 1, cores))
     each = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     found = packed(whole, shards, "shard").withColumn("asked", each(groups))
     pairs = found.join(packed(asking, groups, "asked").withColumn("shard", each(shards)), ["shard", "asked"])
 
-    def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(batch.num_rows):
-                part = {name: batch.column(name)[i].values for name in batch.schema.names}
-                asked = _matrix(part["asked_v"])
-                vectors = _matrix(part["shard_v"], asked.shape[1])
-                asked = np.pad(asked, ((0, 0), (0, vectors.shape[1] - asked.shape[1])))
-                shard = Shard(vectors, part["shard_id"].to_numpy(), part["shard_row"].to_numpy())
-                rows = part["asked_row"].to_numpy()
-                out = [shard.top(query, own, k) for query, own in zip(asked, rows)]
-                sizes = [len(keys) for keys, _ in out]
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(np.repeat(rows, sizes)), pa.array(np.repeat(part["asked_id"].to_numpy(), sizes)),
-                        pa.array(np.concatenate([keys for keys, _ in out])), pa.array(np.concatenate([scores for _, scores in out])),
-                    ],
-                    names=["row", "query_id", "id", "score"],
-                )
-
-    columns = pairs.drop("shard", "asked").repartition(max(shards * groups // 4, vectors.sparkSession.sparkContext.defaultParallelism))
-    best = columns.mapInArrow(search, "row long, query_id long, id long, score long")
+    def search(pair: pa.Table) -> pa.Table:
+        part = {name: pair.column(name)[0].values for name in pair.column_names if name not in ("shard", "asked")}
+        asked = _matrix(part["asked_v"])
+        vectors = _matrix(part["shard_v"], asked.shape[1])
+        asked = np.pad(asked, ((0, 0), (0, vectors.shape[1] - asked.shape[1])))
+        shard = Shard(vectors, part["shard_id"].to_numpy(), part["shard_row"].to_numpy())
+        rows = part["asked_row"].to_numpy()
+        out = [shard.top(query, own, k) for query, own in zip(asked, rows)]
+        sizes = [len(keys) for keys, _ in out]
+        return pa.table(
+            {
+                "row": np.repeat(rows, sizes), "query_id": np.repeat(part["asked_id"].to_numpy(), sizes),
+                "id": np.concatenate([keys for keys, _ in out]), "score": np.concatenate([scores for _, scores in out]),
+            }
+        )
+
+    # Grouped, so that a Python worker gets one pair of blocks at a time.
+    dealt = pairs.repartition(max(shards * groups, cores), "shard", "asked").groupBy("shard", "asked")
+    best = dealt.applyInArrow(search, "row long, query_id long, id long, score long")
     order = Window.partitionBy("row").orderBy(F.desc("score"), "id")
     ranked = best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", F.col("id").alias(key), "score")

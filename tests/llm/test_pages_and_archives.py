@@ -7,6 +7,7 @@ import re
 import numpy as np
 import pytest
 
+from dexlens.llm import max_score
 from dexlens.llm.fixity import audit_replicas
 from dexlens.llm.max_score import top_inner_products, whole_numbers
 from dexlens.llm.page_text import deduce_templates, extract_text, main_text
@@ -111,6 +112,15 @@ def test_best_inner_products(spark):
     assert top_inner_products(few, "false").count() == top_inner_products(whole.limit(0), "true").count() == 0
 
 
+def test_search_tasks_follow_the_input(spark, monkeypatch):
+    monkeypatch.setattr(max_score, "SHARD", 4)
+    vectors = spark.range(400).selectExpr("id AS vec_id", "array(id % 7, id % 11) AS vector")
+    found = top_inner_products(vectors, "vec_id % 2 = 0", k=1)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert max(int(n) for n in re.findall(r"[pP]artitioning\([^\n]*?(\d+)\)", plan)) <= 8
+    assert found.count() == 200
+
+
 def test_repeated_rows_and_large_components(spark):
     rng = np.random.default_rng(2)
     vectors = rng.integers(-(10**8), 10**8, size=(900, 6))
