@@ -21,7 +21,7 @@ def lag_stream(spark: SparkSession, source: FeedSource, sink: str, checkpoint: s
 
 def stream_ingest_lag(spark, folder, source: str | FeedSource | None = None, root: str | None = None, max_files=None):
     root = root or fresh_folder(spark, "stream_ingest_lag")
-    lag_stream(spark, feed_source(folder, source), f"{root}/lags", f"{root}/checkpoints/lag", max_files)
+    lag_stream(spark, feed_source(spark, folder, source), f"{root}/lags", f"{root}/checkpoints/lag", max_files)
     return spark.read.parquet(f"{root}/lags")
 
 
@@ -56,5 +56,5 @@ def relay_stream(
 
 def relay_message_feed(spark, folder, start: int = 1709856000, source: str | FeedSource | None = None, root: str | None = None, max_files=None):
     root = root or fresh_folder(spark, "relay_message_feed")
-    relay_stream(spark, feed_source(folder, source), f"{root}/published", f"{root}/checkpoints/relay", start, max_files)
+    relay_stream(spark, feed_source(spark, folder, source), f"{root}/published", f"{root}/checkpoints/relay", start, max_files)
     return spark.read.parquet(f"{root}/published")

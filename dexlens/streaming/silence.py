@@ -81,5 +81,5 @@ def pool_silence_alerts(spark, folder, source: str | FeedSource | None = None, r
     """Watches the feed as a stream; returns the alerts of all pools that were silent for more than ``silence`` seconds."""
     root = root or fresh_folder(spark, "pool_silence_alerts")
     store = TableStore(spark, f"{root}/tables")
-    silence_stream(spark, feed_source(folder, source), store, f"{root}/checkpoints/silence", silence, max_files)
+    silence_stream(spark, feed_source(spark, folder, source), store, f"{root}/checkpoints/silence", silence, max_files)
     return read_alerts(store, P.pool_roots(read_raw(spark, folder, "pool_root_results")))

@@ -155,3 +155,20 @@ def test_text_lines_as_source_and_sink(spark, tmp_path):
     assert sorted((r["id"], r["created_at"]) for r in stored.collect()) == [("m1", 1700000000), ("m2", 1700000003)]
     SF.relay_stream(spark, source, str(tmp_path / "out"), str(tmp_path / "cp"), 1700000000, format="text")
     assert [json.loads(r["value"])["messages"]["id"] for r in spark.read.text(str(tmp_path / "out")).collect()] == ["m2"]
+
+
+@pytest.mark.parametrize(
+    "stream",
+    [
+        SF.relay_message_feed,
+    ],
+)
+def test_a_feed_of_many_files_is_streamed_whole(spark, tiny, tmp_path, stream):
+    folder = tmp_path / "inputs"
+    (folder / "feed_records.parquet").mkdir(parents=True)
+    stage(pq.read_table(f"{tiny}/feed_records.parquet"), folder / "feed_records.parquet", 3)
+    for name in ("decode_results", "token_metadata"):
+        pq.write_table(pq.read_table(f"{tiny}/{name}.parquet"), folder / f"{name}.parquet")
+    found = stream(spark, str(folder))
+    assert not found.isEmpty()
+    assert not any(diff(rows(found, found.columns), rows(stream(spark, tiny), found.columns)))
