@@ -161,6 +161,7 @@ def test_text_lines_as_source_and_sink(spark, tmp_path):
     "stream",
     [
         SF.relay_message_feed,
+        SF.stream_ingest_lag,
     ],
 )
 def test_a_feed_of_many_files_is_streamed_whole(spark, tiny, tmp_path, stream):
