@@ -162,6 +162,7 @@ def test_text_lines_as_source_and_sink(spark, tmp_path):
     [
         SF.relay_message_feed,
         SF.stream_ingest_lag,
+        SD.stream_decode_events,
     ],
 )
 def test_a_feed_of_many_files_is_streamed_whole(spark, tiny, tmp_path, stream):
