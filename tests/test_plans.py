@@ -1,5 +1,9 @@
 """Plan properties of the marts: no nested-loop joins, no Python, a per-partition top-k."""
 
+import re
+
+import pytest
+
 from dexlens import jobs
 
 FORBIDDEN = ["BroadcastNestedLoopJoin", "CartesianProduct", "BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas"]
@@ -25,3 +29,14 @@ def test_tvl_plan(spark, tiny):
     plan = plan_text(jobs.tvl_current(spark, tiny))
     for op in FORBIDDEN:
         assert op not in plan, op
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+    ],
+)
+def test_messages_are_never_broadcast(spark, tiny, query):
+    plan = getattr(jobs, query)(spark, tiny)._jdf.queryExecution().sparkPlan().toString()
+    assert re.search(r"SortMergeJoin \[id#\d+\], \[id#\d+\]", plan)
+    assert not re.search(r"BroadcastHashJoin \[id#\d+\], \[id#\d+\]", plan)
