@@ -34,6 +34,7 @@ def test_tvl_plan(spark, tiny):
 @pytest.mark.parametrize(
     "query",
     [
+        "dex_reserves",
     ],
 )
 def test_messages_are_never_broadcast(spark, tiny, query):
