@@ -35,6 +35,7 @@ def test_tvl_plan(spark, tiny):
     "query",
     [
         "dex_reserves",
+        "native_tvl",
     ],
 )
 def test_messages_are_never_broadcast(spark, tiny, query):
