@@ -37,6 +37,7 @@ def test_tvl_plan(spark, tiny):
         "dex_reserves",
         "pool_price_history",
         "native_tvl",
+        "pool_token_tvl",
     ],
 )
 def test_messages_are_never_broadcast(spark, tiny, query):
