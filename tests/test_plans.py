@@ -38,6 +38,7 @@ def test_tvl_plan(spark, tiny):
         "pool_price_history",
         "native_tvl",
         "pool_token_tvl",
+        "tvl_current",
     ],
 )
 def test_messages_are_never_broadcast(spark, tiny, query):
