@@ -78,7 +78,7 @@ def stream_swap_with_sync(spark, folder, root: str | None = None, max_files=None
     root = root or fresh_folder(spark, "stream_swap_with_sync")
     store = TableStore(spark, f"{root}/tables")
     chain = Chain(RawTables.load(spark, folder), materialize=True)
-    arrivals = chain.senders.select("id", "arrived_at")
+    arrivals = chain.merged_senders.select("id", "arrived_at")
     for name, rows, schema in (("swaps", chain.swaps_with_pool, TAPE_SWAPS), ("syncs", chain.pool_syncs.join(arrivals, "id"), TAPE_SYNCS)):
         rows.orderBy("arrived_at", "id").select(*schema.fieldNames()).write.parquet(f"{root}/{name}")
     tape_stream(spark, f"{root}/swaps", f"{root}/syncs", store, f"{root}/checkpoints/tape", max_files)
