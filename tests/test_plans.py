@@ -38,6 +38,7 @@ def test_tvl_plan(spark, tiny):
         "pool_price_history",
         "native_tvl",
         "pool_token_tvl",
+        "swap_fill_rates",
         "tvl_current",
     ],
 )
