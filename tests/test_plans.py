@@ -39,6 +39,7 @@ def test_tvl_plan(spark, tiny):
         "native_tvl",
         "pool_token_tvl",
         "swap_fill_rates",
+        "trader_sessions",
         "token_candles",
         "tvl_current",
     ],
