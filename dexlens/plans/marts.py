@@ -59,7 +59,7 @@ def top_tokens_grid(chain: Chain, first: int, last: int, step: int) -> DataFrame
 def live_top_tokens_grid(chain: Chain, first: int, last: int, step: int) -> DataFrame:
     """The leaderboard at every grid instant from only what had arrived on the feed and from the lookups by then."""
     answered = chain.raw.decode_results.groupBy("id").agg(F.min("fetched_at").alias("_answered"))
-    arrived = chain.senders.select("id", "arrived_at")
+    arrived = chain.merged_senders.select("id", "arrived_at")
     swaps = chain.swaps.join(arrived, "id").join(answered, "id").withColumn("known_at", F.greatest("arrived_at", "_answered"))
     described = chain.raw.token_metadata.groupBy(F.col("address").alias("id")).agg(F.min("fetched_at").alias("known_at"))
     tokens = chain.tokens.join(described, "id")
