@@ -40,6 +40,7 @@ def test_tvl_plan(spark, tiny):
         "pool_token_tvl",
         "swap_fill_rates",
         "trader_sessions",
+        "non_native_tvl",
         "token_candles",
         "tvl_current",
     ],
