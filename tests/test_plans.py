@@ -41,6 +41,7 @@ def test_tvl_plan(spark, tiny):
         "swap_fill_rates",
         "trader_sessions",
         "non_native_tvl",
+        "pool_fee_yield",
         "token_candles",
         "tvl_current",
     ],
