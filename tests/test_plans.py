@@ -42,6 +42,7 @@ def test_tvl_plan(spark, tiny):
         "trader_sessions",
         "non_native_tvl",
         "pool_fee_yield",
+        "realized_profit_fifo",
         "token_candles",
         "tvl_current",
     ],
