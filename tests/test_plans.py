@@ -43,6 +43,7 @@ def test_tvl_plan(spark, tiny):
         "non_native_tvl",
         "pool_fee_yield",
         "realized_profit_fifo",
+        "pool_reconciliation",
         "token_candles",
         "tvl_current",
     ],
