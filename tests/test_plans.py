@@ -44,6 +44,7 @@ def test_tvl_plan(spark, tiny):
         "pool_fee_yield",
         "realized_profit_fifo",
         "pool_reconciliation",
+        "unknown_pools",
         "token_candles",
         "tvl_current",
     ],
