@@ -3,6 +3,7 @@
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from builders import N, Inputs, exchange_body, sync_body
 from dexlens import jobs, schemas
@@ -12,8 +13,9 @@ from dexlens.plans import decoder, indexer, pool_tracker, refresh
 from dexlens.plans import marts as M
 from dexlens.plans.chain import CurrentChain, StoredChain
 from dexlens.session import fresh_folder
-from dexlens.sources.raw import RawTables
-from dexlens.sources.store import TableStore
+from dexlens.sources import store as store_module
+from dexlens.sources.raw import RawTables, in_small_tasks
+from dexlens.sources.store import TableStore, few
 
 T0 = 1700000000
 COIN = 10**9
@@ -108,3 +110,22 @@ def test_ranks_share_ties_and_put_nulls_first(spark):
     for r in volume_rank(df).collect():
         rivals = [v for t, _, v in rows if t == r["build_time"] and size(v) > size(r["market_volume"])]
         assert r["market_volume_rank"] == 1 + len(rivals)
+
+
+def test_a_snapshot_is_computed_by_many_tasks(spark):
+    """Its last step isn't squeezed into the one task that writes the file."""
+    store = TableStore(spark, fresh_folder(spark, "snapshots"))
+    rows = spark.range(0, 8, 1, 8).select(F.spark_partition_id().alias("task"), "id")
+    store.replace_snapshot(rows, "board", T0)
+    assert spark.read.parquet(store.path("board")).select("task").distinct().count() == 8
+
+
+def test_a_large_file_is_dealt_to_small_tasks(spark):
+    sizes = in_small_tasks(spark.range(0, 1000, 1, 1), 100).groupBy(F.spark_partition_id()).count()
+    assert sizes.count() == 10 and sizes.agg(F.max("count")).first()[0] <= 110
+
+
+def test_few_rows_are_counted_without_gathering_them(spark, monkeypatch):
+    monkeypatch.setattr(store_module, "FEW_IDS", 5)
+    hinted = [few(spark.range(n))._jdf.queryExecution().analyzed().toString().startswith("ResolvedHint") for n in (5, 6)]
+    assert hinted == [True, False]
