@@ -25,7 +25,8 @@ from dexlens.llm.hash_arrays import HashArrays, shard_of, write_array
 from dexlens.llm.storage import mounted_folder, shard_count, small_batches
 from dexlens.llm.words import NON_SPACE, Words, all_of, find_words, hash_words, slabs, text_bytes
 
-_REMEMBERED = 1 << 20
+#: Words that a task remembers at a time: 8 bytes each.  A power of two.
+_REMEMBERED = 1 << 22
 #: Seed of the second hash, which tells words apart that share the first.
 _CHECK = 1
 
@@ -56,18 +57,36 @@ class WordTable(HashArrays):
         self.tokenizer = tokenizer
 
 
+class Remembered:
+    """The hashes met last, one in each of ``size`` places (a power of two); the place follows from the hash.
+
+    Asking costs the same however many hashes are known.  A hash that lost its place to another is new again.
+    """
+
+    def __init__(self, size: int = _REMEMBERED):
+        # No place begins with a hash that belongs there, so that none is taken as known.
+        self.places = np.arange(1, size + 1, dtype=np.uint64)
+
+    def new(self, hashes: np.ndarray) -> np.ndarray:
+        """Where each hash that isn't known stands first in ``hashes``; remembers them."""
+        place = (hashes & np.uint64(len(self.places) - 1)).astype(np.int64)
+        unknown = np.flatnonzero(self.places[place] != hashes)
+        at = unknown[np.unique(hashes[unknown], return_index=True)[1]]
+        self.places[place[at]] = hashes[at]
+        return at
+
+
 def distinct_words(texts: DataFrame, shards: int) -> DataFrame:
-    """The words of column ``text`` with their shard; a task repeats a word only after a million others."""
+    """The words of column ``text`` with their shard; a task repeats a word only if another took its place meanwhile."""
 
     def split(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(0, dtype=np.uint64)
+        seen = Remembered()
         for slab in slabs(batches, "text"):
             words = find_words(slab.column("text"), NON_SPACE, lower=False)
-            hashes, at = np.unique(words.hashes(), return_index=True)
-            new = ~np.isin(hashes, seen, assume_unique=True)
+            hashes = words.hashes()
+            new = seen.new(hashes)
             raw = words.data.tobytes()
-            found = [raw[a:b] for a, b in zip(words.start[at[new]].tolist(), words.end[at[new]].tolist())]
-            seen = np.union1d(seen, hashes) if len(seen) < _REMEMBERED else hashes
+            found = [raw[a:b] for a, b in zip(words.start[new].tolist(), words.end[new].tolist())]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(shard_of(hashes[new], shards)), pa.array(found, pa.binary()).cast(pa.string())],
                 names=["shard", "word"],

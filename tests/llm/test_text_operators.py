@@ -12,7 +12,7 @@ from dexlens.llm.kneser_ney import fit_bigrams, score_texts
 from dexlens.llm.language_id import fit_profiles, identify_language
 from dexlens.llm.simhash import linking_pairs, near_duplicates
 from dexlens.llm.token_counts import count_tokens, pieces
-from dexlens.llm.word_bpe import WordTable, build_word_table, decode_texts, encode_texts
+from dexlens.llm.word_bpe import Remembered, WordTable, build_word_table, decode_texts, encode_texts
 
 
 def by_id(df):
@@ -86,6 +86,16 @@ def test_word_table_encodes_and_decodes_like_the_tokenizer(frame, documents, emp
     assert encode_texts(empty, build_word_table(empty, path)).count() == 0
 
 
+def test_known_words_are_remembered_in_fixed_space():
+    memory = Remembered(4)
+    ask = lambda *hashes: memory.new(np.array(hashes, dtype=np.uint64)).tolist()
+    assert ask(0, 5, 0, 5, 2) == [0, 4, 1]
+    assert ask(2, 5, 0) == [] and ask() == []
+    # 9 takes the place of 5, which is new again; words are repeated, never lost.
+    assert ask(9, 9) == [0] and ask(5, 0) == [0]
+    assert len(memory.places) == 4
+
+
 def test_words_that_share_a_hash(spark):
     import tokenizers
 
