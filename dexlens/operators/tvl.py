@@ -18,6 +18,8 @@ from dexlens.config import MartParams
 from dexlens.functions.times import chain_time
 
 AT = "at"
+# A row that holds at many instants has the first second at which it does, and the first at which it no longer does (null: none).
+SPAN = ["_from", "_until"]
 RESERVE_COLUMNS = [
     "id",
     "update_time",
@@ -35,17 +37,15 @@ RESERVE_COLUMNS = [
 def dex_reserves(pairs: DataFrame, pool_syncs: DataFrame, tokens: DataFrame) -> DataFrame:
     """Each registered pool's current reserves with both tokens' symbols and decimals.
 
-    Pairs and tokens are dimensions (one row per pool / token, optionally per
-    instant ``at``); a pool missing either token's row drops out of the inner
-    joins.
+    Pairs and tokens are dimensions (one row per pool / token; pairs optionally
+    with an instant ``at`` or a ``SPAN`` of them); a pool missing either token's
+    row drops out of the inner joins.
     """
-    keyed = [AT] if AT in pairs.columns else []
-    tkey = [AT] if AT in tokens.columns else []
+    keyed = [c for c in [AT, *SPAN] if c in pairs.columns]
     syncs = pool_syncs.select(F.col("id").alias("sync_id"), "created_at", "reserve0", "reserve1")
 
     def side(i):
         return tokens.select(
-            *tkey,
             F.col("id").alias(f"token{i}"),
             F.col("decimals").alias(f"token{i}_decimals"),
             F.col("symbol").alias(f"token{i}_symbol"),
@@ -54,8 +54,8 @@ def dex_reserves(pairs: DataFrame, pool_syncs: DataFrame, tokens: DataFrame) ->
     return (
         pairs.select(*keyed, "id", "token0", "token1", "sync_id")
         .join(syncs, "sync_id")
-        .join(side(0), tkey + ["token0"])
-        .join(side(1), tkey + ["token1"])
+        .join(side(0), "token0")
+        .join(side(1), "token1")
         .select(*keyed, "id", chain_time().alias("update_time"), *RESERVE_COLUMNS[2:])
     )
 
@@ -130,18 +130,23 @@ def _grid_ceil(col: str, first: int, step: int) -> str:
     return f"{first} + ((greatest({col}, {first}) - {first} + {step - 1}) div {step}) * {step}"
 
 
-def _expand(df: DataFrame, start_col: str, end_col: str, first: int, last: int, step: int) -> DataFrame:
-    """Each row once per grid instant t with start <= t < end (end null = open)."""
+def at_instants(df: DataFrame, first: int, last: int, step: int) -> DataFrame:
+    """Each row once per grid instant ``at`` of its ``SPAN``.
+
+    Spark takes the result for as small as ``df``, and would send it to every task of a join.  So joins come
+    before this where they can, and the others are merges.
+    """
+    start_col, end_col = SPAN
     lo = _grid_ceil(start_col, first, step)
     hi = f"least(coalesce({end_col} - 1, {last}), {last})"
     seq = f"if({lo} <= {hi}, sequence({lo}, {first} + (({hi} - {first}) div {step}) * {step}, {step}), array())"
     return df.where(F.col(start_col) <= last).select("*", F.explode(F.expr(seq)).alias("_t")).withColumn(
         AT, F.timestamp_seconds("_t")
-    ).drop("_t")
+    ).drop("_t", *SPAN)
 
 
-def latest_sync_grid(pool_syncs: DataFrame, first: int, last: int, step: int) -> DataFrame:
-    """(at, pool, sync_id) of each pool's latest sync at every grid instant it exists.
+def latest_sync_spans(pool_syncs: DataFrame, first: int, last: int, step: int) -> DataFrame:
+    """(pool, sync_id) with the ``SPAN`` of grid instants at which the sync is the pool's latest.
 
     Syncs are first reduced to the latest per (pool, grid step) with a
     map-side-combined aggregate, so a hot pool never sorts whole in one task;
@@ -155,19 +160,17 @@ def latest_sync_grid(pool_syncs: DataFrame, first: int, last: int, step: int) ->
         .agg(F.max(order).alias("_s"))
     )
     w = Window.partitionBy("pool").orderBy("_step")
-    running = per_step.select(
+    return per_step.select(
         "pool",
-        "_step",
         F.col("_s.id").alias("sync_id"),
-        F.lead("_step").over(w).alias("_next"),
+        F.col("_step").alias("_from"),
+        F.lead("_step").over(w).alias("_until"),
     )
-    return _expand(running, "_step", "_next", first, last, step).select(AT, "pool", "sync_id")
 
 
-def known_since_grid(df: DataFrame, key: str, since_col: str, first: int, last: int, step: int) -> DataFrame:
-    """(at, key) for every grid instant at or after the key's first appearance."""
-    since = df.where(F.col(since_col).isNotNull()).groupBy(key).agg(F.min(since_col).alias("_since"))
-    return _expand(since.withColumn("_end", F.lit(None).cast("long")), "_since", "_end", first, last, step).select(AT, key)
+def known_since(df: DataFrame, key: str, since_col: str) -> DataFrame:
+    """(key, since) with the key's first appearance."""
+    return df.where(F.col(since_col).isNotNull()).groupBy(key).agg(F.min(since_col).alias("since"))
 
 
 def latest_prices_grid(board: DataFrame, first: int, last: int, step: int) -> DataFrame:
@@ -176,6 +179,6 @@ def latest_prices_grid(board: DataFrame, first: int, last: int, step: int) -> Da
     ceil_s = F.expr("(unix_micros(build_time) + 999999) div 1000000")
     times = board.select("address", ceil_s.alias("_bt"), "build_time").distinct()
     w = Window.partitionBy("address").orderBy("_bt", "build_time")
-    spans = times.select("address", "build_time", "_bt", F.lead("_bt").over(w).alias("_next"))
-    valid = _expand(spans, "_bt", "_next", first, last, step).select(AT, "address", "build_time")
-    return valid.join(board.select("address", "build_time", "price"), ["address", "build_time"])
+    spans = times.select("address", "build_time", F.col("_bt").alias("_from"), F.lead("_bt").over(w).alias("_until"))
+    priced = spans.join(board.select("address", "build_time", "price"), ["address", "build_time"])
+    return at_instants(priced, first, last, step).select("address", "build_time", AT, "price").hint("merge")

@@ -91,12 +91,14 @@ def reserves_grid(chain: Chain, first: int, last: int, step: int) -> DataFrame:
     A pool is registered from its first sync on, points at its latest sync at
     the instant, and needs both tokens to have been traded by then.
     """
-    latest = V.latest_sync_grid(chain.pool_syncs, first, last, step)
-    pairs = latest.join(chain.roots, "pool").select(V.AT, F.col("pool").alias("id"), "token0", "token1", "sync_id")
-    known = V.known_since_grid(K.swap_tokens(chain.swaps), "token", "created_at", first, last, step)
-    meta = K.first_metadata(chain.raw.token_metadata).select(F.col("address").alias("token"), "symbol", "decimals")
-    tokens = known.join(meta, "token").select(V.AT, F.col("token").alias("id"), "symbol", "decimals")
-    return V.dex_reserves(pairs, chain.pool_syncs, tokens)
+    latest = V.latest_sync_spans(chain.pool_syncs, first, last, step)
+    pairs = latest.join(chain.roots, "pool").withColumnRenamed("pool", "id")
+    known = V.known_since(K.swap_tokens(chain.swaps), "token", "created_at")
+    for i in (0, 1):
+        pairs = pairs.join(known.select(F.col("token").alias(f"token{i}"), F.col("since").alias(f"_since{i}")), f"token{i}")
+    pairs = pairs.withColumn("_from", F.greatest("_from", "_since0", "_since1"))
+    tokens = K.first_metadata(chain.raw.token_metadata).withColumnRenamed("address", "id")
+    return V.at_instants(V.dex_reserves(pairs, chain.pool_syncs, tokens), first, last, step)
 
 
 def tvl_grid(chain: Chain, board: DataFrame, first: int, last: int, step: int) -> DataFrame:

@@ -5,6 +5,9 @@ import re
 import pytest
 
 from dexlens import jobs
+from dexlens.plans.chain import Chain
+from dexlens.plans.marts import tvl_grid
+from dexlens.sources.raw import RawTables
 
 FORBIDDEN = ["BroadcastNestedLoopJoin", "CartesianProduct", "BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas"]
 
@@ -53,3 +56,14 @@ def test_messages_are_never_broadcast(spark, tiny, query):
     plan = getattr(jobs, query)(spark, tiny)._jdf.queryExecution().sparkPlan().toString()
     assert re.search(r"SortMergeJoin \[id#\d+\], \[id#\d+\]", plan)
     assert not re.search(r"BroadcastHashJoin \[id#\d+\], \[id#\d+\]", plan)
+
+
+def test_rows_repeated_for_every_instant_are_never_broadcast(spark, tiny):
+    raw = RawTables.load(spark, tiny)
+    lines = plan_text(tvl_grid(Chain(raw, materialize=True), raw.board_snapshots, jobs.GRID_FIRST, jobs.GRID_LAST, 1200)).splitlines()
+    depths = [re.search(r"[A-Z]", line + "Z").start() for line in lines]
+    sent = [i for i, line in enumerate(lines) if re.search(r"BroadcastExchange", line)]
+    assert any("sequence(" in line for line in lines)
+    for i in sent:
+        below = next((j for j in range(i + 1, len(lines)) if depths[j] <= depths[i]), len(lines))
+        assert not any("sequence(" in line for line in lines[i:below])
